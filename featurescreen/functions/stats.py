@@ -17,9 +17,14 @@ def round_half_away(x: Column, digits: int) -> Column:
 
 
 def share_rounded(n: Column, total: Column, digits: int) -> Column:
-    """n / total rounded half away from zero, computed in decimal so ties are exact."""
-    q = F.try_divide(n.cast("decimal(38,0)"), total.cast("decimal(38,0)"))
-    return F.round(q, digits).cast("double")
+    """n / total (both non-negative counts) rounded half away from zero, in exact integer arithmetic:
+    floor((2 * 10^d * n + total) / (2 * total)) / 10^d, so no intermediate rounding can shift a tie."""
+    scale = 10**digits
+    num = n.cast("long") * F.lit(2 * scale) + total.cast("long")
+    den = total.cast("long") * F.lit(2)
+    # (num - num mod den) is an exact multiple of den, so the division below is exact.
+    q = F.when(total > 0, (num - F.pmod(num, den)) / den)
+    return q.cast("double") / F.lit(float(scale))
 
 
 def smoothed(count: Column) -> Column:
@@ -42,3 +47,9 @@ def bin_iv(n_pos: Column, n_neg: Column, total_pos: Column, total_neg: Column) -
 def bin_index(value: Column, cuts: Column) -> Column:
     """Number of cuts strictly below the value: bins are closed on the right, outer bins unbounded."""
     return F.size(F.filter(cuts, lambda c: c < value))
+
+
+def floor_div(a: Column, b: Column) -> Column:
+    """floor(a / b) for non-negative integers, exact: (a - a mod b) / b has no rounding to lose."""
+    a, b = a.cast("long"), b.cast("long")
+    return ((a - F.pmod(a, b)) / b).cast("long")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from featurescreen.functions.columns import label_ok
-from featurescreen.functions.stats import ratio
+from featurescreen.functions.stats import floor_div, ratio
 from featurescreen.operators.ranks import running_totals
 
 GAINS_COLUMNS = [
@@ -32,8 +32,8 @@ def score_counts(scored: DataFrame, score: str = "score", target: str = "target"
 
 
 def dataset_totals(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("dataset").agg(F.sum("n").alias("N"), F.sum("n_pos").alias("B")).withColumn(
-        "G", F.col("N") - F.col("B")
+    return counts.groupBy("dataset").agg(F.sum("n").alias("tot_n"), F.sum("n_pos").alias("tot_pos")).withColumn(
+        "tot_neg", F.col("tot_n") - F.col("tot_pos")
     )
 
 
@@ -45,15 +45,15 @@ def ranked_scores(counts: DataFrame) -> DataFrame:
 
 
 def gains_from_bands(banded: DataFrame) -> DataFrame:
-    """Per-band and cumulative precision, recall and lift from (dataset, band, score, n, n_pos, N, B)."""
-    g = banded.groupBy("dataset", "band", "N", "B").agg(
+    """Per-band and cumulative precision, recall and lift from (dataset, band, score, n, n_pos, tot_n, tot_pos)."""
+    g = banded.groupBy("dataset", "band", "tot_n", "tot_pos").agg(
         F.min("score").alias("min_score"),
         F.max("score").alias("max_score"),
         F.sum("n").alias("n"),
         F.sum("n_pos").alias("n_pos"),
     )
     w = Window.partitionBy("dataset").orderBy("band").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    base = ratio(F.col("B"), F.col("N"))
+    base = ratio(F.col("tot_pos"), F.col("tot_n"))
     g = g.withColumn("cum_n", F.sum("n").over(w)).withColumn("cum_pos", F.sum("n_pos").over(w))
     return g.select(
         "dataset",
@@ -63,12 +63,12 @@ def gains_from_bands(banded: DataFrame) -> DataFrame:
         F.col("n").cast("long").alias("n"),
         F.col("n_pos").cast("long").alias("n_pos"),
         ratio(F.col("n_pos"), F.col("n")).alias("precision"),
-        ratio(F.col("n_pos"), F.col("B")).alias("recall"),
+        ratio(F.col("n_pos"), F.col("tot_pos")).alias("recall"),
         F.try_divide(ratio(F.col("n_pos"), F.col("n")), base).alias("lift"),
         F.col("cum_n").cast("long").alias("cum_n"),
         F.col("cum_pos").cast("long").alias("cum_pos"),
         ratio(F.col("cum_pos"), F.col("cum_n")).alias("cum_precision"),
-        ratio(F.col("cum_pos"), F.col("B")).alias("cum_recall"),
+        ratio(F.col("cum_pos"), F.col("tot_pos")).alias("cum_recall"),
         F.try_divide(ratio(F.col("cum_pos"), F.col("cum_n")), base).alias("cum_lift"),
     )
 
@@ -76,9 +76,7 @@ def gains_from_bands(banded: DataFrame) -> DataFrame:
 def gains_table(ranked: DataFrame, split_num: int = 20) -> DataFrame:
     """Equal-frequency score bands with ties together: band = floor(h * split_num / N) + 1, h the rows
     scoring strictly higher. Empty bands are omitted and not renumbered."""
-    band = F.floor(
-        (F.col("before_n") * F.lit(split_num)).cast("decimal(38,0)") / F.col("N").cast("decimal(38,0)")
-    ).cast("int") + 1
+    band = floor_div(F.col("before_n") * F.lit(split_num), F.col("tot_n")).cast("int") + 1
     return gains_from_bands(ranked.withColumn("band", band))
 
 
@@ -103,25 +101,25 @@ def roc_curve(ranked: DataFrame) -> DataFrame:
     return ranked.select(
         "dataset",
         F.col("score").alias("threshold"),
-        ratio(F.col("cum_n") - F.col("cum_n_pos"), F.col("G")).alias("fpr"),
-        ratio(F.col("cum_n_pos"), F.col("B")).alias("tpr"),
+        ratio(F.col("cum_n") - F.col("cum_n_pos"), F.col("tot_neg")).alias("fpr"),
+        ratio(F.col("cum_n_pos"), F.col("tot_pos")).alias("tpr"),
     )
 
 
 def auc_ks(ranked: DataFrame) -> DataFrame:
     """(dataset, n, n_pos, auc, ks): AUC with ties counting half, KS = max |tpr - fpr|."""
     n_neg = F.col("n") - F.col("n_pos")
-    neg_below = F.col("G") - (F.col("cum_n") - F.col("cum_n_pos"))
+    neg_below = F.col("tot_neg") - (F.col("cum_n") - F.col("cum_n_pos"))
     pairs = F.col("n_pos").cast("double") * (neg_below.cast("double") + 0.5 * n_neg.cast("double"))
-    tpr = ratio(F.col("cum_n_pos"), F.col("B"))
-    fpr = ratio(F.col("cum_n") - F.col("cum_n_pos"), F.col("G"))
-    return ranked.groupBy("dataset", "N", "B", "G").agg(
+    tpr = ratio(F.col("cum_n_pos"), F.col("tot_pos"))
+    fpr = ratio(F.col("cum_n") - F.col("cum_n_pos"), F.col("tot_neg"))
+    return ranked.groupBy("dataset", "tot_n", "tot_pos", "tot_neg").agg(
         F.sum(pairs).alias("_pairs"), F.max(F.abs(tpr - fpr)).alias("ks")
     ).select(
         "dataset",
-        F.col("N").cast("long").alias("n"),
-        F.col("B").cast("long").alias("n_pos"),
-        F.try_divide(F.col("_pairs"), (F.col("B") * F.col("G")).cast("double")).alias("auc"),
+        F.col("tot_n").cast("long").alias("n"),
+        F.col("tot_pos").cast("long").alias("n_pos"),
+        F.try_divide(F.col("_pairs"), (F.col("tot_pos") * F.col("tot_neg")).cast("double")).alias("auc"),
         "ks",
     )
 

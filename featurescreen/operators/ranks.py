@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from featurescreen.functions.stats import floor_div
+
 
 def default_buckets(df: DataFrame) -> int:
     """Buckets per group: enough to use the cluster's shuffle parallelism, bounded for small tables."""
@@ -87,11 +89,8 @@ def quantile_hits(before: Column, cum: Column, total: Column, parts: int) -> tup
     Cut k is the smallest value whose inclusive count reaches k * total / parts, so a row is cut k
     exactly when before * parts < k * total <= cum * parts. Integer division keeps it exact.
     """
-    k_lo =F.floor((before * F.lit(parts)).cast("decimal(38,0)") / total.cast("decimal(38,0)")).cast("long") + 1
-    k_hi = F.least(
-        F.floor((cum * F.lit(parts)).cast("decimal(38,0)") / total.cast("decimal(38,0)")).cast("long"),
-        F.lit(parts - 1).cast("long"),
-    )
+    k_lo = floor_div(before * F.lit(parts), total) + 1
+    k_hi = F.least(floor_div(cum * F.lit(parts), total), F.lit(parts - 1).cast("long"))
     return k_lo, k_hi
 
 

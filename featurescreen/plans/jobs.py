@@ -14,13 +14,17 @@ from pyspark.sql import functions as F
 
 from featurescreen.config import ScreenConfig
 from featurescreen.functions.columns import as_double, col, numeric_columns
-from featurescreen.operators import binning, evaluation
+from featurescreen.operators import binning, evaluation, model
 from featurescreen.operators.counts import value_counts
 from featurescreen.operators.segments import partner_segment_summary as segment_summary
 from featurescreen.operators.split import stratified_split as split_rows
 from featurescreen.operators.validate import validate_inputs as run_checks
 from featurescreen.functions.columns import to_long
+from featurescreen.plans.report import ModelRun, Report, fit_model, run_report
+from featurescreen.plans.report import shap_importance as report_shap_importance
+from featurescreen.plans.report import shap_values as report_shap_values
 from featurescreen.plans.screen import Screen
+from featurescreen.sources import sinks
 from featurescreen.sources.tables import read_table
 
 ID = "app_id"
@@ -321,3 +325,149 @@ def screening_report_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def screening_report_oot(spark: SparkSession, data_dir: str) -> DataFrame:
     return _named(spark, data_dir).iv_per_dataset()
+
+
+# ----- uploads -------------------------------------------------------------------------------
+
+
+def _parsed_upload(spark: SparkSession, data_dir: str):
+    from featurescreen.sources.upload_csv import parse_upload_lines
+
+    return parse_upload_lines(read_table(spark, data_dir, "upload_lines"))
+
+
+def load_upload_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows of the uploaded CSV lines; accepted and quarantined lines are written as tables."""
+    parsed = _parsed_upload(spark, data_dir)
+    run_dir = sinks.new_run_dir(sinks.shared_root(spark), "load_upload_csv")
+    parsed.accepted.write.parquet(f"{run_dir}/accepted")
+    parsed.quarantined.write.parquet(f"{run_dir}/quarantined")
+    return spark.read.parquet(f"{run_dir}/accepted")
+
+
+def screening_report_from_upload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse uploaded lines, then screen the accepted sample; returns the per-column ledger."""
+    parsed = _parsed_upload(spark, data_dir)
+    run_dir = sinks.new_run_dir(sinks.shared_root(spark), "screening_report_from_upload")
+    parsed.accepted.write.parquet(f"{run_dir}/accepted")
+    parsed.quarantined.write.parquet(f"{run_dir}/quarantined")
+    sample = spark.read.parquet(f"{run_dir}/accepted").drop("file_name", "line_no")
+    screen = Screen(spark, table=sample, cfg=BASE, reuse=True)
+    return run_report(screen, run_dir).ledger
+
+
+# ----- whole screening runs ------------------------------------------------------------------
+
+
+def _report(spark: SparkSession, data_dir: str, cfg: ScreenConfig, job: str) -> Report:
+    screen = Screen(spark, table=_apps(spark, data_dir), cfg=cfg, reuse=True)
+    return run_report(screen, f"{sinks.shared_root(spark)}/featurescreen/{job}")
+
+
+def screening_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default run on loan_apps without a split; returns the per-column ledger."""
+    return _report(spark, data_dir, BASE, "screening_report").ledger
+
+
+def screening_report_custom(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Custom selection with an IV ceiling of 1.0; also exports the selected columns as CSV."""
+    cfg = BASE.with_(select_method="custom", iv_upper=1.0)
+    rep = _report(spark, data_dir, cfg, "screening_report_custom")
+    kept = sorted(r["feature"] for r in rep.ledger.where(F.col("outcome") == "kept").collect())
+    sinks.export_selected_csv(_apps(spark, data_dir), f"{rep.run_dir}/selected", ID, kept, LABEL)
+    return rep.ledger
+
+
+def write_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the default report with every section on; returns the index of the saved tables."""
+    return _report(spark, data_dir, BASE, "write_report_tables").index
+
+
+def export_selected_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write app_id, the kept features and target of loan_apps as CSV; summary read back from it."""
+    screen = _single(spark, data_dir)
+    kept = sorted(r["feature"] for r in screen.ledger.where(F.col("outcome") == "kept").collect())
+    out = sinks.new_run_dir(sinks.shared_root(spark), "export_selected_csv") + "/selected"
+    return sinks.export_selected_csv(_apps(spark, data_dir), out, ID, kept, LABEL)
+
+
+# ----- model ---------------------------------------------------------------------------------
+
+_MODELS: dict[tuple, ModelRun] = {}
+
+
+def _model_run(spark: SparkSession, data_dir: str) -> tuple[Screen, ModelRun]:
+    """Fit (once per process and input) the model on loan_apps' kept features; oot is scored too."""
+    screen = _named(spark, data_dir)
+    key = (data_dir, tuple(screen.selected), BASE.model_params)
+    run = _MODELS.get(key)
+    if run is None:
+        run_dir = sinks.new_run_dir(sinks.shared_root(spark), "model")
+        run = fit_model(screen, f"{run_dir}/model")
+        if run is None:
+            raise RuntimeError("no feature survived selection, so no model was fitted")
+        run.scores.write.parquet(f"{run_dir}/scores")
+        run.scores = spark.read.parquet(f"{run_dir}/scores")
+        run.params.write.parquet(f"{run_dir}/params")
+        counts = evaluation.score_counts(run.scores, "score", LABEL)
+        evaluation.gains_table(evaluation.ranked_scores(counts), BASE.split_num).write.parquet(f"{run_dir}/gains")
+        _MODELS[key] = run
+    return screen, run
+
+
+def train_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the boosted trees on loan_apps' kept features; returns the parameter table."""
+    return _model_run(spark, data_dir)[1].params
+
+
+def score_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of a bad outcome for every row of train (loan_apps) and oot (oot_apps)."""
+    return _model_run(spark, data_dir)[1].scores.select("dataset", ID, "score")
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model.feature_importance(spark, _model_run(spark, data_dir)[1].fitted)
+
+
+def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    screen, run = _model_run(spark, data_dir)
+    return report_shap_values(screen, run)
+
+
+def shap_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report_shap_importance(shap_values(spark, data_dir))
+
+
+def model_gains_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, run = _model_run(spark, data_dir)
+    counts = evaluation.score_counts(run.scores, "score", LABEL)
+    return evaluation.gains_table(evaluation.ranked_scores(counts), BASE.split_num)
+
+
+def model_evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AUC and KS of the model on train and oot, from the written scores (gains are written with them)."""
+    _, run = _model_run(spark, data_dir)
+    counts = evaluation.score_counts(run.scores, "score", LABEL)
+    return evaluation.auc_ks(evaluation.ranked_scores(counts))
+
+
+def tune_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded random search of 10 settings; validation rows are a stratified 20% of training rows."""
+    from featurescreen.operators.split import split_membership
+
+    screen = _single(spark, data_dir)
+    feats = screen.selected
+    labelled = _apps(spark, data_dir).where(F.col(LABEL).isin(0, 1))
+    parts = split_membership(labelled, ID, LABEL, 0.2, "tune").persist()
+    train = parts.where(F.col("dataset") == "train")
+    valid = parts.where(F.col("dataset") == "test")
+    rows = model.tune(train, valid, feats, LABEL, BASE.params, BASE.fill_value, BASE.n_trials, seed=42)
+    parts.unpersist()
+    out = spark.createDataFrame(
+        rows,
+        "trial int, max_depth int, n_trees int, step_size double, row_rate double, col_rate double, "
+        "min_leaf double, val_auc double, is_best boolean",
+    )
+    run_dir = sinks.new_run_dir(sinks.shared_root(spark), "tune_model")
+    out.where("is_best").write.parquet(f"{run_dir}/best")
+    return out

@@ -25,7 +25,7 @@ from featurescreen.plans.report import shap_importance as report_shap_importance
 from featurescreen.plans.report import shap_values as report_shap_values
 from featurescreen.plans.screen import Screen
 from featurescreen.sources import sinks
-from featurescreen.sources.tables import read_table
+from featurescreen.sources.tables import read_table, stream_table
 
 ID = "app_id"
 LABEL = "target"
@@ -471,3 +471,65 @@ def tune_model(spark: SparkSession, data_dir: str) -> DataFrame:
     run_dir = sinks.new_run_dir(sinks.shared_root(spark), "tune_model")
     out.where("is_best").write.parquet(f"{run_dir}/best")
     return out
+
+
+# ----- streams -------------------------------------------------------------------------------
+
+
+def stream_upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest upload_lines as a stream into a parsed-lines table; returns the accepted rows."""
+    from featurescreen.streaming.ingest import ingested, start_upload_ingest
+
+    run_dir = sinks.new_run_dir(sinks.shared_root(spark), "stream_upload_ingest")
+    lines = stream_table(spark, data_dir, "upload_lines")
+    start_upload_ingest(lines, f"{run_dir}/lines", f"{run_dir}/checkpoint").awaitTermination()
+    return ingested(spark, f"{run_dir}/lines").accepted
+
+
+def _monitor(spark: SparkSession, job: str, agg: DataFrame) -> str:
+    from featurescreen.streaming import monitors
+
+    run_dir = sinks.new_run_dir(sinks.shared_root(spark), job)
+    monitors.run(agg, f"{run_dir}/log", f"{run_dir}/checkpoint", job)
+    return f"{run_dir}/log"
+
+
+def stream_daily_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label counts and bad rate per application day, kept current as loan_apps rows stream in."""
+    from featurescreen.streaming import monitors
+
+    stream = stream_table(spark, data_dir, "loan_apps")
+    log = _monitor(spark, "stream_daily_label_counts", monitors.daily_label_counts_agg(stream, "applied_at", LABEL))
+    return monitors.daily_label_counts_result(spark, log)
+
+
+def stream_policy_score_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly mean production score against the observed bad rate, as loan_apps rows stream in."""
+    from featurescreen.streaming import monitors
+
+    stream = stream_table(spark, data_dir, "loan_apps")
+    agg = monitors.policy_score_monitor_agg(stream, "policy_score", "applied_at", LABEL)
+    return monitors.policy_score_monitor_result(spark, _monitor(spark, "stream_policy_score_monitor", agg))
+
+
+def stream_tag_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tag-effect table of loan_apps kept current as rows stream in."""
+    from featurescreen.streaming import monitors
+
+    stream = stream_table(spark, data_dir, "loan_apps")
+    feats = numeric_columns(stream, exclude=[ID, LABEL])
+    agg = monitors.tag_effect_agg(stream, feats, LABEL, BASE.fill_value, BASE.tag_max_values)
+    return monitors.tag_effect_result(spark, _monitor(spark, "stream_tag_effect", agg), BASE.tag_max_values)
+
+
+def stream_oot_bin_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """oot_apps rows streamed into the bins fitted once on loan_apps, with current WOE per bin."""
+    from featurescreen.operators.binning import CUTS_SCHEMA
+    from featurescreen.streaming import monitors
+
+    screen = _single(spark, data_dir)
+    # Fitted once in batch; materialised so every micro-batch joins the same small table.
+    cuts = spark.createDataFrame(screen.cuts.collect(), CUTS_SCHEMA)
+    stream = stream_table(spark, data_dir, "oot_apps")
+    agg = monitors.oot_bin_counts_agg(stream, screen.features, cuts, LABEL, BASE.fill_value)
+    return monitors.oot_bin_counts_result(spark, _monitor(spark, "stream_oot_bin_counts", agg))

@@ -26,6 +26,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
+    """The same table read as a stream of files, with the schema taken from the stored table."""
+    path = os.path.join(data_dir, f"{name}.parquet")
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    # A table stored as one file is streamed through a glob that matches it; a folder streams its parts.
+    source = path if ("://" in path or os.path.isdir(path)) else path + "*"
+    return reader.parquet(source)
+
+
 def load_table(spark: SparkSession, source, fmt: str | None = None) -> DataFrame:
     """A DataFrame as given, or a file read by its format (CSV with a header and inferred types).
 

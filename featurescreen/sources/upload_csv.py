@@ -92,36 +92,64 @@ def typed(field: Column, kind: str) -> tuple[Column, Column]:
     return value.cast(kind), ok
 
 
-def parse_upload_lines(
-    lines: DataFrame,
-    columns: tuple[tuple[str, str], ...] = UPLOAD_COLUMNS,
-) -> ParsedUpload:
-    """Split uploaded lines into typed accepted rows and quarantined lines with a reason."""
+def parse_lines(lines: DataFrame, columns: tuple[tuple[str, str], ...] = UPLOAD_COLUMNS) -> DataFrame:
+    """Parse each line on its own (no state, so it also runs on a stream).
+
+    Returns (file_name, line_no, line, kind, header_ok, reason, typed columns...): kind is 'header'
+    for line 1 (header_ok tells whether its names match), 'row' for other non-empty lines with
+    ``reason`` NULL when the line parses. Empty data lines are dropped.
+    """
     names = [c for c, _ in columns]
     base = lines.select("file_name", "line_no", "line", clean_line(F.col("line")).alias("_clean"))
-    headers = base.where(F.col("line_no") == 1).select(
-        "file_name",
-        (F.transform(F.split("_clean", ",", -1), lambda h: F.trim(unquote(h))) == F.array(*[F.lit(n) for n in names])).alias(
-            "_header_ok"
-        ),
+    base = base.where((F.col("line_no") == 1) | (F.col("_clean") != ""))
+    is_header = F.col("line_no") == 1
+    header_ok = F.transform(F.split("_clean", ",", -1), lambda h: F.trim(unquote(h))) == F.array(
+        *[F.lit(n) for n in names]
     )
-    data = base.where((F.col("line_no") > 1) & (F.col("_clean") != ""))
-    # One row per file: Spark's adaptive planner broadcasts it when its runtime size allows.
-    data = data.join(headers, "file_name", "left")
-    data = data.withColumn("_f", split_fields(F.col("_clean")))
+    fields = split_fields(F.col("_clean"))
     values, checks = [], []
     for i, (name, kind) in enumerate(columns):
-        v, ok = typed(unquote(F.get("_f", i)), kind)
-        values.append(v.alias(name))
+        v, ok = typed(unquote(F.get(fields, i)), kind)
+        values.append(F.when(~is_header, v).alias(name))
         checks.append((name, ok))
-    reason = F.when(F.col("_header_ok").isNull(), F.lit("no_header")).when(~F.col("_header_ok"), F.lit("bad_header"))
-    reason = reason.when(F.size("_f") != len(columns), F.lit("field_count"))
+    reason = F.when(is_header, F.lit(None)).when(F.size(fields) != len(columns), F.lit("field_count"))
     for name, ok in checks:
         reason = reason.when(~ok, F.lit(f"bad_value:{name}"))
-    staged = data.select("file_name", "line_no", "line", reason.alias("reason"), *values)
-    accepted = staged.where(F.col("reason").isNull()).select("file_name", "line_no", *names)
-    bad_data = staged.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
-    bad_headers = base.where(F.col("line_no") == 1).join(headers, "file_name").where(~F.col("_header_ok")).select(
+    return base.select(
+        "file_name",
+        "line_no",
+        "line",
+        F.when(is_header, "header").otherwise("row").alias("kind"),
+        F.when(is_header, header_ok).alias("header_ok"),
+        reason.cast("string").alias("reason"),
+        *values,
+    )
+
+
+def resolve(parsed: DataFrame, columns: tuple[tuple[str, str], ...] = UPLOAD_COLUMNS) -> ParsedUpload:
+    """Accepted rows and quarantined lines once each file's header is known.
+
+    Lines of a file whose header is missing or wrong are quarantined with that reason.
+    """
+    names = [c for c, _ in columns]
+    headers = parsed.where(F.col("kind") == "header").select("file_name", F.col("header_ok").alias("_file_ok"))
+    rows = parsed.where(F.col("kind") == "row").drop("header_ok")
+    # One row per file: Spark's adaptive planner broadcasts it when its runtime size allows.
+    rows = rows.join(headers, "file_name", "left").select(
+        "file_name", "line_no", "line", *names,
+        F.when(F.col("_file_ok").isNull(), F.lit("no_header"))
+        .when(~F.col("_file_ok"), F.lit("bad_header"))
+        .otherwise(F.col("reason"))
+        .alias("reason"),
+    )
+    accepted = rows.where(F.col("reason").isNull()).select("file_name", "line_no", *names)
+    bad_rows = rows.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+    bad_headers = parsed.where((F.col("kind") == "header") & ~F.col("header_ok")).select(
         "file_name", "line_no", "line", F.lit("bad_header").alias("reason")
     )
-    return ParsedUpload(accepted, bad_data.unionByName(bad_headers))
+    return ParsedUpload(accepted, bad_rows.unionByName(bad_headers))
+
+
+def parse_upload_lines(lines: DataFrame, columns: tuple[tuple[str, str], ...] = UPLOAD_COLUMNS) -> ParsedUpload:
+    """Split uploaded lines into typed accepted rows and quarantined lines with a reason."""
+    return resolve(parse_lines(lines, columns), columns)

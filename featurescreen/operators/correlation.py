@@ -1,13 +1,18 @@
-"""Pearson correlation over pairwise complete rows, in one aggregation.
-
-Each pair uses ``regr_sxy / sqrt(regr_sxx * regr_syy)``: the ``regr_*`` aggregates skip rows where
-either side is NULL (pairwise completeness) and use Spark's stable streaming co-moments, so the
-result is exact enough for pandas parity and NULL when a side has no variance. The pass over the
-rows is one partial aggregation; only the cross-product buffers (pairs x 3 numbers) are shuffled.
+"""Pearson correlation over pairwise complete rows.
+
+For a wide set of features, one aggregate per pair does not scale: hundreds of pairs make one huge
+aggregation that compiles and runs slowly. Instead each task accumulates, with numpy, the four
+pairwise-complete co-moment matrices of its rows (counts, sums, sums of squares and cross
+products, each masked to rows where both features are present), on values shifted by each
+feature's minimum so the sums stay well conditioned. The per-task matrices (features^2 numbers
+each) are summed by Spark; only that features-sized total reaches the driver, where the
+correlations are solved. NULL marks pairs with fewer than two complete rows or no variance.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,13 +20,59 @@ from featurescreen.functions.columns import as_double
 
 CORR_SCHEMA = "feature_1 string, feature_2 string, corr double"
 
-# Pairs per aggregation: one aggregation with thousands of buffers compiles slowly, so wide
-# tables are covered by several passes of bounded width.
-PAIRS_PER_PASS = 600
-
-
-def _pairs(features: list[str]) -> list[tuple[int, int]]:
-    return [(i, j) for i in range(len(features)) for j in range(i + 1, len(features))]
+# A variance below this share of the raw sum of squares is rounding noise: the column is constant.
+ZERO_VARIANCE = 1e-10
+
+
+def _moments_of_batches(k: int):
+    def run(batches):
+        n = np.zeros((k, k))
+        a = np.zeros((k, k))
+        q = np.zeros((k, k))
+        p = np.zeros((k, k))
+        for pdf in batches:
+            x = pdf.to_numpy(dtype=float)
+            m = ~np.isnan(x)
+            x0 = np.where(m, x, 0.0)
+            mf = m.astype(float)
+            n += mf.T @ mf
+            a += x0.T @ mf
+            q += (x0 * x0).T @ mf
+            p += x0.T @ x0
+        yield pd.DataFrame({"m": [np.concatenate([n.ravel(), a.ravel(), q.ravel(), p.ravel()])]})
+
+    return run
+
+
+def comoments(df: DataFrame, features: list[str]) -> tuple[np.ndarray, ...]:
+    """(n, a, q, p) with n[i,j] complete rows, a[i,j] the sum of x_i, q[i,j] of x_i^2 and p[i,j] of
+    x_i x_j over rows where both i and j are present (x shifted by its minimum)."""
+    k = len(features)
+    vals = [as_double(df, f) for f in features]
+    lows = df.agg(*[F.min(v).alias(f"_m{i}") for i, v in enumerate(vals)]).first()
+    shifted = df.select(
+        *[(v - F.lit(float(lows[f"_m{i}"] or 0.0))).alias(f"_v{i}") for i, v in enumerate(vals)]
+    )
+    parts = shifted.mapInPandas(_moments_of_batches(k), "m array<double>")
+    total = parts.select(F.posexplode("m")).groupBy("pos").agg(F.sum("col").alias("s")).collect()
+    flat = np.zeros(4 * k * k)
+    for r in total:
+        flat[r["pos"]] = r["s"]
+    n, a, q, p = (flat[i * k * k : (i + 1) * k * k].reshape(k, k) for i in range(4))
+    return n, a, q, p
+
+
+def solve_correlation(n: np.ndarray, a: np.ndarray, q: np.ndarray, p: np.ndarray) -> np.ndarray:
+    """Correlation matrix from co-moments; NaN where undefined."""
+    with np.errstate(divide="ignore", invalid="ignore"):
+        cov = p - a * a.T / n
+        var_i = q - a * a / n
+        var_j = var_i.T
+        bad = (n < 2) | (var_i <= ZERO_VARIANCE * q) | (var_j <= ZERO_VARIANCE * q.T)
+        r = cov / np.sqrt(var_i * var_j)
+    r = np.clip(r, -1.0, 1.0)
+    r[bad] = np.nan
+    return r
 
 
 def correlation_pairs(df: DataFrame, features: list[str], ordered: bool = True) -> DataFrame:
@@ -29,40 +80,15 @@ def correlation_pairs(df: DataFrame, features: list[str], ordered: bool = True)
     spark = df.sparkSession
     if len(features) < 2:
         return spark.createDataFrame([], CORR_SCHEMA)
-    vals = df.select(*[as_double(df, f).alias(f"_v{i}") for i, f in enumerate(features)])
-    pairs = _pairs(features)
-    results = []
-    for start in range(0, len(pairs), PAIRS_PER_PASS):
-        chunk = pairs[start : start + PAIRS_PER_PASS]
-        aggs = []
-        for k, (i, j) in enumerate(chunk):
-            y, x = F.col(f"_v{i}"), F.col(f"_v{j}")
-            aggs += [
-                F.regr_sxy(y, x).alias(f"_xy{k}"),
-                F.regr_sxx(y, x).alias(f"_xx{k}"),
-                F.regr_syy(y, x).alias(f"_yy{k}"),
-            ]
-        wide = vals.agg(*aggs)
-        structs = []
-        for k, (i, j) in enumerate(chunk):
-            xx, yy, xy = F.col(f"_xx{k}"), F.col(f"_yy{k}"), F.col(f"_xy{k}")
-            r = F.when((xx > 0) & (yy > 0), xy / F.sqrt(xx * yy))
-            r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
-            structs.append(F.struct(F.lit(features[i]).alias("a"), F.lit(features[j]).alias("b"), r.alias("corr")))
-        results.append(wide.select(F.inline(F.array(*structs))))
-    long = results[0]
-    for r in results[1:]:
-        long = long.unionByName(r)
-    if not ordered:
-        return long.select(F.col("a").alias("feature_1"), F.col("b").alias("feature_2"), "corr")
-    return long.select(
-        F.inline(
-            F.array(
-                F.struct(F.col("a").alias("feature_1"), F.col("b").alias("feature_2"), F.col("corr")),
-                F.struct(F.col("b").alias("feature_1"), F.col("a").alias("feature_2"), F.col("corr")),
-            )
-        )
-    )
+    r = solve_correlation(*comoments(df, features))
+    rows = []
+    for i, fi in enumerate(features):
+        for j, fj in enumerate(features):
+            if i == j or (not ordered and j < i):
+                continue
+            v = r[i, j]
+            rows.append((fi, fj, None if np.isnan(v) else float(v)))
+    return spark.createDataFrame(rows, CORR_SCHEMA)
 
 
 def correlation_with(df: DataFrame, features: list[str], other: str) -> DataFrame:

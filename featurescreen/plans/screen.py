@@ -283,17 +283,20 @@ class Screen:
         }
         return [f for f in self.features if f not in single]
 
+    @cached_property
+    def corr_all(self) -> DataFrame:
+        """Pairwise-complete correlation of every pair of features over labelled train rows, computed
+        once; a pair's value does not depend on which other features are considered."""
+        return correlation.correlation_pairs(self.labelled_train, self.features)
+
+    def pairs_among(self, names: list[str]) -> DataFrame:
+        return self.corr_all.where(F.col("feature_1").isin(names) & F.col("feature_2").isin(names))
+
     def correlation_matrix(self) -> DataFrame:
-        return correlation.correlation_pairs(self.labelled_train, self.nonconstant_on_labelled)
+        return self.pairs_among(self.nonconstant_on_labelled)
 
     def high_corr_pairs(self) -> DataFrame:
-        pairs = correlation.correlation_pairs(self.labelled_train, self.nonconstant_on_labelled, ordered=False)
-        both = pairs.select(
-            F.greatest("feature_1", "feature_2").alias("feature_1"),
-            F.least("feature_1", "feature_2").alias("feature_2"),
-            "corr",
-        )
-        return correlation.high_corr_pairs(both, self.cfg.corr_threshold)
+        return correlation.high_corr_pairs(self.correlation_matrix(), self.cfg.corr_threshold)
 
     @cached_property
     def candidates(self) -> list[str]:
@@ -311,13 +314,11 @@ class Screen:
         rows = [(f, self.iv_map.get(f)) for f in self.candidates if (self.iv_map.get(f) or 0.0) >= self.cfg.iv_threshold]
         return self.spark.createDataFrame(rows, "feature string, iv double")
 
-    def _pairs_among(self, names: list[str]) -> DataFrame:
-        return correlation.correlation_pairs(self.labelled_train, names, ordered=False)
 
     def correlation_prune(self) -> DataFrame:
         floor = self.iv_floor_filter()
         names = [r["feature"] for r in floor.collect()]
-        return selection.correlation_prune(self.spark, floor, self._pairs_among(names), self.cfg.corr_threshold)
+        return selection.correlation_prune(self.spark, floor, self.pairs_among(names), self.cfg.corr_threshold)
 
     def _empty_on_train(self) -> set[str]:
         n = self.label_totals[0]
@@ -337,7 +338,7 @@ class Screen:
         empty = self._empty_on_train() if custom else None
         alive = [f for f in self.candidates if not (empty and f in empty)]
         alive = [f for f in alive if (self.iv_map.get(f) or 0.0) >= self.cfg.iv_threshold]
-        pairs = self._pairs_among(alive)
+        pairs = self.pairs_among(alive)
         st = selection.statuses(
             self.spark, self.candidates, self.iv_map, pairs, self.cfg.iv_threshold, self.cfg.corr_threshold, empty
         )
@@ -376,7 +377,7 @@ class Screen:
             F.inline(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f"_n{i}").alias("n_values")) for i, f in enumerate(feats)]))
         )
         ct = correlation.correlation_with(lab, feats, self.cfg.target).withColumnRenamed("corr", "corr_target")
-        pairs = correlation.correlation_pairs(lab, feats)
+        pairs = self.pairs_among(feats)
         mx = pairs.groupBy("feature_1").agg(F.max(F.abs("corr")).alias("max_abs_corr")).withColumnRenamed(
             "feature_1", "feature"
         )

@@ -51,13 +51,15 @@ def running_totals(
     base = base.withColumn("_o", -o if descending else o)
     if bucket is not None:
         base = base.withColumn("_b", bucket)
+    elif nb <= 1:
+        base = base.withColumn("_b", F.lit(0))
     else:
         probs = [i / nb for i in range(1, nb)]
         # Edges are nb-1 numbers per group; groups are features or datasets, so this stays tiny.
         edges = base.groupBy(*key_cols).agg(F.percentile_approx("_o", probs, 10000).alias("_edges"))
         base = (
             base.join(F.broadcast(edges), key_cols)
-            .withColumn("_b", F.size(F.filter("_edges", lambda e: e < F.col("_o"))))
+            .withColumn("_b", F.coalesce(F.size(F.filter("_edges", lambda e: e < F.col("_o"))), F.lit(0)))
             .drop("_edges")
         )
     totals = base.groupBy(*key_cols, "_b").agg(*[F.sum(s).alias(f"_t_{s}") for s in sums])

@@ -106,21 +106,26 @@ def column_profile(
     columns: list[str],
     vc: DataFrame,
     continuous_min_unique: int = 10,
+    with_quartiles: bool = True,
 ) -> DataFrame:
     """One row per column: dtype, kind, missing values, distinct values, numeric statistics, quartiles.
 
     ``vc`` is the value-count table of the numeric columns over the same rows (all rows count).
+    Without ``with_quartiles`` the quartile columns are NULL and no ranking pass runs.
     """
     types = column_types(df, columns)
     numeric = [c for c in columns if is_numeric(df.schema[c].dataType)]
     text = [c for c in columns if not is_numeric(df.schema[c].dataType)]
     moments = numeric_moments(df, numeric) if numeric else None
+    none = F.lit(None).cast("double")
     q = (
         quartiles(vc.where(F.col("feature").isin(numeric)))
         .groupBy("feature")
         .pivot("k", [1, 2, 3])
         .agg(F.first("value"))
         .select("feature", F.col("1").alias("q25"), F.col("2").alias("median"), F.col("3").alias("q75"))
+        if with_quartiles
+        else types.select("feature", none.alias("q25"), none.alias("median"), none.alias("q75"))
     )
     uniq = distinct_counts(vc.where(F.col("feature").isin(numeric)))
     num = (

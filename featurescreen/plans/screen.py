@@ -162,12 +162,18 @@ class Screen:
 
     @cached_property
     def profile(self) -> DataFrame:
+        """Column profile without quartiles: roles, kinds, missing shares and distinct counts."""
         base = self.base if not self.named else self.raw["train"]
-        p = profile.column_profile(base, self.columns, self.profile_vc, self.cfg.continuous_min_unique)
+        p = profile.column_profile(
+            base, self.columns, self.profile_vc, self.cfg.continuous_min_unique, with_quartiles=False
+        )
         return self.keep(p)
 
     def column_profile(self) -> DataFrame:
-        return self.profile.select(*profile.PROFILE_COLUMNS)
+        """The full profile, exact quartiles included."""
+        base = self.base if not self.named else self.raw["train"]
+        p = profile.column_profile(base, self.columns, self.profile_vc, self.cfg.continuous_min_unique)
+        return p.select(*profile.PROFILE_COLUMNS)
 
     def column_kinds(self) -> DataFrame:
         return self.profile.select("feature", "kind", "n_unique")

@@ -29,32 +29,42 @@ def column_types(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.sparkSession.createDataFrame(rows, "feature string, dtype string, is_numeric boolean, position int")
 
 
-def numeric_moments(df: DataFrame, columns: list[str], by: list[str] | None = None) -> DataFrame:
-    """(by..., feature, n_rows, n_missing, min, max, mean, stddev) in one aggregation over the rows."""
-    by = by or []
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(columns):
-        v = as_double(df, c)
-        aggs += [
-            F.count_if(v.isNull()).alias(f"_m{i}"),
-            F.min(v).alias(f"_lo{i}"),
-            F.max(v).alias(f"_hi{i}"),
-            F.avg(v).alias(f"_mu{i}"),
-            F.stddev_samp(v).alias(f"_sd{i}"),
-        ]
-    wide = df.groupBy(*[col(b) for b in by]).agg(*aggs)
-    structs = [
-        F.struct(
-            F.lit(c).alias("feature"),
-            F.col(f"_m{i}").alias("n_missing"),
-            F.col(f"_lo{i}").alias("min"),
-            F.col(f"_hi{i}").alias("max"),
-            F.col(f"_mu{i}").alias("mean"),
-            F.col(f"_sd{i}").alias("stddev"),
-        )
-        for i, c in enumerate(columns)
-    ]
-    return wide.select(*by, F.col("_rows").alias("n_rows"), F.inline(F.array(*structs)))
+def stats_from_counts(vc: DataFrame, by: list[str] | None = None, weight: str = "n") -> DataFrame:
+    """(by..., feature, n_rows, n_missing, n_unique, min, max, mean, stddev) from value counts.
+
+    The value-count table is far smaller than the rows, so this replaces a wide aggregation over
+    the raw table. The standard deviation takes two passes (mean first) to stay numerically stable.
+    """
+    keys = (by or []) + ["feature"]
+    w = F.col(weight)
+    totals = vc.groupBy(*keys).agg(
+        F.sum(w).alias("n_rows"), F.coalesce(F.sum(F.when(F.col("value").isNull(), w)), F.lit(0)).alias("n_missing")
+    )
+    present = vc.where(F.col("value").isNotNull() & (w > 0))
+    first = present.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_unique"),
+        F.sum(w).alias("_n"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
+        (F.sum(w * F.col("value")) / F.sum(w)).alias("mean"),
+    )
+    # One row per (group, feature): bounded by the schema.
+    spread = (
+        present.join(F.broadcast(first.select(*keys, "mean")), keys)
+        .groupBy(*keys)
+        .agg(F.sum(w * (F.col("value") - F.col("mean")) ** 2).alias("_ss"))
+    )
+    out = totals.join(first, keys, "left").join(spread, keys, "left")
+    return out.select(
+        *keys,
+        F.col("n_rows").cast("long").alias("n_rows"),
+        F.col("n_missing").cast("long").alias("n_missing"),
+        F.coalesce("n_unique", F.lit(0)).cast("long").alias("n_unique"),
+        "min",
+        "max",
+        "mean",
+        F.when(F.col("_n") >= 2, F.sqrt(F.col("_ss") / (F.col("_n") - 1))).alias("stddev"),
+    )
 
 
 def text_counts(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -86,13 +96,6 @@ def quartiles(vc: DataFrame, weight: str = "n", by: list[str] | None = None, par
     return hits.select(*keys, F.explode("_ks").alias("k"), "value").withColumn("k", F.col("k").cast("int"))
 
 
-def distinct_counts(vc: DataFrame, weight: str = "n", by: list[str] | None = None) -> DataFrame:
-    keys = (by or []) + ["feature"]
-    return vc.where(F.col("value").isNotNull() & (F.col(weight) > 0)).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_unique")
-    )
-
-
 def kind_of(is_num, n_unique, continuous_min_unique: int = 10):
     return (
         F.when(~is_num, F.lit("text"))
@@ -116,7 +119,7 @@ def column_profile(
     types = column_types(df, columns)
     numeric = [c for c in columns if is_numeric(df.schema[c].dataType)]
     text = [c for c in columns if not is_numeric(df.schema[c].dataType)]
-    moments = numeric_moments(df, numeric) if numeric else None
+    moments = stats_from_counts(vc.where(F.col("feature").isin(numeric))) if numeric else None
     none = F.lit(None).cast("double")
     q = (
         quartiles(vc.where(F.col("feature").isin(numeric)))
@@ -127,12 +130,7 @@ def column_profile(
         if with_quartiles
         else types.select("feature", none.alias("q25"), none.alias("median"), none.alias("q75"))
     )
-    uniq = distinct_counts(vc.where(F.col("feature").isin(numeric)))
-    num = (
-        moments.join(uniq, "feature", "left").join(q, "feature", "left")
-        if moments is not None
-        else None
-    )
+    num = moments.join(q, "feature", "left") if moments is not None else None
     txt = text_counts(df, text)
     blank = [F.lit(None).cast("double").alias(c) for c in ("min", "q25", "median", "q75", "max", "mean", "stddev")]
     parts = []
@@ -227,12 +225,11 @@ def target_distribution(df: DataFrame, target: str) -> DataFrame:
     )
 
 
-def profile_by_dataset(stacked: DataFrame, columns: list[str], vc: DataFrame) -> DataFrame:
+def profile_by_dataset(vc: DataFrame) -> DataFrame:
     """Per dataset and column: rows, missing values, distinct values, min, median, max and mean."""
-    moments = numeric_moments(stacked, columns, by=["dataset"])
-    uniq = distinct_counts(vc, by=["dataset"])
+    moments = stats_from_counts(vc, by=["dataset"])
     med = quartiles(vc, by=["dataset"], parts=2).select("dataset", "feature", F.col("value").alias("median"))
-    out = moments.join(uniq, ["dataset", "feature"], "left").join(med, ["dataset", "feature"], "left")
+    out = moments.join(med, ["dataset", "feature"], "left")
     return out.select(
         "dataset",
         "feature",

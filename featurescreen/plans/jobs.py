@@ -137,7 +137,7 @@ def column_profile_by_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
     s = _named(spark, data_dir)
     vc = value_counts(s.stacked, s.train_numeric, None, by=["dataset"])
-    return profile_by_dataset(s.stacked, s.train_numeric, vc)
+    return profile_by_dataset(vc)
 
 
 def partner_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,13 +73,20 @@ class Screen:
 
     # ----- shared inputs -------------------------------------------------------------------
 
-    def keep(self, df: DataFrame) -> DataFrame:
-        if not self.reuse:
+    def keep(self, df: DataFrame, always: bool = False) -> DataFrame:
+        """Materialise a shared table once: into the checkpoint folder when the session has one
+        (reliable, and it cuts the lineage), else in executor memory and disk."""
+        if not (self.reuse or always):
             return df
         if self.spark.sparkContext.getCheckpointDir():
             return df.checkpoint(eager=True)
         return df.persist(StorageLevel.MEMORY_AND_DISK)
 
+    def local(self, df: DataFrame) -> DataFrame:
+        """A result bounded by the schema (a row per column, feature or bin) as a small local table,
+        so every later plan starts from it instead of re-running its lineage."""
+        return self.spark.createDataFrame(df.collect(), df.schema)
+
     @cached_property
     def membership(self) -> DataFrame | None:
         """Input rows with their split side, when a split is asked for on a single table."""
@@ -122,7 +129,8 @@ class Screen:
     def vc(self) -> DataFrame:
         """Value counts of every numeric column (label included) per dataset."""
         cols = self.features + [self.cfg.target]
-        return self.keep(value_counts(self.stacked, cols, self.cfg.target, by=["dataset"]))
+        # Read by bins, profiles, tags and densities alike, so it is built once per run.
+        return self.keep(value_counts(self.stacked, cols, self.cfg.target, by=["dataset"]), always=True)
 
     @cached_property
     def profile_vc(self) -> DataFrame:
@@ -167,7 +175,7 @@ class Screen:
         p = profile.column_profile(
             base, self.columns, self.profile_vc, self.cfg.continuous_min_unique, with_quartiles=False
         )
-        return self.keep(p)
+        return self.local(p)
 
     def column_profile(self) -> DataFrame:
         """The full profile, exact quartiles included."""
@@ -243,7 +251,7 @@ class Screen:
             c = binning.chimerge_cuts(self.train_vc, self.features, self.cfg.fill_value, self.chimerge_cfg)
         else:
             c = binning.equal_freq_cuts(self.train_vc, self.features, self.cfg.nbins, self.cfg.fill_value)
-        return self.keep(c)
+        return self.local(c)
 
     @cached_property
     def woe(self) -> DataFrame:
@@ -254,10 +262,11 @@ class Screen:
         """Train IV of every numeric feature on the configured bins."""
         base = binning.information_value(self.woe.where(F.col("dataset") == "train"))
         feats = self.spark.createDataFrame([(f,) for f in self.features], "feature string")
-        return feats.join(base, "feature", "left").select(
+        iv = feats.join(base, "feature", "left").select(
             "feature", F.coalesce("iv", F.lit(0.0)).alias("iv"),
             F.coalesce("iv_text", F.lit("0.000")).alias("iv_text"),
         )
+        return self.local(iv)
 
     def iv_per_dataset(self) -> DataFrame:
         """(dataset, feature, n, n_pos, iv, train_rank) for every dataset."""

@@ -60,7 +60,7 @@ def equal_freq_cuts(
 
 
 def approx_equal_freq_cuts(
-    df_long: DataFrame, features: list[str], nbins: int, fill_value: float, accuracy: int = 10000
+    df_long: DataFrame, features: list[str], nbins: int, fill_value: float, accuracy: int = 1000
 ) -> DataFrame:
     """Equal-frequency cuts from approximate quantiles, in one aggregation with no sort or window.
 

@@ -80,7 +80,7 @@ def gains_table(ranked: DataFrame, split_num: int = 20) -> DataFrame:
     return gains_from_bands(ranked.withColumn("band", band))
 
 
-def approx_bands(rows: DataFrame, split_num: int = 20, accuracy: int = 10000) -> DataFrame:
+def approx_bands(rows: DataFrame, split_num: int = 20, accuracy: int = 1000) -> DataFrame:
     """Approximate gains from labelled scored rows (dataset, score, _label) without exact ranks."""
     probs = [1.0 - k / split_num for k in range(1, split_num)]
     edges = rows.groupBy("dataset").agg(F.percentile_approx("score", probs, accuracy).alias("_e"))

@@ -160,46 +160,56 @@ def column_profile(
     )
 
 
-def approx_column_profile(df: DataFrame, columns: list[str], accuracy: int = 10000) -> DataFrame:
-    """Profile in one aggregation: exact counts, min, max and mean; HyperLogLog distinct counts and
-    sketch quartiles. Nothing is sorted, shuffled per value or windowed."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    structs = []
-    for i, c in enumerate(columns):
-        dtype = df.schema[c].dataType
-        if is_numeric(dtype):
-            v = as_double(df, c)
-            aggs += [
-                F.count_if(v.isNull()).alias(f"_m{i}"),
-                F.approx_count_distinct(v, 0.02).alias(f"_u{i}"),
-                F.min(v).alias(f"_lo{i}"),
-                F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy).alias(f"_q{i}"),
-                F.max(v).alias(f"_hi{i}"),
-                F.avg(v).alias(f"_mu{i}"),
-            ]
-            q = F.col(f"_q{i}")
-            structs.append(
-                F.struct(
-                    F.lit(c).alias("feature"), F.col(f"_m{i}").alias("n_missing"), F.col(f"_u{i}").alias("n_unique"),
-                    F.col(f"_lo{i}").alias("min"), F.get(q, 0).alias("q25"), F.get(q, 1).alias("median"),
-                    F.get(q, 2).alias("q75"), F.col(f"_hi{i}").alias("max"), F.col(f"_mu{i}").alias("mean"),
-                )
+def approx_column_profile(df: DataFrame, columns: list[str], accuracy: int = 1000) -> DataFrame:
+    """Profile without exact ranks or exact distinct counts: exact counts, min, max and mean,
+    HyperLogLog distinct counts and sketch quartiles.
+
+    Columns are unpivoted first, so each statistic is one aggregate grouped by feature; a wide
+    aggregation with one sketch per column would generate code in proportion to the column count.
+    Nothing is sorted or shuffled per value.
+    """
+    numeric = [c for c in columns if is_numeric(df.schema[c].dataType)]
+    text = [c for c in columns if not is_numeric(df.schema[c].dataType)]
+    parts = []
+    if numeric:
+        pairs = [x for c in numeric for x in (F.lit(c), as_double(df, c))]
+        long = df.select(F.stack(F.lit(len(numeric)), *pairs).alias("feature", "value"))
+        v = F.col("value")
+        agg = long.groupBy("feature").agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count_if(v.isNull()).alias("n_missing"),
+            F.approx_count_distinct(v, 0.02).alias("n_unique"),
+            F.min(v).alias("min"),
+            F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy).alias("_q"),
+            F.max(v).alias("max"),
+            F.avg(v).alias("mean"),
+        )
+        parts.append(
+            agg.select(
+                "feature", "n_rows", "n_missing", F.col("n_unique").cast("long").alias("n_unique"), "min",
+                F.get("_q", 0).alias("q25"), F.get("_q", 1).alias("median"), F.get("_q", 2).alias("q75"), "max", "mean",
             )
-        else:
-            v = col(c)
-            aggs += [F.count_if(v.isNull()).alias(f"_m{i}"), F.approx_count_distinct(v, 0.02).alias(f"_u{i}")]
-            none = F.lit(None).cast("double")
-            structs.append(
-                F.struct(
-                    F.lit(c).alias("feature"), F.col(f"_m{i}").alias("n_missing"), F.col(f"_u{i}").alias("n_unique"),
-                    none.alias("min"), none.alias("q25"), none.alias("median"), none.alias("q75"),
-                    none.alias("max"), none.alias("mean"),
-                )
+        )
+    if text:
+        pairs = [x for c in text for x in (F.lit(c), col(c).cast("string"))]
+        long = df.select(F.stack(F.lit(len(text)), *pairs).alias("feature", "value"))
+        none = F.lit(None).cast("double")
+        parts.append(
+            long.groupBy("feature")
+            .agg(
+                F.count(F.lit(1)).alias("n_rows"),
+                F.count_if(F.col("value").isNull()).alias("n_missing"),
+                F.approx_count_distinct("value", 0.02).cast("long").alias("n_unique"),
             )
-    wide = df.agg(*aggs)
-    return wide.select(F.col("_rows").alias("n_rows"), F.inline(F.array(*structs))).select(
-        "feature", "n_rows", "n_missing", "n_unique", "min", "q25", "median", "q75", "max", "mean"
-    )
+            .select(
+                "feature", "n_rows", "n_missing", "n_unique", none.alias("min"), none.alias("q25"),
+                none.alias("median"), none.alias("q75"), none.alias("max"), none.alias("mean"),
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def constant_columns(vc: DataFrame, features: list[str]) -> DataFrame:

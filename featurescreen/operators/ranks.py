@@ -56,7 +56,7 @@ def running_totals(
     else:
         probs = [i / nb for i in range(1, nb)]
         # Edges are nb-1 numbers per group; groups are features or datasets, so this stays tiny.
-        edges = base.groupBy(*key_cols).agg(F.percentile_approx("_o", probs, 10000).alias("_edges"))
+        edges = base.groupBy(*key_cols).agg(F.percentile_approx("_o", probs, 1000).alias("_edges"))
         base = (
             base.join(F.broadcast(edges), key_cols)
             .withColumn("_b", F.coalesce(F.size(F.filter("_edges", lambda e: e < F.col("_o"))), F.lit(0)))

@@ -3,9 +3,10 @@
 The algorithm is the polynomial-time TreeSHAP of Lundberg et al. (2020), with the training rows
 reaching each node (``rawCount``) as its cover. The trees (trees x nodes, bounded by the tree count
 and depth) travel to the tasks inside the function; rows stream through ``mapInPandas`` in Arrow
-batches. Within a batch, rows that take the same branch at every split of a tree share their
-Shapley values for that tree, so each tree is solved once per distinct branch pattern and the
-result is gathered back to the rows with numpy indexing.
+batches. A leaf adds to the Shapley value of each distinct feature on its path an amount that
+depends only on which of those features' path conditions the row meets, so per leaf there are at
+most 2^depth cases. Their weights are solved once per tree with the path algorithm below, and a
+batch is then scored with a few vectorised numpy operations per leaf.
 
 The model's probability is ``1 / (1 + exp(-2 m))`` with ``m`` the weighted sum of tree outputs, so
 log-odds are ``2 m``: every tree's values are scaled by twice its weight.
@@ -115,23 +116,80 @@ def tree_shap(tree: Tree, goes_left: dict[int, bool], n_features: int) -> np.nda
     return phi
 
 
-def shap_matrix(trees: list[Tree], x: np.ndarray) -> tuple[np.ndarray, float]:
+@dataclass
+class LeafTable:
+    value: float
+    features: list[int]  # distinct features on the path, in first-visit order
+    zero: list[float]  # product of cover ratios of each feature's splits on the path
+    conditions: list[list[tuple[int, bool]]]  # per feature: (internal node, must go left)
+    weights: np.ndarray  # (2^k cases, k): summed unwound path weights per case and feature
+
+
+def _path_weights(zero: list[float], ones: list[float]) -> list[float]:
+    """Summed unwound weights of each path feature, for given zero and one fractions."""
+    path = _extend([], 1.0, 1.0, -1)
+    for k, (z, o) in enumerate(zip(zero, ones)):
+        path = _extend(path, z, o, k)
+    return [sum(p[3] for p in _unwind(path, i)) for i in range(1, len(path))]
+
+
+def leaf_tables(tree: Tree) -> list[LeafTable]:
+    """Every leaf of a tree with its path features and the weight of each case of met conditions."""
+    out = []
+
+    def walk(node: int, feats: dict[int, list], order: list[int]) -> None:
+        if tree.left[node] < 0:
+            zero = [feats[f][0] for f in order]
+            conds = [feats[f][1] for f in order]
+            k = len(order)
+            weights = np.zeros((2**k, k))
+            for case in range(2**k):
+                ones = [float((case >> j) & 1) for j in range(k)]
+                weights[case] = _path_weights(zero, ones) if k else []
+            out.append(LeafTable(float(tree.value[node]), list(order), zero, conds, weights))
+            return
+        f = int(tree.feature[node])
+        for child, left in ((int(tree.left[node]), True), (int(tree.right[node]), False)):
+            ratio = tree.cover[child] / tree.cover[node]
+            nf = {g: [v[0], list(v[1])] for g, v in feats.items()}
+            norder = list(order)
+            if f in nf:
+                nf[f][0] *= ratio
+                nf[f][1].append((node, left))
+            else:
+                nf[f] = [ratio, [(node, left)]]
+                norder.append(f)
+            walk(child, nf, norder)
+
+    walk(0, {}, [])
+    return out
+
+
+def shap_matrix(trees: list[Tree], x: np.ndarray, tables: list[list[LeafTable]] | None = None) -> tuple[np.ndarray, float]:
     """(rows x features) log-odds Shapley values and the base value for a batch of filled rows."""
     n, m = x.shape
     total = np.zeros((n, m))
     base = 0.0
-    for tree in trees:
+    tables = tables if tables is not None else [leaf_tables(t) for t in trees]
+    for tree, leaves in zip(trees, tables):
         base += tree.scale * tree.expected()
-        inner = tree.internal
-        if len(inner) == 0:
+        if tree.left[0] < 0:
             continue
         # Same rule as the learner: a value at or below the threshold goes left.
-        decisions = x[:, tree.feature[inner]] <= tree.threshold[inner]
-        patterns, inverse = np.unique(decisions, axis=0, return_inverse=True)
-        solved = np.zeros((len(patterns), m))
-        for p, pattern in enumerate(patterns):
-            solved[p] = tree_shap(tree, dict(zip(inner.tolist(), pattern.tolist())), m)
-        total += tree.scale * solved[inverse.reshape(-1)]
+        inner = tree.internal
+        goes_left = {int(j): x[:, tree.feature[j]] <= tree.threshold[j] for j in inner}
+        for leaf in leaves:
+            case = np.zeros(n, dtype=np.int64)
+            met = []
+            for k, conds in enumerate(leaf.conditions):
+                ok = np.ones(n, dtype=bool)
+                for node, left in conds:
+                    ok &= goes_left[node] if left else ~goes_left[node]
+                met.append(ok)
+                case |= ok.astype(np.int64) << k
+            for k, f in enumerate(leaf.features):
+                one = met[k].astype(float)
+                total[:, f] += tree.scale * leaf.value * (one - leaf.zero[k]) * leaf.weights[case, k]
     return total, base
 
 
@@ -140,11 +198,12 @@ def shap_rows(trees: list[Tree], features: list[str], keep: list[str]):
     shap, base_value) rows out."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tables = [leaf_tables(t) for t in trees]
         for pdf in batches:
             if pdf.empty:
                 continue
             x = pdf[features].to_numpy(dtype=float)
-            phi, base = shap_matrix(trees, x)
+            phi, base = shap_matrix(trees, x, tables)
             n, m = x.shape
             out = {k: np.repeat(pdf[k].to_numpy(), m) for k in keep}
             out["feature"] = np.tile(np.array(features, dtype=object), n)

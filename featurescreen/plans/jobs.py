@@ -330,29 +330,27 @@ def screening_report_oot(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----- uploads -------------------------------------------------------------------------------
 
 
-def _parsed_upload(spark: SparkSession, data_dir: str):
-    from featurescreen.sources.upload_csv import parse_upload_lines
+def _parse_upload(spark: SparkSession, data_dir: str, job: str):
+    """Parse every line once into a written table, then resolve headers from that table."""
+    from featurescreen.sources.upload_csv import parse_lines, resolve
 
-    return parse_upload_lines(read_table(spark, data_dir, "upload_lines"))
+    run_dir = sinks.new_run_dir(sinks.shared_root(spark), job)
+    parse_lines(read_table(spark, data_dir, "upload_lines")).write.parquet(f"{run_dir}/lines")
+    parsed = resolve(spark.read.parquet(f"{run_dir}/lines"))
+    parsed.accepted.write.parquet(f"{run_dir}/accepted")
+    parsed.quarantined.write.parquet(f"{run_dir}/quarantined")
+    return run_dir, spark.read.parquet(f"{run_dir}/accepted")
 
 
 def load_upload_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rows of the uploaded CSV lines; accepted and quarantined lines are written as tables."""
-    parsed = _parsed_upload(spark, data_dir)
-    run_dir = sinks.new_run_dir(sinks.shared_root(spark), "load_upload_csv")
-    parsed.accepted.write.parquet(f"{run_dir}/accepted")
-    parsed.quarantined.write.parquet(f"{run_dir}/quarantined")
-    return spark.read.parquet(f"{run_dir}/accepted")
+    return _parse_upload(spark, data_dir, "load_upload_csv")[1]
 
 
 def screening_report_from_upload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse uploaded lines, then screen the accepted sample; returns the per-column ledger."""
-    parsed = _parsed_upload(spark, data_dir)
-    run_dir = sinks.new_run_dir(sinks.shared_root(spark), "screening_report_from_upload")
-    parsed.accepted.write.parquet(f"{run_dir}/accepted")
-    parsed.quarantined.write.parquet(f"{run_dir}/quarantined")
-    sample = spark.read.parquet(f"{run_dir}/accepted").drop("file_name", "line_no")
-    screen = Screen(spark, table=sample, cfg=BASE, reuse=True)
+    run_dir, accepted = _parse_upload(spark, data_dir, "screening_report_from_upload")
+    screen = Screen(spark, table=accepted.drop("file_name", "line_no"), cfg=BASE, reuse=True)
     return run_report(screen, run_dir).ledger
 
 

@@ -49,3 +49,17 @@ def test_unused_feature_gets_zero(spark, fitted):
     for j in range(3):
         if j not in used:
             assert np.all(phi[:, j] == 0)
+
+
+def test_leaf_tables_agree_with_recursive_algorithm(spark, fitted):
+    fm, df = fitted
+    trees = shap.trees_from_rows([r.asDict() for r in model.tree_table(spark, fm).collect()])
+    rows = df.orderBy("id").limit(25).collect()
+    x = np.array([[r["a"], r["b"], -9999.0 if r["c"] is None else r["c"]] for r in rows])
+    phi, _ = shap.shap_matrix(trees, x)
+    for i in range(len(x)):
+        ref = np.zeros(3)
+        for t in trees:
+            pattern = {int(j): bool(x[i, t.feature[j]] <= t.threshold[j]) for j in t.internal}
+            ref += t.scale * shap.tree_shap(t, pattern, 3)
+        assert phi[i] == pytest.approx(ref, abs=1e-9)

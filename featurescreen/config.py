@@ -1,13 +1,13 @@
 """Settings of a screening run, kept in one immutable object.
 
-Defaults follow the report this library rebuilds: ten equal-frequency bins, an IV floor of 0.01,
+Defaults: ten equal-frequency bins, an IV floor of 0.01,
 a correlation ceiling of 0.8, a missing-share ceiling of 0.8, -9999 as the fill value, twenty score
 bands and a 30-tree boosted model of depth 4.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 # Boosted-tree settings of the report's model, by their usual gradient-boosting names.
 DEFAULT_MODEL_PARAMS: tuple[tuple[str, object], ...] = (
@@ -70,9 +70,3 @@ class ChiMergeConfig:
     max_bins: int = 10
     critical_value: float = 4.217885  # chi-square at one degree of freedom for significance 0.04
     min_share: float = 0.01
-
-
-@dataclass(frozen=True)
-class Defaults:
-    screen: ScreenConfig = field(default_factory=ScreenConfig)
-    chimerge: ChiMergeConfig = field(default_factory=ChiMergeConfig)

@@ -43,11 +43,6 @@ def numeric_columns(df: DataFrame, exclude: Iterable[str | None] = ()) -> list[s
     return [f.name for f in df.schema.fields if is_numeric(f.dataType) and f.name not in skip]
 
 
-def other_columns(df: DataFrame, exclude: Iterable[str | None] = ()) -> list[str]:
-    skip = {c for c in exclude if c}
-    return [f.name for f in df.schema.fields if not is_numeric(f.dataType) and f.name not in skip]
-
-
 def as_double(df: DataFrame, name: str) -> Column:
     """The column as double: booleans as 1/0, decimals at their value, NaN turned into NULL."""
     dtype = df.schema[name].dataType
@@ -67,20 +62,6 @@ def is_missing(c: Column, fill_value: float | None = None) -> Column:
     return c.isNull() | (c == F.lit(float(fill_value)))
 
 
-def filled(c: Column, fill_value: float) -> Column:
-    """Missing values replaced by the sentinel; cast to double first so narrow integers never overflow."""
-    return F.coalesce(c.cast("double"), F.lit(float(fill_value)))
-
-
-def missing_any(df: DataFrame, name: str) -> Column:
-    """True where the raw column is NULL, or NaN in a floating column."""
-    dtype = df.schema[name].dataType
-    c = col(name)
-    if is_floating(dtype):
-        return c.isNull() | F.isnan(c)
-    return c.isNull()
-
-
 def label_ok(target: Column) -> Column:
     """Rows whose label is 0 or 1; other values and NULL are left out of supervised statistics."""
     return target.isNotNull() & target.isin(0, 1)

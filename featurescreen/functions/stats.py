@@ -11,11 +11,6 @@ def ratio(num: Column, den: Column) -> Column:
     return F.try_divide(num.cast("double"), den.cast("double"))
 
 
-def round_half_away(x: Column, digits: int) -> Column:
-    """Round a non-negative ratio half away from zero via decimal arithmetic, so 0.0125 gives 0.013."""
-    return F.round(x.cast("decimal(38,18)"), digits).cast("double")
-
-
 def share_rounded(n: Column, total: Column, digits: int) -> Column:
     """n / total (both non-negative counts) rounded half away from zero, in exact integer arithmetic:
     floor((2 * 10^d * n + total) / (2 * total)) / 10^d, so no intermediate rounding can shift a tie."""

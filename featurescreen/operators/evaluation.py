@@ -15,11 +15,6 @@ from featurescreen.functions.columns import label_ok
 from featurescreen.functions.stats import floor_div, ratio
 from featurescreen.operators.ranks import running_totals
 
-GAINS_COLUMNS = [
-    "dataset", "band", "min_score", "max_score", "n", "n_pos", "precision", "recall", "lift",
-    "cum_n", "cum_pos", "cum_precision", "cum_recall", "cum_lift",
-]
-
 
 def score_counts(scored: DataFrame, score: str = "score", target: str = "target") -> DataFrame:
     """(dataset, score, n, n_pos) over rows with a 0/1 label and a score that is neither NULL nor NaN."""

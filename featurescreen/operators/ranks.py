@@ -94,25 +94,3 @@ def quantile_hits(before: Column, cum: Column, total: Column, parts: int) -> tup
     k_lo = floor_div(before * F.lit(parts), total) + 1
     k_hi = F.least(floor_div(cum * F.lit(parts), total), F.lit(parts - 1).cast("long"))
     return k_lo, k_hi
-
-
-def expand_counts(df: DataFrame, count_col: str, chunk: int = 100_000) -> DataFrame:
-    """Turn rows carrying a count back into that many rows, splitting huge counts across tasks.
-
-    A group of copies may hold a large share of a table; it is first cut into chunks of at most
-    ``chunk`` rows, the chunk descriptors are spread over the cluster, and only then expanded.
-    """
-    cols = [c for c in df.columns if c != count_col]
-    small = df.where(F.col(count_col) <= chunk)
-    big = df.where(F.col(count_col) > chunk)
-    small_rows = small.select(*cols, F.explode(F.sequence(F.lit(1), F.col(count_col).cast("int"))).alias("_i"))
-    pieces = big.select(
-        *cols,
-        F.col(count_col),
-        F.explode(F.sequence(F.lit(0).cast("long"), ((F.col(count_col) - 1) / chunk).cast("long"))).alias("_c"),
-    ).select(*cols, F.least(F.lit(chunk).cast("long"), F.col(count_col) - F.col("_c") * chunk).alias("_k"))
-    n_parts = default_buckets(df)
-    big_rows = pieces.repartition(n_parts).select(
-        *cols, F.explode(F.sequence(F.lit(1), F.col("_k").cast("int"))).alias("_i")
-    )
-    return small_rows.unionByName(big_rows).drop("_i")

@@ -85,11 +85,3 @@ def stratified_split(df: DataFrame, id_col: str, target: str, test_size: float =
     """(id, target, dataset): one row per input row."""
     m = split_membership(df.select(col(id_col).alias(id_col), col(target).alias(target)), id_col, target, test_size, seed)
     return m.select(col(id_col), col(target).cast("int").alias(target), "dataset")
-
-
-def holdout_rows(stacked: DataFrame, datasets: list[str], train: str = "train") -> DataFrame:
-    """Rows to explain: all non-train datasets, or train itself when it is the only one."""
-    others = [d for d in datasets if d != train]
-    if others:
-        return stacked.where(F.col("dataset").isin(others))
-    return stacked.where(F.col("dataset") == train)

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from featurescreen.functions.columns import col, dtype_name, is_floating
 from featurescreen.sources.tables import InputError, check_named, train_numeric_columns
 
-CHECKS = ("label_values", "both_classes", "missing_columns", "type_changes", "nan_values")
 BLOCKING = ("label_values", "both_classes", "missing_columns")
 
 

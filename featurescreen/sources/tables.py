@@ -97,13 +97,3 @@ def named_datasets(
     for p in parts[1:]:
         stacked = stacked.unionByName(p)
     return stacked
-
-
-def stack_raw(datasets: dict[str, DataFrame], keep: list[str]) -> DataFrame:
-    """Stack the given columns of each dataset unchanged, with a ``dataset`` column in front."""
-    check_named(datasets)
-    parts = [df.select(F.lit(name).alias("dataset"), *[col(c).alias(c) for c in keep]) for name, df in datasets.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

@@ -40,8 +40,6 @@ TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 # A comma followed by an even number of quotes up to the end of the line lies outside quotes.
 SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
 
-QUARANTINE_SCHEMA = "file_name string, line_no bigint, line string, reason string"
-
 
 @dataclass(frozen=True)
 class ParsedUpload:

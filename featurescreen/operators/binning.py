@@ -283,3 +283,33 @@ def bivar_table(woe_rows: DataFrame, ranks: DataFrame, other: str = "oot", train
         F.lit(rates.get(train)).cast("double").alias("train_base_rate"),
         F.lit(rates.get(other)).cast("double").alias("oot_base_rate"),
     )
+
+
+def population_stability(vc: DataFrame, cuts: DataFrame, fill_value: float, base: str = "train", other: str = "oot") -> DataFrame:
+    """Population stability index of each feature between two datasets on the base dataset's bins.
+
+    Shares use all rows (labels are not needed): psi = sum over bins of (q - p) * ln(q / p), p and q
+    the bin's share of the base and the other dataset, a bin empty in one of them counted as half a
+    row there. Bins are the fitted cuts plus bin -1 for missing values and the sentinel.
+    """
+    binned = assign_bins(vc.where(F.col("dataset").isin(base, other)), cuts, fill_value)
+    counts = binned.groupBy("feature", "bin").pivot("dataset", [base, other]).agg(F.sum("n"))
+    counts = counts.select(
+        "feature", "bin", F.coalesce(F.col(base), F.lit(0)).alias("_n_base"), F.coalesce(F.col(other), F.lit(0)).alias("_n_other")
+    )
+    w = Window.partitionBy("feature")
+    counts = counts.withColumn("_tot_base", F.sum("_n_base").over(w)).withColumn("_tot_other", F.sum("_n_other").over(w))
+    p = smoothed_share(F.col("_n_base"), F.col("_tot_base"))
+    q = smoothed_share(F.col("_n_other"), F.col("_tot_other"))
+    psi = counts.groupBy("feature").agg(F.sum((q - p) * F.ln(q / p)).alias("psi"), F.count(F.lit(1)).alias("n_bins"))
+    return psi.select(
+        "feature",
+        "psi",
+        F.col("n_bins").cast("int").alias("n_bins"),
+        F.when(F.col("psi") < 0.1, "stable").when(F.col("psi") < 0.25, "watch").otherwise("shift").alias("stability"),
+    )
+
+
+def smoothed_share(count, total):
+    """A bin's share of a dataset, with an empty bin counted as half a row."""
+    return F.when(count == 0, F.lit(0.5)).otherwise(count.cast("double")) / total.cast("double")

@@ -228,6 +228,32 @@ def bivar_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return binning.bivar_table(s.woe, binning.rank_binned_features(s.woe, s.dataset_names))
 
 
+def population_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature's distribution moved from train (loan_apps) to oot (oot_apps), on train's
+    equal-frequency bins: the population stability index with a stable / watch / shift flag."""
+    s = _named(spark, data_dir)
+    return binning.population_stability(s.feature_vc, s.cuts, BASE.fill_value)
+
+
+def monthly_information_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Information value of each loan_apps feature per application month (UTC) on bins fitted on the
+    whole sample, to spot features whose signal decays or depends on the period."""
+    from featurescreen.streaming.monitors import utc_date
+
+    s = _single(spark, data_dir)
+    apps = _apps(spark, data_dir)
+    monthly = apps.select(
+        F.trunc(utc_date(F.col("applied_at")), "month").alias("month"),
+        *[as_double(apps, c).alias(c) for c in s.features],
+        F.col(LABEL),
+    )
+    vc = value_counts(monthly, s.features, LABEL, by=["month"])
+    woe = binning.woe_table(vc, s.cuts, BASE.fill_value, by="month")
+    return woe.groupBy("month", "feature").agg(
+        F.sum("n").cast("long").alias("n"), F.sum("n_pos").cast("long").alias("n_pos"), F.sum("bin_iv").alias("iv")
+    )
+
+
 # ----- correlation and selection -------------------------------------------------------------
 
 

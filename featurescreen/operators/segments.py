@@ -26,7 +26,8 @@ def partner_segment_summary(apps: DataFrame, partners: DataFrame, target: str =
         F.count_if(label_ok(t)).alias("n_labelled"),
         F.count_if(t == 1).alias("n_pos"),
     )
-    dim = partners.select("partner_id", F.col("partner_type").alias("_type"), F.lit(True).alias("_known"))
+    # One row per partner even if the dimension repeats a key, so no application is counted twice.
+    dim = partners.groupBy("partner_id").agg(F.min("partner_type").alias("_type")).withColumn("_known", F.lit(True))
     j = per_partner.join(dim, "partner_id", "left")
     segment = (
         F.when(F.col("partner_id").isNull(), F.lit("direct"))

@@ -156,8 +156,8 @@ def random_trials(n_trials: int, seed: int) -> list[dict[str, object]]:
     for _ in range(n_trials):
         out.append(
             {
-                "max_depth": rng.randint(2, 6),
-                "n_trees": rng.randint(10, 60),
+                "max_depth": rng.randint(2, 5),
+                "n_trees": rng.randint(10, 40),
                 "step_size": round(10 ** rng.uniform(-2, -0.5), 4),
                 "row_rate": round(rng.uniform(0.5, 1.0), 3),
                 "col_rate": round(rng.uniform(0.5, 1.0), 3),
@@ -185,7 +185,7 @@ def tune(
     fill_value: float,
     n_trials: int = 10,
     seed: int = 42,
-    parallel: int = 4,
+    parallel: int = 5,
 ) -> list[tuple]:
     """Fit one model per seeded trial on ``train`` and measure AUC (ties half) on ``valid``."""
     from featurescreen.operators import evaluation

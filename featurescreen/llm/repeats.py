@@ -139,6 +139,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     found = work.save(texts.select("key", "text").mapInArrow(find, "key long, first long, more short, gram long, content long"), "runs")
     grams = found.groupBy("gram").agg(F.count("*").alias("n"), F.min("content").alias("a"), F.max("content").alias("b")).where("n > 1")
     shared = work.save(found.join(grams.select("gram", (F.col("a") != F.col("b")).alias("mixed")), "gram"), "shared")
+    work.discard("runs")
     whole = shared.where("not mixed").select("key", "first", (F.col("first") + F.col("more")).alias("last"))
 
     # Runs whose gram also stands in different text: one of each content is refined window by window.
@@ -160,10 +161,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     once = texts.select("key", "text").join(asked, "key").select("key", "text", "asked")
     strings = work.save(once.mapInArrow(look, "content long, n long, place short, string long"), "strings")
-    again = strings.groupBy("string").agg(F.sum("n").alias("times")).where("times > 1").select("string")
+    again = work.save(strings.groupBy("string").agg(F.sum("n").alias("times")).where("times > 1").select("string"), "again")
     places = strings.join(again, "string", "left_semi").select("content", "place").distinct()
     island = F.col("place") - F.row_number().over(Window.partitionBy("content").orderBy("place"))
     spans = places.withColumn("island", island).groupBy("content", "island").agg(F.min("place").alias("from"), F.max("place").alias("to"))
+    spans = work.save(spans, "spans")
+    work.discard("strings")
+    work.discard("again")
     part = unlike.join(spans, "content").select("key", (F.col("first") + F.col("from")).alias("first"), (F.col("first") + F.col("to")).alias("last"))
     marks = whole.union(part).groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("marks"))
 

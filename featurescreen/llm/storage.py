@@ -26,9 +26,14 @@ class Workspace:
         return f"{self.root}/{name}"
 
     def save(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` as Parquet and return the written table."""
+        """Write ``df`` as Parquet and return the written table.
+
+        Spark deletes the shuffle files of a finished query once the driver has collected its plan
+        as garbage, which else may take longer than the run; they can exceed the input several times.
+        """
         df.write.parquet(self.path(name))
         self.written.add(name)
+        self.spark._jvm.System.gc()
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
     def discard(self, name: str) -> None:

@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurescreen.llm.exact_copies import exact_copies
+from featurescreen.llm.language_model import score_texts
 from featurescreen.llm.packing import pack
 from featurescreen.llm.repeats import remove_repeats
 from featurescreen.llm.simhash import near_duplicates
 from featurescreen.llm.storage import Workspace
 from featurescreen.llm.token_files import read_token_files, write_token_files
+from featurescreen.llm.top_k import top_k
+from featurescreen.llm.toxicity import fit_toxicity, score_toxicity
+
+TOXIC = 0.3  # score from which a document counts as toxic
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -47,6 +52,31 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def remainder(name: str, parts: int) -> Column:
+    """A fixed share of rows for each value: the CRC-32 of the id's digits, modulo ``parts``."""
+    return F.crc32(F.col(name).cast("string").cast("binary")) % parts
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of all documents, learned from three quarters of the labelled ids; the rest is held out."""
+    docs, held_out = table(spark, folder, "documents"), remainder("doc_id", 4) == 2
+    model = fit_toxicity(docs, table(spark, folder, "labels").where(~held_out))
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"), "passages")
+
+
+def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of all documents under a language model, which leaves out a tenth of them when it learns."""
+    held_out = remainder("doc_id", 10) == 0
+    scored = score_texts(table(spark, folder, "documents"), "crc32(cast(cast(doc_id as string) as binary)) % 10 != 0")
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 highest inner products with all other vectors for every vector whose id is divisible by 50."""
+    return top_k(table(spark, folder, "embeddings"), "vec_id % 50 = 0", k=5)
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document once every 200-byte string that occurs elsewhere is removed."""
     cut = remove_repeats(table(spark, folder, "documents"), window=200)

@@ -24,6 +24,9 @@ from featurescreen.llm.storage import Workspace
 GRAM = 50
 SEGMENT = 1 << 22  # windows of a text that are looked at together; places in it fit PLACE bits
 PLACE = np.uint64((1 << 24) - 1)
+PART = 16  # neighbouring windows that are refined together
+CONTEXT_NAMES = ["content", "n", "lead", "body", "cores"]
+CONTEXT = [pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.list_(pa.struct([("part", pa.int32()), ("core", pa.int64())]))]
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93], dtype=np.uint64)
 
 
@@ -142,32 +145,52 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     work.discard("runs")
     whole = shared.where("not mixed").select("key", "first", (F.col("first") + F.col("more")).alias("last"))
 
-    # Runs whose gram also stands in different text: one of each content is refined window by window.
+    # Runs whose gram also stands in different text: one of each content is refined, at first to
+    # the bytes that PART neighbouring windows have in common, then to single windows.
     unlike = shared.where("mixed")
     one = unlike.groupBy("content").agg(F.count("*").alias("n"), F.min(F.struct("key", "first", "more")).alias("at"))
     asked = one.groupBy("at.key").agg(F.collect_list(F.struct("at.first", "at.more", "content", "n")).alias("asked"))
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1 << 20):
+            rows = []
             for text, wanted in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                names = []
                 for w in wanted:
-                    _, strings = buckets(text[w["first"] : w["first"] + w["more"] + window], window)
-                    names.append(strings)
-                sizes = [len(x) for x in names]
-                columns = [np.repeat(np.array([w[k] for w in wanted], dtype=np.int64), sizes) for k in ("content", "n")]
-                place = np.concatenate([np.arange(n, dtype=np.int16) for n in sizes])
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (*columns, place, np.concatenate(names).view(np.int64))], ["content", "n", "place", "string"])
+                    body = text[w["first"] : w["first"] + w["more"] + window]
+                    grams, cores = buckets(body, window - PART + 1)
+                    lead = int(picks(grams[: window - GRAM + 1], window - GRAM + 1)[0])
+                    parts = range((lead - w["more"]) // PART, lead // PART + 1)
+                    rows.append((w["content"], w["n"], lead, body, [{"part": p, "core": int(cores[lead - p * PART].view(np.int64))} for p in parts]))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), CONTEXT)], CONTEXT_NAMES)
 
     once = texts.select("key", "text").join(asked, "key").select("key", "text", "asked")
-    strings = work.save(once.mapInArrow(look, "content long, n long, place short, string long"), "strings")
-    again = work.save(strings.groupBy("string").agg(F.sum("n").alias("times")).where("times > 1").select("string"), "again")
+    contexts = work.save(once.mapInArrow(look, "content long, n long, lead int, body binary, cores array<struct<part: int, core: long>>"), "contexts")
+    cores = contexts.select("content", F.inline("cores"))
+    met = cores.groupBy("core").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a != b").select("core")
+    parts = cores.join(met, "core").groupBy("content").agg(F.collect_set("part").alias("parts"))
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 1 << 20):
+            found = []
+            for body, lead, wanted in zip(*(batch.column(k).to_pylist() for k in (1, 2, 3))):
+                strings = buckets(body, window)[1]
+                place = np.flatnonzero(np.isin((lead - np.arange(len(strings))) // PART, wanted))
+                found.append((place, strings[place]))
+            sizes = [len(p) for p, _ in found]
+            columns = [np.repeat(batch.column(k).to_numpy(), sizes) for k in (0, 4)]
+            columns += [np.concatenate([p for p, _ in found]).astype(np.int16), np.concatenate([s for _, s in found]).view(np.int64)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["content", "n", "place", "string"])
+
+    partly = contexts.join(parts, "content").select("content", "body", "lead", "parts", "n")
+    strings = work.save(partly.mapInArrow(name, "content long, n long, place short, string long"), "strings")
+    again = strings.groupBy("string").agg(F.sum("n").alias("times")).where("times > 1").select("string")
     places = strings.join(again, "string", "left_semi").select("content", "place").distinct()
     island = F.col("place") - F.row_number().over(Window.partitionBy("content").orderBy("place"))
     spans = places.withColumn("island", island).groupBy("content", "island").agg(F.min("place").alias("from"), F.max("place").alias("to"))
-    spans = work.save(spans, "spans")
+    copied = one.where("n > 1").select("content", F.lit(0).alias("from"), F.col("at.more").alias("to"))
+    spans = work.save(spans.select("content", "from", "to").union(copied), "spans")
     work.discard("strings")
-    work.discard("again")
+    work.discard("contexts")
     part = unlike.join(spans, "content").select("key", (F.col("first") + F.col("from")).alias("first"), (F.col("first") + F.col("to")).alias("last"))
     marks = whole.union(part).groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("marks"))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from featurescreen.llm.exact_copies import exact_copies
 from featurescreen.llm.language_model import score_texts
+from featurescreen.llm.nbest import segment_texts
 from featurescreen.llm.packing import pack
 from featurescreen.llm.repeats import remove_repeats
 from featurescreen.llm.simhash import near_duplicates
@@ -46,6 +47,13 @@ def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     return exact_copies(table(spark, folder, "documents"))
 
 
+def best_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """The two best piece segmentations of all documents, and a checksum of the text that their ids decode to."""
+    found = segment_texts(table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
+    n_pieces = (F.length("ids") / 4).cast("long")
+    return found.select("doc_id", "rank", "log_probability", n_pieces.alias("n_pieces"), F.crc32("ids").alias("ids_crc32"), F.crc32("decoded").alias("decoded_crc32"))
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Pieces of all documents packed into sequences of at most 4096 token ids."""
     pieces = pack(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=2, window=4096)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import exp, lgamma, log
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +15,12 @@ from pyspark.sql import functions as F
 from featurescreen.functions.columns import col
 from featurescreen.llm.batches import id_and_text, slices, with_columns, utf8
 
-STEMS = (4, 5, 6)  # bytes of a word's beginnings, which count like words of their own
-PRIOR = 50.0  # documents' worth of prior for each class, spread over terms as the whole sample is
-CAUTION = 1.96  # standard errors taken off a term's log-odds
-DRIFT = 0.5  # taken off every word's score, so that a passage ends where toxic words do
+STEMS = range(4, 9)  # bytes of a word's beginnings, which count like words of their own
+PRIOR = 10  # documents' worth of prior for each class, spread over terms as the whole sample is
+CAUTION = 1.0  # standard errors taken off a term's log-odds
+TOGETHER = 12  # segments of a text judged by their sum
+BAR = 3.0  # log-odds from which a term counts as toxic, and which is taken off its score
+DRIFT = 0.5  # taken off for every other word, so that a passage ends where toxic words do
 HELD_TERMS = 500_000
 
 
@@ -61,20 +64,28 @@ class ToxicityModel:
         """Number of words and the maximal segments of a text."""
         words = text.lower().split()
         for w in set(words).difference(memo):
-            memo[w] = max(0.0, max(self.scores.get(t, 0.0) for t in terms(w)) - DRIFT)
+            memo[w] = max(0.0, max(self.scores.get(t, 0.0) for t in terms(w)) - BAR)
         return len(words), maximal_segments([(k, s) for k, s in enumerate(map(memo.__getitem__, words)) if s])
 
-    def surprise(self, n_words, best):
-        """Minus the logarithm of how many segments as good a clean text of this length would have."""
+    def surprise(self, n_words: int, scores: list[float]) -> float:
+        """Minus the log of the chance that a clean text of this length has segments that score as high together.
+
+        The best r segments are judged by their sum, for the r that is the least likely by chance.
+        """
         rate, decay = self.tail
-        return decay * best - np.log(rate * np.maximum(n_words, 1))
+        found, total = 0.0, 0.0
+        for r, score in enumerate(sorted(scores, reverse=True)[:TOGETHER], start=1):
+            total += decay * score - log(rate * n_words)
+            if total > 0:
+                found = max(found, total - (r - 1) * log(max(total, 1.0)) + lgamma(r + 1) + lgamma(r))
+        return found
 
-    def probability(self, n_words, best):
-        return 1 / (1 + np.exp(-np.clip(self.line[0] + self.line[1] * self.surprise(n_words, best), -50, 50)))
+    def probability(self, surprise: float) -> float:
+        return 1 / (1 + exp(-min(50.0, max(-50.0, self.line[0] + self.line[1] * surprise))))
 
 
 def term_scores(sample: DataFrame) -> dict[bytes, float]:
-    """Log-odds of each term between toxic and clean documents, less its uncertainty, where above DRIFT.
+    """Log-odds of each term between toxic and clean documents, less its uncertainty, where above BAR.
 
     The prior gives both classes the term at its rate in the whole sample, so a term seen a few
     times only stays near zero.
@@ -104,7 +115,7 @@ def term_scores(sample: DataFrame) -> dict[bytes, float]:
     odds = [F.log((F.col(c) + prior) / (F.lit(n + PRIOR) - F.col(c) - prior + 1)) for c, n in zip(("clean", "toxic"), total)]
     error = F.sqrt(1 / (F.col("clean") + prior) + 1 / (F.col("toxic") + prior))
     scored = counts.where("toxic > 1 and term != X''").select("term", (odds[1] - odds[0] - CAUTION * error).alias("score"))
-    return {bytes(r.term): r.score for r in scored.where(F.col("score") > DRIFT).collect()}
+    return {bytes(r.term): r.score for r in scored.where(F.col("score") > BAR).collect()}
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", max_rows: int = 20_000) -> ToxicityModel:
@@ -117,15 +128,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     one = [known.where(F.col("toxic") == k).orderBy(F.xxhash64("id"), "id").limit(max_rows // 2) for k in (0, 1)]
     sample = docs.select(col(id_col).alias("id"), utf8(text_col).alias("text")).join(F.broadcast(one[0].union(one[1])), "id").select("toxic", "text")
     model = ToxicityModel(term_scores(sample))
-    rows = best_segments(sample, model).select("id", "n_words", "best").toPandas()
-    toxic, n, best = rows["id"].to_numpy(), rows["n_words"].to_numpy(float), rows["best"].to_numpy(float)
+    rows = find_segments(sample, model).select("id", "n_words", "passages.score").toPandas()
+    toxic, n, scores = rows["id"].to_numpy(), rows["n_words"].to_numpy(float), [list(s) for s in rows["score"]]
     if len(set(toxic)) < 2:
         model.line = (-10.0, 0.0)
         return model
-    # Clean texts' best segments have an exponential tail; half a made-up hit keeps it defined.
-    hit = (toxic == 0) & (best > 0)
-    model.tail = ((hit.sum() + 0.5) / max(1.0, n[toxic == 0].sum()), (hit.sum() + 0.5) / (best[hit].sum() + 0.5))
-    x = np.stack([np.ones(len(n)), model.surprise(n, best)], axis=1)
+    # Segments of clean texts have an exponential tail; half a made-up one keeps it defined.
+    clean = [s for t, own in zip(toxic, scores) if not t for s in own]
+    model.tail = ((len(clean) + 0.5) / max(1.0, n[toxic == 0].sum()), (len(clean) + 0.5) / (sum(clean) + 0.5))
+    surprise = np.array([model.surprise(k, s) for k, s in zip(n, scores)])
+    x = np.stack([np.ones(len(n)), surprise], axis=1)
     line = np.zeros(2)
     for _ in range(30):  # logistic regression by Newton steps, the slope held back a little
         p = 1 / (1 + np.exp(-np.clip(x @ line, -30, 30)))
@@ -135,8 +147,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     return model
 
 
-def best_segments(rows: DataFrame, model: ToxicityModel) -> DataFrame:
-    """First column (as ``id``), number of words, best segment's score and all segments of each text."""
+def find_segments(rows: DataFrame, model: ToxicityModel) -> DataFrame:
+    """First column (as ``id``), number of words, probability and maximal segments of each text."""
     kind = rows.schema[0].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,11 +157,11 @@ def best_segments(rows: DataFrame, model: ToxicityModel) -> DataFrame:
             if len(memo) > HELD_TERMS:
                 memo.clear()
             found = [model.segments(t, memo) for t in batch.column(1).to_pylist()]
-            n, best = np.array([n for n, _ in found]), np.array([max((s for _, _, s in f), default=0.0) for _, f in found])
             passages = pa.array([[{"first": a, "last": b, "score": s} for a, b, s in f] for _, f in found], pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64()), ("score", pa.float64())])))
-            yield with_columns(batch, n_words=n, best=best, probability=model.probability(n, best), passages=passages)
+            probability = [model.probability(model.surprise(n, [s for _, _, s in f])) for n, f in found]
+            yield with_columns(batch, n_words=[n for n, _ in found], probability=probability, passages=passages)
 
-    return rows.mapInArrow(run, f"id {kind}, n_words long, best double, probability double, passages array<struct<first: long, last: long, score: double>>")
+    return rows.mapInArrow(run, f"id {kind}, n_words long, probability double, passages array<struct<first: long, last: long, score: double>>")
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -158,5 +170,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     A passage has its first and last word (from 0) and its score. Null and empty texts have none
     and get the score of a text without a toxic word.
     """
-    out = best_segments(id_and_text(docs, id_col, text_col), model)
+    out = find_segments(id_and_text(docs, id_col, text_col), model)
     return out.select(F.col("id").alias(id_col), F.col("probability").alias("score"), "passages")

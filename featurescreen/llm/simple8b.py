@@ -26,8 +26,13 @@ def blocks_of(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.minimum(starts + BLOCK, np.repeat(np.cumsum(lengths), per))
 
 
+SHORT = np.frexp(np.arange(1 << 16, dtype=float))[1].astype(np.uint8)
+
+
 def widths(values: np.ndarray) -> np.ndarray:
     """Bits of each value."""
+    if int(values.max()) < len(SHORT):
+        return SHORT[values.astype(np.uint16)]
     high = values >> np.uint64(32)
     low = np.frexp((values & np.uint64(0xFFFFFFFF)).astype(np.float64))[1]
     return (np.where(high > 0, 32 + np.frexp(high.astype(np.float64))[1], low) if high.any() else low).astype(np.uint8)
@@ -67,9 +72,10 @@ def encode(values: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndar
     padded = np.concatenate([values, np.zeros(COUNTS.max(), np.uint64)])
     for s in np.unique(kind[kind > 0]):
         own = np.flatnonzero(kind == s)
-        word = padded[at[own]]
+        start = at[own]
+        word = padded[start]
         for k in range(1, COUNTS[s]):
-            word |= padded[at[own] + k] << np.uint64(k * BITS[s])
+            word |= padded[k:][start] << np.uint64(k * BITS[s])
         word &= (np.uint64(1) << (held[own] * BITS[s]).astype(np.uint64)) - np.uint64(1)  # a block's last word ends with the block
         words[place[own]] = word | np.uint64(int(s) << 60)
     return words, np.add.reduceat(size, first)

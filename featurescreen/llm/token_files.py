@@ -32,7 +32,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, start, end = TaskContext.get().partitionId(), 0, np.uint32(end_id).astype("<u4").tobytes()
-        for batch in slices(batches, 1 << 20):
+        for batch in slices(batches, 2 << 20):
             ids = [x + end for x in word_encoder(tokenizer).encode(batch.column(1).to_pylist())]
             n = np.array([len(x) // 4 for x in ids], dtype=np.int64)
             words, sizes = simple8b.encode(np.frombuffer(b"".join(ids), "<u4"), n)

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from functools import lru_cache
 from itertools import chain
+from string import punctuation
 
 import numpy as np
 from tokenizers import Tokenizer
 
 JOINED = 2000  # words encoded in one call
+MARKS = punctuation.replace("'", "")
 
 
 class WordEncoder:
@@ -16,28 +18,44 @@ class WordEncoder:
 
     Such a tokenizer gives a text the ids of its words in turn, so a word seen before is looked up.
     Special tokens' strings are ordinary text. The memo is emptied when it holds ``limit`` words,
-    so memory stays bounded whatever the corpus holds.
+    so memory stays bounded whatever the corpus holds. Words that differ only in the marks after
+    them, or in the case of A-Z, are encoded once.
     """
 
-    def __init__(self, path: str, limit: int = 600_000):
+    def __init__(self, path: str, limit: int = 1_000_000):
         self.tokenizer, self.limit, self.memo = Tokenizer.from_file(path), limit, {}
+        self.stems: dict[str, bytes] = {}
         self.tokenizer.encode_special_tokens = True
-        apart = [i for w in ("one", "two,", "3") for i in self.ids(w)]
-        if self.ids("one \n two,\t3 ") != apart:
-            raise ValueError(f"{path}: its words depend on the white space around them; encode whole texts instead")
+        apart = [i for w in ("one", "two", ",", "3") for i in self.ids(w)]
+        if self.ids("One \n two,\t3 ") != apart:
+            raise ValueError(f"{path}: its words depend on what stands around them or on case; encode whole texts instead")
 
     def ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def learn(self, words: list[bytes]) -> None:
-        for k in range(0, len(words), JOINED):
-            part = [w.decode() for w in words[k : k + JOINED]]
+        """Put new words into the memo. A letter and the marks after it never share a token."""
+        split = []
+        for w in map(bytes.decode, words):
+            stem = w.rstrip(MARKS)
+            if not stem[-1:].lower().isalpha():  # some capitals become a letter and a mark
+                stem = w
+            split.append((stem.lower() if stem.isascii() else stem, w[len(stem) :]))
+        if len(self.stems) > self.limit // 2:
+            self.stems.clear()
+        self.learn_stems(list({x for pair in split for x in pair}.difference(self.stems)))
+        find = self.stems.__getitem__
+        self.memo.update((w, find(a) + find(b)) for w, (a, b) in zip(words, split))
+
+    def learn_stems(self, stems: list[str]) -> None:
+        for k in range(0, len(stems), JOINED):
+            part = stems[k : k + JOINED]
             found = self.tokenizer.encode("\n".join(part), add_special_tokens=False)
             starts = np.cumsum([0, *(len(w) + 1 for w in part)])
             at = np.fromiter((a for a, _ in found.offsets), np.int64, len(found.ids))
-            cuts = 4 * np.searchsorted(at, starts)
+            cuts = (4 * np.searchsorted(at, starts)).tolist()
             ids = np.array(found.ids, dtype="<u4").tobytes()
-            self.memo.update((w, ids[a:b]) for w, a, b in zip(words[k : k + JOINED], cuts.tolist(), cuts[1:].tolist()))
+            self.stems.update((w, ids[a:b]) for w, a, b in zip(part, cuts, cuts[1:]))
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Each UTF-8 text's ids as little-endian unsigned 32-bit integers."""

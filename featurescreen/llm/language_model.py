@@ -88,7 +88,8 @@ class Vocabulary:
 def vocabulary(counts: DataFrame) -> Vocabulary:
     """Totals over all words; only HEAD words and UNITS beginnings reach the driver."""
     n_tokens, n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    head = {bytes(r.word): r.n for r in counts.orderBy(F.desc("n"), "word").limit(HEAD).collect()}
+    top = counts.orderBy(F.desc("n"), "word").limit(HEAD).toArrow()
+    head = dict(zip(top["word"].to_pylist(), top["n"].to_pylist()))
     own = {w: k for k, w in enumerate(sorted({END, *list(head)[: OWN_UNITS - 1]}))}
     others = counts.where(~F.col("word").isin([bytearray(w) for w in own]))
     begins = others.groupBy(F.substring("word", 1, 3).alias("begin")).agg(F.sum("n").alias("n"), F.count("*").alias("words"))
@@ -117,9 +118,9 @@ def pair_counts(texts: DataFrame, words: Vocabulary) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(cells[cell])], ["cell", "n"])
 
     # At most 2 * UNITS * UNITS rows, whatever the corpus holds.
-    found = texts.mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    out = np.zeros(2 * UNITS * UNITS)
-    out[found["cell"].to_numpy(np.int64)] = found["n"].to_numpy(float)
+    found = texts.mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    out = np.zeros(2 * UNITS * UNITS, dtype=np.float32)
+    out[found["cell"].to_numpy()] = found["n"].to_numpy()
     return out.reshape(2, UNITS, UNITS)
 
 
@@ -149,8 +150,8 @@ def train_pairs(pairs: np.ndarray, seed: int = 0) -> np.ndarray:
     rng = np.random.default_rng(seed)
     rows, unigram = pairs.sum(axis=1), (pairs.sum(axis=0) + 0.5) / (pairs.sum() + 0.5 * UNITS)
     total = max(1.0, rows.sum())
-    fake = NOISE * np.outer(rows, unigram)
-    context, target = (rng.normal(0, 0.1, (UNITS, DIMENSIONS)) for _ in range(2))
+    fake = np.outer(NOISE * rows, unigram).astype(np.float32)
+    context, target = (rng.normal(0, 0.1, (UNITS, DIMENSIONS)).astype(np.float32) for _ in range(2))
     moments = [[np.zeros_like(x), np.zeros_like(x)] for x in (context, target)]
     for step in range(1, STEPS + 1):
         # Log-odds of corpus against noise: the model's probability is exp(score) * unigram.

@@ -28,8 +28,9 @@ def smoothed(count: Column) -> Column:
 
 
 def woe(n_pos: Column, n_neg: Column, total_pos: Column, total_neg: Column) -> Column:
-    p = smoothed(n_pos) / total_pos.cast("double")
-    q = smoothed(n_neg) / total_neg.cast("double")
+    """NULL where a dataset lacks one of the classes."""
+    p = F.try_divide(smoothed(n_pos), total_pos.cast("double"))
+    q = F.try_divide(smoothed(n_neg), total_neg.cast("double"))
     return F.ln(F.try_divide(p, q))
 
 

@@ -46,12 +46,13 @@ def _moments_of_batches(k: int):
 
 def comoments(df: DataFrame, features: list[str]) -> tuple[np.ndarray, ...]:
     """(n, a, q, p) with n[i,j] complete rows, a[i,j] the sum of x_i, q[i,j] of x_i^2 and p[i,j] of
-    x_i x_j over rows where both i and j are present (x shifted by its minimum)."""
+    x_i x_j over rows where both i and j are present (x shifted by about its median)."""
     k = len(features)
     vals = [as_double(df, f) for f in features]
-    lows = df.agg(*[F.min(v).alias(f"_m{i}") for i, v in enumerate(vals)]).first()
+    # Near the middle of its values a column's sums stay exact, however far an outlier lies.
+    middles = df.agg(*[F.percentile_approx(v, 0.5, 100).alias(f"_m{i}") for i, v in enumerate(vals)]).first()
     shifted = df.select(
-        *[(v - F.lit(float(lows[f"_m{i}"] or 0.0))).alias(f"_v{i}") for i, v in enumerate(vals)]
+        *[(v - F.lit(float(middles[f"_m{i}"] or 0.0))).alias(f"_v{i}") for i, v in enumerate(vals)]
     )
     parts = shifted.mapInPandas(_moments_of_batches(k), "m array<double>")
     total = parts.select(F.posexplode("m")).groupBy("pos").agg(F.sum("col").alias("s")).collect()

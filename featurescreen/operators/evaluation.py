@@ -114,7 +114,7 @@ def auc_ks(ranked: DataFrame) -> DataFrame:
         "dataset",
         F.col("tot_n").cast("long").alias("n"),
         F.col("tot_pos").cast("long").alias("n_pos"),
-        F.try_divide(F.col("_pairs"), (F.col("tot_pos") * F.col("tot_neg")).cast("double")).alias("auc"),
+        F.try_divide(F.col("_pairs"), F.col("tot_pos").cast("double") * F.col("tot_neg").cast("double")).alias("auc"),
         "ks",
     )
 

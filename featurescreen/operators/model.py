@@ -37,7 +37,7 @@ PARAM_MAP = {
     "reg_alpha": None,
     "gamma": None,
     "min_child_weight": None,
-    "eval_metric": "evaluator",
+    "eval_metric": None,
     "random_state": "seed",
 }
 

@@ -100,8 +100,7 @@ def report_tables(screen: Screen, run: ModelRun | None) -> list[tuple[str, str,
         if len(screen.dataset_names) > 1:
             ranks = binning.rank_binned_features(screen.woe, screen.dataset_names)
             out.append(("distribution", "rank_binned_features", ranks))
-            other = [d for d in screen.dataset_names if d != "train"][0]
-            out.append(("distribution", "bivar_table", binning.bivar_table(screen.woe, ranks, other=other)))
+            out += [("distribution", name, binning.bivar_table(screen.woe, ranks, other=other)) for name, other in compared("bivar_table", screen)]
     if "importance" in on:
         out += [
             ("importance", "information_value", screen.iv),
@@ -129,12 +128,17 @@ def report_tables(screen: Screen, run: ModelRun | None) -> list[tuple[str, str,
             ("model", "feature_importance", model.feature_importance(screen.spark, run.fitted)),
         ]
         if len(screen.dataset_names) > 1:
-            other = [d for d in screen.dataset_names if d != "train"][0]
-            out.append(("model", "lift_comparison", evaluation.lift_comparison(gains, other=other)))
+            out += [("model", name, evaluation.lift_comparison(gains, other=other)) for name, other in compared("lift_comparison", screen)]
         out.append(("model", "shap_importance", shap_importance(shap_values(screen, run))))
     return out
 
 
+def compared(table: str, screen: Screen) -> list[tuple[str, str]]:
+    """A table name for each dataset that train is compared with; those after the first carry its name."""
+    others = [d for d in screen.dataset_names if d != "train"]
+    return [(table if k == 0 else f"{table}_{d}", d) for k, d in enumerate(others)]
+
+
 def run_report(screen: Screen, out_root: str, write: bool = True) -> Report:
     """Run every enabled section; write the tables and their index under a new run folder."""
     screen.check_labels()

@@ -37,8 +37,8 @@ MISSING_TOKENS = ("", "na", "nan", "null", "n/a")
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-# A comma followed by an even number of quotes up to the end of the line lies outside quotes.
-SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+# Stands for a comma outside quotes while a line is split.
+FIELD_END = "\x01\x02"
 
 
 @dataclass(frozen=True)
@@ -53,16 +53,15 @@ def clean_line(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """Fields of a line; the quote-aware split only runs on lines that contain a quote."""
-    return F.when(F.instr(line, '"') > 0, F.split(line, SPLIT_OUTSIDE_QUOTES, -1)).otherwise(
-        F.split(line, ",", -1)
-    )
+    """Fields of a line. Between quotes, every other part lies outside them; only commas there end a field."""
+    parts = F.transform(F.split(line, '"', -1), lambda part, k: F.when(k % 2 == 0, F.replace(part, F.lit(","), F.lit(FIELD_END))).otherwise(part))
+    return F.when(F.instr(line, '"') > 0, F.split(F.array_join(parts, '"'), FIELD_END, -1)).otherwise(F.split(line, ",", -1))
 
 
 def unquote(field: Column) -> Column:
     """A field wrapped in double quotes (blanks around allowed) loses them; "" becomes "."""
-    inner = F.regexp_extract(field, r'^\s*"(.*)"\s*$', 1)
-    quoted = field.rlike(r'^\s*".*"\s*$')
+    inner = F.regexp_extract(field, r'(?s)^\s*"(.*)"\s*$', 1)
+    quoted = field.rlike(r'(?s)^\s*".*"\s*$')
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 

@@ -9,12 +9,15 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from heapq import heappop, heappush
+from heapq import heappop, heappush, nsmallest
 from itertools import chain
+from operator import itemgetter
 from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from ahocorasick import Automaton
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
@@ -33,49 +36,61 @@ class PieceLattice:
     the piece of rank r costs log(r + 2.7), as word frequencies fall with their rank.
     """
 
-    def __init__(self, path: str, n_best: int, limit: int = 300_000):
+    def __init__(self, path: str, n_best: int, limit: int = 500_000):
         model = SentencePieceProcessor(model_file=path)
         self.n_best, self.limit, self.memo = n_best, limit, {}
-        self.costs, self.bytes, self.text = {}, {}, [b""] * model.get_piece_size()
+        self.pieces, self.bytes, text = Automaton(), {}, [b""] * model.get_piece_size()
         normal = []
         for i in range(model.get_piece_size()):
             piece = model.id_to_piece(i)
             if model.is_byte(i):
-                self.bytes[int(piece[3:5], 16)] = i
-                self.text[i] = bytes([int(piece[3:5], 16)])
+                self.bytes[int(piece[3:5], 16)] = pack("<I", i)
+                text[i] = bytes([int(piece[3:5], 16)])
             elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
                 normal.append((piece, i, model.get_score(i)))
-                self.text[i] = piece.replace(SPACE, " ").encode()
+                text[i] = piece.replace(SPACE, " ").encode()
         normal.sort(key=lambda p: -p[2])
         ranked = sum(a[2] - b[2] == 1 for a, b in zip(normal, normal[1:])) > len(normal) / 2
         for rank, (piece, i, score) in enumerate(normal):
-            self.costs[piece] = (float(np.log(rank + 2.7)) if ranked else -score, (i,))
-        self.longest = max(map(len, self.costs))
-        if len(self.bytes) < 256 or any(re.search(f"[^{SPACE}]{SPACE}|\n", p) for p in self.costs):
+            cost = float(np.log(rank + 2.7)) if ranked else -score
+            self.pieces.add_word(piece, (len(piece), cost, pack("<I", i)))
+        self.pieces.make_automaton()
+        self.characters = {p[0] for p in normal if len(p[0]) == 1}
+        self.text = pa.array(text, pa.binary())
+        if len(self.bytes) < 256 or any(re.search(f"[^{SPACE}]{SPACE}|\n", p[0]) for p in normal):
             raise ValueError(f"{path}: needs byte pieces for unknown characters, and pieces that begin with their spaces")
 
     def segment(self, word: str) -> list[tuple[float, bytes]]:
-        """Cost and ids (little-endian unsigned 32-bit) of the best segmentations, best first; equal costs by ids."""
-        n, reach, find = len(word), self.longest, self.costs.get
-        into: list[list[tuple[int, float, tuple[int, ...]]]] = [[]]
-        best = [0.0]
-        for end in range(1, n + 1):
-            ways = [(start, *found) for start in range(max(0, end - reach), end) if (found := find(word[start:end]))]
-            if word[end - 1] not in self.costs:
-                raw = word[end - 1].encode()
-                ways.append((end - 1, UNKNOWN * len(raw), tuple(self.bytes[b] for b in raw)))
-            into.append(ways)
-            best.append(min([best[w[0]] + w[1] for w in ways]))
+        """Cost and ids (little-endian unsigned 32-bit) of the best segmentations, best first."""
+        n, n_best = len(word), self.n_best
+        pieces = self.pieces.iter(word)  # every piece in the word, by the place where it ends
+        if not self.characters.issuperset(word):
+            unknown = ((k, self.spelled(c)) for k, c in enumerate(word) if c not in self.characters)
+            pieces = sorted(chain(pieces, unknown), key=itemgetter(0))
+        into = [[] for _ in range(n + 1)]
+        best = [0.0] + [np.inf] * n
+        for last, (size, cost, own) in pieces:
+            start = last + 1 - size
+            into[last + 1].append((start, cost, own))
+            if (total := best[start] + cost) < best[last + 1]:
+                best[last + 1] = total
         out: list[tuple[float, bytes]] = []
-        heap = [(best[n], n, 0.0, ())]
-        while heap and len(out) < self.n_best:
-            total, place, behind, ids = heappop(heap)
-            if not place:
-                out.append((total, pack(f"<{len(ids)}I", *ids)))
-            for start, cost, own in into[place]:
-                cost += behind
-                heappush(heap, (best[start] + cost, start, cost, own + ids))
-        return sorted(out)
+        # Each open path stands for a whole one of just that cost, so no more than n_best stay open.
+        paths = [(best[n], n, 0.0, b"")]
+        while paths:
+            total, place, behind, ids = paths.pop(0)
+            if place:
+                paths += [(best[start] + (so_far := behind + cost), start, so_far, own + ids) for start, cost, own in into[place]]
+                paths.sort()
+                del paths[n_best - len(out) :]
+            else:
+                out.append((total, ids))
+        return out
+
+    def spelled(self, character: str) -> tuple[int, float, bytes]:
+        """A character without a piece of its own, as byte pieces."""
+        raw = character.encode()
+        return 1, UNKNOWN * len(raw), b"".join(self.bytes[b] for b in raw)
 
     def words(self, texts: list[str]) -> list[list[str]]:
         split = [UNIT.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
@@ -94,29 +109,33 @@ class PieceLattice:
         A text's n best differ from its best one only in the n - 1 words whose second choice costs
         the least more, so combinations of those are searched, cheapest first.
         """
-        own = [self.memo[w] for w in words]
-        base = sum(o[1] for o in own)
-        gaps = np.array([o[2] for o in own])
-        places = [int(k) for k in np.argsort(gaps, kind="stable")[: self.n_best - 1] if gaps[k] < np.inf]
+        if not words:
+            return [(0.0, b"")]
+        first, costs, gaps, found = zip(*map(self.memo.__getitem__, words))
+        base = sum(costs)
+        places = [k for k in nsmallest(self.n_best - 1, range(len(gaps)), key=gaps.__getitem__) if gaps[k] < np.inf]
         heap, seen, out = [(0.0, (0,) * len(places))], set(), []
         while heap and len(out) < self.n_best:
             more, choice = heappop(heap)
             if choice in seen:
                 continue
             seen.add(choice)
-            ids = [o[0] for o in own]
+            ids = list(first)
             for place, c in zip(places, choice):
-                ids[place] = own[place][3][c][1]
+                ids[place] = found[place][c][1]
             out.append((base + more, b"".join(ids)))
             for j, c in enumerate(choice):
-                options = own[places[j]][3]
+                options = found[places[j]]
                 if c + 1 < len(options):
                     heappush(heap, (more + options[c + 1][0] - options[c][0], (*choice[:j], c + 1, *choice[j + 1 :])))
         return out
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        """The text of piece ids, without the space that encoding puts before it."""
-        return b"".join(map(self.text.__getitem__, ids.tolist()))[1:]
+    def decode(self, ids: list[bytes]) -> list[bytes]:
+        """The texts of several lists of piece ids, without the space that encoding puts before each."""
+        ends = np.cumsum([0, *(len(i) // 4 for i in ids)])
+        pieces = self.text.take(pa.array(np.frombuffer(b"".join(ids), "<u4")))
+        texts = pc.binary_join(pa.LargeListArray.from_arrays(ends, pieces), pa.scalar(b"", pa.binary()))
+        return [t[1:] for t in texts.to_pylist()]
 
 
 @lru_cache(maxsize=2)
@@ -139,9 +158,9 @@ def segment_texts(docs: DataFrame, model: str, n_best: int = 2, id_col: str = "d
             texts = [t.decode() for t in batch.column(1).to_pylist()]
             found = [lattice.encode(words) for words in lattice.words(texts)]
             at = pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found]))
-            flat = [(r, -cost, ids, lattice.decode(np.frombuffer(ids, "<u4"))) for f in found for r, (cost, ids) in enumerate(f, start=1)]
-            kinds = (pa.int32(), pa.float64(), pa.binary(), pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(at), *(pa.array(c, t) for c, t in zip(zip(*flat), kinds))], names)
+            rank, score, ids = zip(*((r, -cost, ids) for f in found for r, (cost, ids) in enumerate(f, start=1)))
+            columns = [pa.array(rank, pa.int32()), pa.array(score, pa.float64()), pa.array(ids, pa.binary()), pa.array(lattice.decode(ids), pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(at), *columns], names)
 
     rows = id_and_text(docs, id_col, text_col)
     kind = rows.schema["id"].dataType.simpleString()

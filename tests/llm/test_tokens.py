@@ -70,8 +70,8 @@ def test_best_segmentations(documents):
         for k in range(len(word)):
             for cuts in combinations(range(1, len(word)), k):
                 parts = [word[a:b] for a, b in zip((0, *cuts), (*cuts, len(word)))]
-                if all(p in lattice.costs or len(p) == 1 for p in parts):
-                    costs.append(sum(lattice.costs[p][0] if p in lattice.costs else 20.0 * len(p.encode()) for p in parts))
+                if all(p in lattice.pieces or len(p) == 1 for p in parts):
+                    costs.append(sum(lattice.pieces.get(p)[1] if p in lattice.pieces else 20.0 * len(p.encode()) for p in parts))
         assert np.allclose([c for c, _ in lattice.segment(word)], sorted(costs)[:5])
     got = segment_texts(documents(ROWS), model).collect()
     assert {r.doc_id for r in got} == {i for i, _ in ROWS}

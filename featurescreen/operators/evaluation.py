@@ -184,3 +184,38 @@ def lift_comparison(gains: DataFrame, train: str = "train", other: str = "oot")
         "band", F.col("lift").alias("oot_lift"), F.col("cum_lift").alias("oot_cum_lift")
     )
     return t.join(o, "band", "left").select("band", "train_lift", "train_cum_lift", "oot_lift", "oot_cum_lift")
+
+
+def segment_metrics(scored: DataFrame, segment: str, score: str, target: str) -> DataFrame:
+    """(dataset, segment, n, n_pos, bad_rate, mean_score, auc, ks) within each segment, case and outer white space aside."""
+    name = F.lower(F.regexp_replace(F.col(segment), r"(?U)^\s+|\s+$", ""))
+    counts = score_counts(scored.withColumn("dataset", F.struct("dataset", name.alias("segment"))), score, target)
+    means = counts.groupBy("dataset").agg((F.sum(F.col("score") * F.col("n")) / F.sum("n")).alias("mean_score"))
+    return auc_ks(ranked_scores(counts)).join(means, "dataset").select(
+        "dataset.dataset", "dataset.segment", "n", "n_pos", ratio(F.col("n_pos"), F.col("n")).alias("bad_rate"), "mean_score", "auc",
+        F.when(F.col("auc").isNotNull(), F.col("ks")).alias("ks"),
+    )
+
+
+def score_stability(scores: DataFrame, split_num: int = 20) -> DataFrame:
+    """Population stability of ``score`` from 'train' to 'oot' over train's bands of equally many rows.
+
+    A later row belongs to the first band whose lowest train score it reaches, or else to the last band.
+    """
+    counts = scores.groupBy("dataset", "score").agg(F.count(F.lit(1)).alias("n"))
+    train = counts.where("dataset = 'train'")
+    total = train.agg(F.sum("n")).first()[0]
+    ranked = running_totals(train, ["dataset"], "score", ["n"], descending=True)
+    band = (floor_div(F.col("before_n") * split_num, F.lit(total)) + 1).cast("int")
+    # At most ``split_num`` rows.
+    bands = ranked.groupBy(band.alias("band")).agg(F.min("score").alias("min_score"), F.sum("n").alias("train_n")).orderBy("band").collect()
+    reached = F.coalesce(*[F.when(F.col("score") >= b["min_score"], b["band"]) for b in bands], F.lit(bands[-1]["band"]))
+    later = counts.where("dataset = 'oot'").groupBy(reached.alias("band")).agg(F.sum("n").alias("oot_n"))
+    table = scores.sparkSession.createDataFrame(bands, "band int, min_score double, train_n long").join(later, "band", "left")
+    every = Window.partitionBy(F.lit(0))
+    table = table.withColumn("oot_n", F.coalesce("oot_n", F.lit(0))).withColumn("_oot", F.sum("oot_n").over(every))
+    t, o = (F.greatest(F.col(n).cast("double"), F.lit(0.5)) / d for n, d in (("train_n", F.lit(total)), ("oot_n", F.col("_oot"))))
+    return table.select(
+        "band", "min_score", "train_n", "oot_n", ratio(F.col("train_n"), F.lit(total)).alias("train_share"),
+        ratio(F.col("oot_n"), F.col("_oot")).alias("oot_share"), ((o - t) * F.ln(o / t)).alias("psi_part"),
+    ).withColumn("psi", F.sum("psi_part").over(every))

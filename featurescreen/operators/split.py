@@ -23,6 +23,16 @@ def split_hash(seed: str, id_column: Column) -> Column:
     return F.md5(F.concat(F.lit(f"{seed}:"), id_column.cast("string")))
 
 
+def row_key(df: DataFrame) -> Column:
+    """A key for rows without an id: the hash of all their values, so only full copies share it."""
+    return F.sha2(F.to_json(F.struct(*[col(c).alias(c) for c in df.columns]), {"ignoreNullFields": "false", "timeZone": "UTC"}), 256)
+
+
+def split_without_id(df: DataFrame, target: str, test_size: float = 0.3, seed: str = "42") -> DataFrame:
+    """The input rows with a ``dataset`` column; which side a row is on depends on its values and the seed alone."""
+    return split_membership(df.withColumn("_key", row_key(df)), "_key", target, test_size, seed).drop("_key")
+
+
 def _class_of(target: Column) -> Column:
     return F.coalesce(target.cast("string"), F.lit("null"))
 

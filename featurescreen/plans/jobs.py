@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from featurescreen.config import ScreenConfig
 from featurescreen.functions.columns import as_double, col, numeric_columns
 from featurescreen.operators import binning, evaluation, model
+from featurescreen.operators.categories import category_woe
 from featurescreen.operators.counts import value_counts
 from featurescreen.operators.segments import partner_segment_summary as segment_summary
+from featurescreen.operators.split import split_without_id as split_by_values
 from featurescreen.operators.split import stratified_split as split_rows
 from featurescreen.operators.validate import validate_inputs as run_checks
 from featurescreen.functions.columns import to_long
@@ -93,9 +95,17 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_rows(_apps(spark, data_dir), ID, LABEL, BASE.test_size, BASE.seed)
 
 
+def split_without_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded 70/30 split of loan_apps as if it had no id column: rows are told apart by their values."""
+    rows = split_by_values(_apps(spark, data_dir).drop(ID), LABEL, BASE.test_size, BASE.seed)
+    return rows.select("cust_id", "applied_at", "loan_amount", LABEL, "dataset")
+
+
 def validate_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Checks of train and oot before screening."""
-    return run_checks({"train": _apps(spark, data_dir), "oot": _oot(spark, data_dir)}, LABEL, ID)
+    """Checks of train and oot before screening, written as a table."""
+    path = sinks.new_run_dir(sinks.shared_root(spark), "validate_inputs") + "/checks"
+    run_checks({"train": _apps(spark, data_dir), "oot": _oot(spark, data_dir)}, LABEL, ID).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 # ----- overview ------------------------------------------------------------------------------
@@ -190,6 +200,11 @@ def woe_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return _named(spark, data_dir).woe
 
 
+def text_column_woe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What channel, product and city say about the label, which screening drops as text."""
+    return category_woe(_apps(spark, data_dir), ["channel", "product", "city"], LABEL)
+
+
 def chimerge_woe_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return _named(spark, data_dir, BASE.with_(binning="chimerge")).woe
 
@@ -310,6 +325,13 @@ def model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.model_metrics(_policy_counts(spark, data_dir))
 
 
+def segment_score_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AUC, KS and calibration of the production score within each product, to find where it fails."""
+    tables = {"train": _apps(spark, data_dir), "oot": _oot(spark, data_dir)}
+    train, oot = (df.select(F.lit(name).alias("dataset"), "product", "policy_score", LABEL) for name, df in tables.items())
+    return evaluation.segment_metrics(train.unionByName(oot), "product", "policy_score", LABEL)
+
+
 def gains_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.gains_table(evaluation.ranked_scores(_policy_counts(spark, data_dir)), BASE.split_num)
 
@@ -346,7 +368,13 @@ def approx_gains_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def screening_report_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _single(spark, data_dir, BASE.with_(split=True)).iv_per_dataset()
+    """Information value on both sides of a 70/30 split; writes the split and the bin tables."""
+    screen = _single(spark, data_dir, BASE.with_(split=True))
+    run_dir = sinks.new_run_dir(sinks.shared_root(spark), "screening_report_split")
+    screen.membership.select(ID, LABEL, "dataset").write.parquet(f"{run_dir}/split")
+    screen.woe.write.parquet(f"{run_dir}/woe_table")
+    screen.woe = spark.read.parquet(f"{run_dir}/woe_table")
+    return screen.iv_per_dataset()
 
 
 def screening_report_oot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -373,6 +401,13 @@ def load_upload_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return _parse_upload(spark, data_dir, "load_upload_csv")[1]
 
 
+def upload_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One line per uploaded file: header check, usable lines, and the earlier file that it repeats."""
+    from featurescreen.sources.upload_audit import upload_file_audit as audit
+
+    return audit(read_table(spark, data_dir, "upload_lines"))
+
+
 def screening_report_from_upload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse uploaded lines, then screen the accepted sample; returns the per-column ledger."""
     run_dir, accepted = _parse_upload(spark, data_dir, "screening_report_from_upload")
@@ -420,10 +455,17 @@ def export_selected_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 _MODELS: dict[tuple, ModelRun] = {}
 
 
+def _version(spark: SparkSession, data_dir: str, name: str) -> object:
+    """A number that changes with the names, sizes and times of a table's files."""
+    meta = [f"_metadata.{c}" for c in ("file_path", "file_size", "file_modification_time")]
+    files = read_table(spark, data_dir, name).select(*meta).distinct()
+    return files.agg(F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()[0]
+
+
 def _model_run(spark: SparkSession, data_dir: str) -> tuple[Screen, ModelRun]:
-    """Fit (once per process and input) the model on loan_apps' kept features; oot is scored too."""
+    """Fit the model on loan_apps' kept features and score oot too; one fit serves a session until a file changes."""
     screen = _named(spark, data_dir)
-    key = (data_dir, tuple(screen.selected), BASE.model_params)
+    key = (spark.sparkContext.applicationId, *(_version(spark, data_dir, t) for t in ("loan_apps", "oot_apps")), BASE.model_params)
     run = _MODELS.get(key)
     if run is None:
         run_dir = sinks.new_run_dir(sinks.shared_root(spark), "model")
@@ -449,6 +491,11 @@ def score_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     return _model_run(spark, data_dir)[1].scores.select("dataset", ID, "score")
 
 
+def score_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the model's scores moved from train to oot, over twenty bands of train's scores."""
+    return evaluation.score_stability(_model_run(spark, data_dir)[1].scores, BASE.split_num)
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.feature_importance(spark, _model_run(spark, data_dir)[1].fitted)
 
@@ -501,19 +548,19 @@ def tune_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest upload_lines as a stream into a parsed-lines table; returns the accepted rows."""
-    from featurescreen.streaming.ingest import ingested, start_upload_ingest
+    """Ingest upload_lines as a stream into tables of accepted rows and quarantined lines; returns the accepted rows."""
+    from featurescreen.streaming.ingest import publish, start_upload_ingest
 
-    run_dir = sinks.new_run_dir(sinks.shared_root(spark), "stream_upload_ingest")
+    run_dir = sinks.stream_dir(sinks.shared_root(spark), "stream_upload_ingest", data_dir)
     lines = stream_table(spark, data_dir, "upload_lines")
     start_upload_ingest(lines, f"{run_dir}/lines", f"{run_dir}/checkpoint").awaitTermination()
-    return ingested(spark, f"{run_dir}/lines").accepted
+    return publish(spark, f"{run_dir}/lines", run_dir)
 
 
-def _monitor(spark: SparkSession, job: str, agg: DataFrame) -> str:
+def _monitor(spark: SparkSession, data_dir: str, job: str, agg: DataFrame, *settings: object) -> str:
     from featurescreen.streaming import monitors
 
-    run_dir = sinks.new_run_dir(sinks.shared_root(spark), job)
+    run_dir = sinks.stream_dir(sinks.shared_root(spark), job, data_dir, agg.schema.simpleString(), *settings)
     monitors.run(agg, f"{run_dir}/log", f"{run_dir}/checkpoint", job)
     return f"{run_dir}/log"
 
@@ -523,7 +570,7 @@ def stream_daily_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     from featurescreen.streaming import monitors
 
     stream = stream_table(spark, data_dir, "loan_apps")
-    log = _monitor(spark, "stream_daily_label_counts", monitors.daily_label_counts_agg(stream, "applied_at", LABEL))
+    log = _monitor(spark, data_dir, "stream_daily_label_counts", monitors.daily_label_counts_agg(stream, "applied_at", LABEL))
     return monitors.daily_label_counts_result(spark, log)
 
 
@@ -533,7 +580,7 @@ def stream_policy_score_monitor(spark: SparkSession, data_dir: str) -> DataFrame
 
     stream = stream_table(spark, data_dir, "loan_apps")
     agg = monitors.policy_score_monitor_agg(stream, "policy_score", "applied_at", LABEL)
-    return monitors.policy_score_monitor_result(spark, _monitor(spark, "stream_policy_score_monitor", agg))
+    return monitors.policy_score_monitor_result(spark, _monitor(spark, data_dir, "stream_policy_score_monitor", agg))
 
 
 def stream_tag_effect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -542,8 +589,9 @@ def stream_tag_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
     stream = stream_table(spark, data_dir, "loan_apps")
     feats = numeric_columns(stream, exclude=[ID, LABEL])
-    agg = monitors.tag_effect_agg(stream, feats, LABEL, BASE.fill_value, BASE.tag_max_values)
-    return monitors.tag_effect_result(spark, _monitor(spark, "stream_tag_effect", agg), BASE.tag_max_values)
+    run_dir = sinks.stream_dir(sinks.shared_root(spark), "stream_tag_effect", data_dir, feats)
+    monitors.run_tag_counts(stream, feats, LABEL, BASE.fill_value, f"{run_dir}/log", f"{run_dir}/checkpoint", BASE.tag_max_values)
+    return monitors.tag_effect_result(spark, f"{run_dir}/log", BASE.tag_max_values)
 
 
 def stream_oot_bin_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -553,7 +601,8 @@ def stream_oot_bin_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     screen = _single(spark, data_dir)
     # Fitted once in batch; materialised so every micro-batch joins the same small table.
-    cuts = spark.createDataFrame(screen.cuts.collect(), CUTS_SCHEMA)
+    fitted = sorted(screen.cuts.collect())
+    cuts = spark.createDataFrame(fitted, CUTS_SCHEMA)
     stream = stream_table(spark, data_dir, "oot_apps")
     agg = monitors.oot_bin_counts_agg(stream, screen.features, cuts, LABEL, BASE.fill_value)
-    return monitors.oot_bin_counts_result(spark, _monitor(spark, "stream_oot_bin_counts", agg))
+    return monitors.oot_bin_counts_result(spark, _monitor(spark, data_dir, "stream_oot_bin_counts", agg, fitted))

@@ -25,7 +25,7 @@ from featurescreen.config import ChiMergeConfig, ScreenConfig
 from featurescreen.functions.columns import as_double, col, is_numeric, label_ok, numeric_columns
 from featurescreen.operators import binning, correlation, density, evaluation, profile, selection, tags
 from featurescreen.operators.counts import value_counts
-from featurescreen.operators.split import split_membership
+from featurescreen.operators.split import split_membership, split_without_id
 from featurescreen.operators.validate import check_labels
 from featurescreen.sources.tables import InputError, check_named
 
@@ -93,7 +93,7 @@ class Screen:
         if self.named or not self.cfg.split:
             return None
         if not self.cfg.id_col:
-            raise InputError("a split needs an id column")
+            return split_without_id(self.base, self.cfg.target, self.cfg.test_size, self.cfg.seed)
         return split_membership(self.base, self.cfg.id_col, self.cfg.target, self.cfg.test_size, self.cfg.seed)
 
     @property

@@ -10,6 +10,7 @@ write itself.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import tempfile
 import uuid
 
@@ -41,6 +42,11 @@ def new_run_dir(root: str, job: str) -> str:
     return f"{root}/featurescreen/{job}/run-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def stream_dir(root: str, job: str, source: str, *settings: object) -> str:
+    """The lasting folder of a stream job, where its next call goes on: one per source and settings."""
+    return f"{root}/featurescreen/{job}/{hashlib.sha256(repr((source, *settings)).encode()).hexdigest()[:16]}"
+
+
 def csv_path(name: str) -> str:
     """The export folder name, with ``.csv`` added when absent."""
     return name if name.endswith(".csv") else name + ".csv"

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurescreen.sources.upload_csv import ParsedUpload, parse_lines, resolve
+from featurescreen.streaming.sinks import stored
 
 
 def start_upload_ingest(lines: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True):
@@ -37,3 +38,18 @@ def start_upload_ingest(lines: DataFrame, table_dir: str, checkpoint: str, avail
 def ingested(spark: SparkSession, table_dir: str) -> ParsedUpload:
     """Accepted rows and quarantined lines from everything ingested so far."""
     return resolve(spark.read.parquet(table_dir).drop("status"))
+
+
+def publish(spark: SparkSession, table_dir: str, out_dir: str) -> DataFrame:
+    """Append what is new to the tables ``accepted`` and ``quarantined`` of ``out_dir``; returns the accepted rows.
+
+    A line waits until its file's header has arrived. Lines already in a table aren't added again, so a
+    publication that was cut short is completed by the next one.
+    """
+    key = ["file_name", "line_no"]
+    found = ingested(spark, table_dir)
+    for name, rows in (("accepted", found.accepted), ("quarantined", found.quarantined.where("reason != 'no_header'"))):
+        path = f"{out_dir}/{name}"
+        known = stored(spark, path, rows.schema).select(*key).distinct()
+        rows.join(known, key, "left_anti").select(*rows.columns).write.mode("append").parquet(path)
+    return spark.read.parquet(f"{out_dir}/accepted")

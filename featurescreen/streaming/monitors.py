@@ -9,17 +9,12 @@ a watermark and nothing is dropped for arriving late. Results go to a change log
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from featurescreen.functions.columns import col, is_missing, label_ok, to_long
 from featurescreen.functions.stats import bin_index, bin_iv, ratio, woe
-from featurescreen.streaming.sinks import change_log_writer, latest
+from featurescreen.streaming.sinks import append_once, appended, change_log_writer, latest
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -103,8 +98,6 @@ def oot_bin_counts_agg(stream: DataFrame, features: list[str], cuts: DataFrame,
 
 
 def oot_bin_counts_result(spark: SparkSession, log_path: str) -> DataFrame:
-    from pyspark.sql import Window
-
     cur = latest(spark, log_path, ["feature", "bin"]).withColumn("n_neg", F.col("n") - F.col("n_pos"))
     w = Window.partitionBy("feature")
     cur = cur.withColumn("_B", F.sum("n_pos").over(w)).withColumn("_G", F.sum("n_neg").over(w))
@@ -121,77 +114,34 @@ def oot_bin_counts_result(spark: SparkSession, log_path: str) -> DataFrame:
 
 # ----- tag effect --------------------------------------------------------------------------
 
-TAG_STATE = "overflow boolean, vals array<double>, ns array<long>, ps array<long>, n_all long, p_all long"
-TAG_OUT = "feature string, salt int, overflow boolean, vals array<double>, ns array<long>, ps array<long>, n_all long, p_all long"
+TAG_COUNTS = "feature string, value double, n long, n_pos long"
 
 
-def tag_state_update(max_values: int):
-    """Per (feature, salt): the counts of up to ``max_values`` values, or an overflow flag.
+def run_tag_counts(
+    stream: DataFrame, features: list[str], target: str, fill_value: float, log_path: str, checkpoint: str, max_values: int = 5
+) -> None:
+    """Add each micro-batch's counts per (feature, value) to a log, until every input row is processed.
 
-    Distinct values only grow, so once a salt partition of a feature has more than ``max_values``
-    values the feature can never be a tag again and its values are no longer kept: state stays
-    bounded however many distinct values stream through.
+    Counting precedes the shuffle, so a frequent value is one row. A feature with more than ``max_values``
+    values in a batch can't be a tag; of it just one value more is stored, which rules it out when read.
     """
 
-    def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        feature, salt = key
-        if state.exists:
-            overflow, vals, ns, ps, n_all, p_all = state.get
-            counts = {float(v): [int(a), int(b)] for v, a, b in zip(vals, ns, ps)}
-        else:
-            overflow, counts, n_all, p_all = False, {}, 0, 0
-        for pdf in batches:
-            n_all += len(pdf)
-            p_all += int((pdf["_label"] == 1).sum())
-            if overflow:
-                continue
-            g = pdf.groupby("value")["_label"].agg(["size", "sum"])
-            for v, row in g.iterrows():
-                c = counts.setdefault(float(v), [0, 0])
-                c[0] += int(row["size"])
-                c[1] += int(row["sum"])
-            if len(counts) > max_values:
-                overflow, counts = True, {}
-        vals = sorted(counts)
-        ns = [counts[v][0] for v in vals]
-        ps = [counts[v][1] for v in vals]
-        state.update((overflow, vals, ns, ps, n_all, p_all))
-        yield pd.DataFrame(
-            {
-                "feature": [feature], "salt": [int(salt)], "overflow": [overflow], "vals": [np.array(vals, dtype=float)],
-                "ns": [np.array(ns, dtype=np.int64)], "ps": [np.array(ps, dtype=np.int64)], "n_all": [n_all], "p_all": [p_all],
-            }
-        )
-
-    return update
-
-
-def tag_effect_agg(
-    stream: DataFrame, features: list[str], target: str, fill_value: float, max_values: int = 5, salts: int = 16
-) -> DataFrame:
-    """Salted per-feature state: each value lives in one of ``salts`` partitions of its feature, so a
-    feature's rows never meet in one task and the state per key holds at most ``max_values`` values."""
-    long = to_long(stream, features, target).where(label_ok(F.col("_label")))
-    long = long.withColumn("value", F.coalesce("value", F.lit(float(fill_value))))
-    long = long.withColumn("salt", F.pmod(F.xxhash64("value"), F.lit(salts)).cast("int"))
-    return long.groupBy("feature", "salt").applyInPandasWithState(
-        tag_state_update(max_values), TAG_OUT, TAG_STATE, "update", GroupStateTimeout.NoTimeout
-    )
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = to_long(batch, features, target).where(label_ok(F.col("_label")))
+        value = F.coalesce("value", F.lit(float(fill_value))).alias("value")
+        counts = rows.groupBy("feature", value).agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("_label") == 1).alias("n_pos"))
+        place = F.row_number().over(Window.partitionBy("feature").orderBy("value"))
+        append_once(counts.withColumn("_place", place).where(F.col("_place") <= max_values + 1).drop("_place"), log_path, batch_id)
+
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).queryName("tag_counts")
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
 def tag_effect_result(spark: SparkSession, log_path: str, max_values: int = 5) -> DataFrame:
-    cur = latest(spark, log_path, ["feature", "salt"])
-    per_feature = cur.groupBy("feature").agg(
-        F.max(F.col("overflow").cast("int")).alias("_over"),
-        F.sum(F.size("vals")).alias("_k"),
-        F.sum("n_all").alias("_N"),
-        F.sum("p_all").alias("_B"),
-    )
-    tags = per_feature.where((F.col("_over") == 0) & (F.col("_k") <= max_values))
-    vals = cur.select("feature", F.col("vals").alias("value"), F.col("ns").alias("n"), F.col("ps").alias("n_pos")).select(
-        "feature", F.inline(F.arrays_zip("value", "n", "n_pos"))
-    )
-    out = vals.join(F.broadcast(tags), "feature")
+    vals = appended(spark, log_path, TAG_COUNTS).groupBy("feature", "value").agg(F.sum("n").alias("n"), F.sum("n_pos").alias("n_pos"))
+    per_feature = vals.groupBy("feature").agg(F.count(F.lit(1)).alias("_k"), F.sum("n").alias("_N"), F.sum("n_pos").alias("_B"))
+    # One row per feature.
+    out = vals.join(F.broadcast(per_feature.where(F.col("_k") <= max_values)), "feature")
     base = ratio(F.col("_B"), F.col("_N"))
     return out.select(
         "feature",

@@ -9,11 +9,15 @@ deleted, and the state store in the checkpoint guarantees no row is counted twic
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
+from pyspark.sql.types import StructType
 
 BATCH = "_batch"
+ATTEMPT = "_attempt"
 
 
 def change_log_writer(path: str):
@@ -36,3 +40,24 @@ def latest(spark: SparkSession, path: str, keys: list[str], schema: str | None =
     values = [c for c in log.columns if c not in keys and c != BATCH]
     newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_row"))
     return newest.select(*keys, *[F.col(f"_row.{v}").alias(v) for v in values])
+
+
+def append_once(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Append a batch's own rows; if the batch is replayed after a failure, its newest attempt counts."""
+    tags = {BATCH: F.lit(batch_id).cast("long"), ATTEMPT: F.lit(time.time_ns())}
+    rows.withColumns(tags).write.mode("append").parquet(path)
+
+
+def stored(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """A table that may not have been written yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All batches added by `append_once`, each as its newest attempt left it."""
+    log = stored(spark, path, f"{schema}, {BATCH} long, {ATTEMPT} long")
+    newest = log.groupBy(BATCH).agg(F.max(ATTEMPT).alias(ATTEMPT))
+    return log.join(newest, [BATCH, ATTEMPT]).drop(BATCH, ATTEMPT)

@@ -63,7 +63,7 @@ def test_tag_state_matches_batch(spark, small_dir):
     for upto in (1, 2):
         _feed(spark, src, pieces, upto)
         stream = spark.readStream.schema(apps.schema).parquet(src)
-        monitors.run(monitors.tag_effect_agg(stream, feats, "target", -9999.0), log, ckpt, "tags_test")
+        monitors.run_tag_counts(stream, feats, "target", -9999.0, log, ckpt)
     got = sorted(tuple(r) for r in monitors.tag_effect_result(spark, log).collect())
     want = sorted(tuple(r) for r in tag_effect(value_counts(apps, feats, "target"), -9999.0).collect())
     assert len(got) == len(want)

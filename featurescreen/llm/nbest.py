@@ -67,22 +67,24 @@ class PieceLattice:
         if not self.characters.issuperset(word):
             unknown = ((k, self.spelled(c)) for k, c in enumerate(word) if c not in self.characters)
             pieces = sorted(chain(pieces, unknown), key=itemgetter(0))
-        into = [[] for _ in range(n + 1)]
-        best = [0.0] + [np.inf] * n
-        for last, (size, cost, own) in pieces:
-            start = last + 1 - size
-            into[last + 1].append((start, cost, own))
-            if (total := best[start] + cost) < best[last + 1]:
-                best[last + 1] = total
+        # Both lists go by the place of a path's last character; place -1, the last item of ``best``, is the start.
+        into = [[] for _ in range(n)]
+        best = [np.inf] * n + [0.0]
+        for last, piece in pieces:
+            into[last].append(piece)
+            total = best[last - piece[0]] + piece[1]
+            if total < best[last]:
+                best[last] = total
         out: list[tuple[float, bytes]] = []
         # Each open path stands for a whole one of just that cost, so no more than n_best stay open.
-        paths = [(best[n], n, 0.0, b"")]
+        paths = [(best[n - 1], n - 1, 0.0, b"")]
         while paths:
             total, place, behind, ids = paths.pop(0)
-            if place:
-                paths += [(best[start] + (so_far := behind + cost), start, so_far, own + ids) for start, cost, own in into[place]]
-                paths.sort()
-                del paths[n_best - len(out) :]
+            if place >= 0:
+                paths += [(best[place - size] + (so_far := behind + cost), place - size, so_far, own + ids) for size, cost, own in into[place]]
+                if len(paths) > 1:
+                    paths.sort()
+                    del paths[n_best - len(out) :]
             else:
                 out.append((total, ids))
         return out
@@ -100,7 +102,7 @@ class PieceLattice:
             new = set(chain.from_iterable(split))
         for w in new:
             found = self.segment(w)
-            self.memo[w] = (found[0][1], found[0][0], found[1][0] - found[0][0] if len(found) > 1 else np.inf, found)
+            self.memo[w] = (found[0][1], found[0][0], found[1][0] - found[0][0] if len(found) > 1 else np.inf, tuple(found))
         return split
 
     def encode(self, words: list[str]) -> list[tuple[float, bytes]]:

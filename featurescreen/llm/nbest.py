@@ -25,8 +25,10 @@ from featurescreen.llm.batches import id_and_text, slices
 
 SPACE = "▁"
 UNKNOWN = 20.0  # cost of a byte in a character that no piece holds
-# Runs of spaces with the word after them, and line ends: no piece reaches over their edges.
-UNIT = re.compile(rf"{SPACE}*[^{SPACE}\n]+|\n|{SPACE}+")
+LETTERS, MARKS = "[A-Za-zÀ-ÖØ-öø-ÿ]", "!-/:-@"
+# Spaces with the word after them, marks that follow a word, and line ends: no piece reaches over their edges.
+UNIT = re.compile(rf"{SPACE}*{LETTERS}+(?=[{MARKS}{SPACE}\n]|\Z)|{SPACE}*[^{SPACE}\n]+|\n|{SPACE}+")
+CROSSING = re.compile(rf"[^{SPACE}]{SPACE}|\n|{LETTERS}[{MARKS}]")
 
 
 class PieceLattice:
@@ -57,8 +59,8 @@ class PieceLattice:
         self.pieces.make_automaton()
         self.characters = {p[0] for p in normal if len(p[0]) == 1}
         self.text = pa.array(text, pa.binary())
-        if len(self.bytes) < 256 or any(re.search(f"[^{SPACE}]{SPACE}|\n", p[0]) for p in normal):
-            raise ValueError(f"{path}: needs byte pieces for unknown characters, and pieces that begin with their spaces")
+        if len(self.bytes) < 256 or any(CROSSING.search(p[0]) for p in normal):
+            raise ValueError(f"{path}: needs byte pieces for unknown characters, and pieces that stay within words and marks")
 
     def segment(self, word: str) -> list[tuple[float, bytes]]:
         """Cost and ids (little-endian unsigned 32-bit) of the best segmentations, best first."""

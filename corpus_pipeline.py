@@ -20,34 +20,53 @@ from featurescreen.llm.storage import Workspace
 from featurescreen.llm.toxicity import fit_toxicity, score_toxicity
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose id isn't among those dropped; a null id never is."""
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+def keyed(docs: DataFrame, stage: str) -> DataFrame:
+    """Every document as ``doc``, with a written ``row`` key that tells equal rows and null ids apart."""
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"))
+    return Workspace(docs.sparkSession, stage).save(rows, "rows")
+
+
+def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents whose row key isn't among those dropped."""
+    return rows.join(dropped, "row", "left_anti").select("doc.*")
 
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without those that the toxicity model rejects; it learns from the labelled ones."""
     model = fit_toxicity(docs, table(spark, sf_dir, "labels"))
-    return without(docs, score_toxicity(docs, model).where(F.col("score") >= TOXIC))
+    rows = keyed(docs, "clean")
+    scored = score_toxicity(rows.select("row", "doc.text"), model, "row")
+    return without(rows, scored.where(F.col("score") >= TOXIC).select("row"))
 
 
 def distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of equal texts."""
-    return without(docs, exact_copies(docs).where("not kept"))
+    """One document of each group of equal texts: that with the largest id, a null id only if there is no other."""
+    rows = keyed(docs, "distinct")
+    # Nulls are the least in a struct's order; the row key settles equal ids.
+    copies = exact_copies(rows.select(F.struct("doc.doc_id", "row").alias("key"), "doc.text"), "key")
+    return without(rows, copies.where("not kept").select("key.row"))
 
 
 def unlike(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each component of near-duplicates: that with the smallest id."""
-    return without(docs, near_duplicates(docs).where("doc_id != component_id"))
+    """One document of each component of near-duplicates: that with the smallest id, a null id only if there is no other."""
+    rows = keyed(docs, "unlike")
+    key = F.struct(F.col("doc.doc_id").isNull().alias("no_id"), "doc.doc_id", "row")
+    near = near_duplicates(rows.select(key.alias("key"), "doc.text"), "key")
+    return without(rows, near.where("key.row != component_id.row").select("key.row"))
 
 
 def unrepeated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of 200 bytes or more that occur elsewhere; characters cut in two go as well."""
-    kept = remove_repeats(docs).where(F.size("spans") > 0)
+    # A row's other columns travel with its text, so nothing has to be joined to it afterwards.
+    others = F.struct(F.col("text").isNull().alias("no_text"), F.struct(*[c for c in docs.columns if c != "text"]).alias("doc"))
+    found = remove_repeats(docs.select(others.alias("others"), "text"), "others")
     # A lone part of a character can't be told from text once decoded, so it is dropped before.
-    cut = kept.select("doc_id", F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\N{REPLACEMENT CHARACTER}", "").alias("rest"))
-    text = F.coalesce("rest", "text")
-    return docs.join(cut, "doc_id", "left").withColumns({"text": text, "n_chars": F.when(F.col("rest").isNull(), F.col("n_chars")).otherwise(F.length("rest"))}).select(*docs.columns)
+    whole = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\N{REPLACEMENT CHARACTER}", "")
+    is_cut = F.size("spans") > 0
+    text = F.when(is_cut, whole).when(~F.col("others.no_text"), F.col("kept").cast("string"))
+    rest = found.select("others.doc.*", text.alias("text"), is_cut.alias("is_cut"))
+    n_chars = F.when(F.col("is_cut"), F.length("text")).otherwise(F.col("n_chars"))
+    return rest.withColumn("n_chars", n_chars).select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -59,12 +59,9 @@ def unrepeated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of 200 bytes or more that occur elsewhere; characters cut in two go as well."""
     # A row's other columns travel with its text, so nothing has to be joined to it afterwards.
     others = F.struct(F.col("text").isNull().alias("no_text"), F.struct(*[c for c in docs.columns if c != "text"]).alias("doc"))
-    found = remove_repeats(docs.select(others.alias("others"), "text"), "others")
-    # A lone part of a character can't be told from text once decoded, so it is dropped before.
-    whole = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\N{REPLACEMENT CHARACTER}", "")
-    is_cut = F.size("spans") > 0
-    text = F.when(is_cut, whole).when(~F.col("others.no_text"), F.col("kept").cast("string"))
-    rest = found.select("others.doc.*", text.alias("text"), is_cut.alias("is_cut"))
+    found = remove_repeats(docs.select(others.alias("others"), "text"), "others", whole_characters=True)
+    text = F.when(~F.col("others.no_text"), F.col("kept").cast("string"))
+    rest = found.select("others.doc.*", text.alias("text"), (F.size("spans") > 0).alias("is_cut"))
     n_chars = F.when(F.col("is_cut"), F.length("text")).otherwise(F.col("n_chars"))
     return rest.withColumn("n_chars", n_chars).select(*docs.columns)
 

@@ -104,25 +104,45 @@ def segments(texts: list[bytes], window: int) -> Iterator[tuple[list[int], list[
             yield [k], [at], [texts[k][at : at + SEGMENT + window - 1]]
 
 
-def removed(text: bytes, marks: list[dict], window: int) -> tuple[bytes, list[dict]]:
-    """The text without all bytes of the marked windows, and the removed spans."""
+def character(text: bytes, at: int) -> tuple[int, int]:
+    """Start and end of the UTF-8 character that a cut before byte ``at`` would split, else ``at`` twice."""
+    for start in range(at - 1, max(at - 4, -1), -1):
+        if text[start] >= 0xC0:
+            end = start + (2 if text[start] < 0xE0 else 3 if text[start] < 0xF0 else 4)
+            try:
+                text[start:end].decode()
+            except UnicodeDecodeError:
+                break
+            return (start, end) if at < end else (at, at)
+        if text[start] < 0x80:
+            break
+    return at, at
+
+
+def removed(text: bytes, marks: list[dict], window: int, whole_characters: bool = False) -> tuple[bytes, list[dict]]:
+    """The text without all bytes of the marked windows, and the removed spans, widened to whole characters if asked for."""
     cover = np.zeros(len(text) + 1, dtype=np.int32)
     first, last = (np.array([m[k] for m in marks], dtype=np.int64) for k in ("first", "last"))
     np.add.at(cover, first, 1)
     np.add.at(cover, last + window, -1)
     gone = np.cumsum(cover) > 0
     edges = np.flatnonzero(np.diff(gone, prepend=False)).tolist()
+    if whole_characters:
+        for a, b in (character(text, at) for at in edges):
+            gone[a:b] = True
+        edges = np.flatnonzero(np.diff(gone, prepend=False)).tolist()
     spans = list(zip(edges[::2], edges[1::2]))
     kept = [text[a:b] for a, b in zip([0, *(b for _, b in spans)], [*(a for a, _ in spans), len(text)])]
     return b"".join(kept), [{"start": a, "end": b} for a, b in spans]
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 200) -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 200, whole_characters: bool = False) -> DataFrame:
     """Every row's id, ``n_bytes``, ``kept`` (the remaining UTF-8 bytes) and the removed ``spans``.
 
     A byte goes if a string of ``window`` bytes that covers it also starts anywhere else, in the
     same text or another. All occurrences go, judged on the input. Strings never cross texts; a
     shorter text stays whole, null counts as empty, and repeated rows are copies of each other.
+    With ``whole_characters``, a character that a span's edge would split goes with the span.
     """
     if window <= GRAM or window - GRAM >= 256:
         raise ValueError(f"window must be {GRAM + 1} to {GRAM + 255} bytes")
@@ -197,7 +217,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             texts = batch.column(1).to_pylist()
-            out = [removed(t, m, window) if m else (t, []) for t, m in zip(texts, batch.column(2).to_pylist())]
+            out = [removed(t, m, window, whole_characters) if m else (t, []) for t, m in zip(texts, batch.column(2).to_pylist())]
             spans = pa.array([s for _, s in out], pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(t) for t in texts], pa.int64()), pa.array([k for k, _ in out], pa.binary()), spans], ["id", "n_bytes", "kept", "spans"])
 

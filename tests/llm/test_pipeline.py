@@ -43,6 +43,15 @@ def test_passages_are_cut_by_row(spark, documents):
     assert [r.n_chars for r in out if r.text is None] == [None] and len(out) == 5
 
 
+def test_only_split_characters_go_with_a_passage(spark, documents):
+    # Made-up text: the passage's edges fall within characters that share some of their bytes, and
+    # replacement characters stand in the text itself.
+    passage = words(9, 40)
+    rows = [(1, f"a\N{REPLACEMENT CHARACTER}b\u00e9{passage}\u4e00z"), (2, f"cd\u0129{passage}\u4e01\N{REPLACEMENT CHARACTER}")]
+    out = pipeline.unrepeated(spark, documents(rows), "")
+    assert left(out) == [(1, "a\N{REPLACEMENT CHARACTER}bz"), (2, "cd\N{REPLACEMENT CHARACTER}")]
+
+
 def test_toxic_rows_without_id_go(spark, documents, tmp_path):
     # Made-up words stand for toxic ones.
     rows = [(k, words(k) + " vilest grimmest foulest" * (k % 2)) for k in range(200)]

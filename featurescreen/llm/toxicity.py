@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import exp, lgamma, log
+from math import exp, lgamma, log, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from featurescreen.llm.batches import id_and_text, slices, with_columns, utf8
 STEMS = range(4, 9)  # bytes of a word's beginnings, which count like words of their own
 PRIOR = 10  # documents' worth of prior for each class, spread over terms as the whole sample is
 CAUTION = 1.0  # standard errors taken off a term's log-odds
-TOGETHER = 12  # segments of a text judged by their sum
+TOGETHER = 12  # best segments judged by the sharper formula, which holds for few only
 BAR = 3.0  # log-odds from which a term counts as toxic, and which is taken off its score
 DRIFT = 0.5  # taken off for every other word, so that a passage ends where toxic words do
 HELD_TERMS = 500_000
@@ -71,13 +71,21 @@ class ToxicityModel:
         """Minus the log of the chance that a clean text of this length has segments that score as high together.
 
         The best r segments are judged by their sum, for the r that is the least likely by chance.
+        A few are judged by the tail of that sum. For any r up to all segments, a bound is used that
+        holds however many there are: those of a clean text that pass the next segment's score are a
+        Poisson number, and what each has above it is exponential.
         """
         rate, decay = self.tail
-        found, total = 0.0, 0.0
-        for r, score in enumerate(sorted(scores, reverse=True)[:TOGETHER], start=1):
-            total += decay * score - log(rate * n_words)
-            if total > 0:
-                found = max(found, total - (r - 1) * log(max(total, 1.0)) + lgamma(r + 1) + lgamma(r))
+        expected = rate * n_words
+        found, total, above = 0.0, 0.0, 0.0
+        ranked = [decay * s for s in sorted(scores, reverse=True)]
+        for r, (score, following) in enumerate(zip(ranked, [*ranked[1:], 0.0]), start=1):
+            if r <= TOGETHER:
+                total += score - log(expected)
+                if total > 0:
+                    found = max(found, total - (r - 1) * log(max(total, 1.0)) + lgamma(r + 1) + lgamma(r))
+            above += r * (score - following)
+            found = max(found, max(0.0, sqrt(above) - sqrt(expected * exp(-following))) ** 2)
         return found
 
     def probability(self, surprise: float) -> float:

@@ -12,7 +12,7 @@ import numpy as np
 from featurescreen.llm.chat import format_chats
 from featurescreen.llm.language_model import score_texts
 from featurescreen.llm.top_k import top_k
-from featurescreen.llm.toxicity import fit_toxicity, maximal_segments, score_toxicity
+from featurescreen.llm.toxicity import ToxicityModel, fit_toxicity, maximal_segments, score_toxicity
 
 
 def test_maximal_segments():
@@ -20,6 +20,13 @@ def test_maximal_segments():
     assert maximal_segments([]) == []
 
 
+def test_many_weak_segments_count_together():
+    model, rng = ToxicityModel({}, tail=(0.01, 1.0)), random.Random(4)
+    clean, toxic = ([rng.expovariate(1) for _ in range(n)] for n in (1000, 3000))
+    assert model.surprise(100_000, clean) < 10
+    assert model.surprise(100_000, toxic) > 100
+
+
 def test_toxicity_of_held_out_texts(spark, documents):
     rng = random.Random(5)
     plain = [f"word{k}" for k in range(80)]

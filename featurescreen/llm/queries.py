@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featurescreen.llm.collocations import collocations
 from featurescreen.llm.exact_copies import exact_copies
+from featurescreen.llm.filter_audit import filter_audit
 from featurescreen.llm.language_model import score_texts
 from featurescreen.llm.nbest import segment_texts
 from featurescreen.llm.packing import pack
@@ -90,3 +92,13 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     cut = remove_repeats(table(spark, folder, "documents"), window=200)
     n_removed = F.col("n_bytes") - F.length("kept")
     return cut.select("doc_id", "n_bytes", n_removed.cast("long").alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 most cohesive phrases of two or three words in the documents of each language."""
+    return collocations(table(spark, folder, "documents"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five quality filters takes from the documents of a language, for every order of the filters."""
+    return filter_audit(table(spark, folder, "documents"), table(spark, folder, "labels"))

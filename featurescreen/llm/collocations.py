@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from featurescreen.functions.columns import col
 from featurescreen.llm.batches import slices, utf8
+from featurescreen.llm.sieve import Sieve
 from featurescreen.llm.storage import Workspace
 from featurescreen.llm.word_hashes import FACTORS, byte_set, parts, scramble, words
 
@@ -27,7 +28,6 @@ MARKS = b".,;:!?\n\x0b\x0c\r"  # between two pieces of a text
 MARK, APART = byte_set(MARKS), byte_set(MARKS + b" \t")
 PIECE_END = re.compile(b"[" + MARKS + b"]")
 BATCH = 1 << 20
-SIEVE_BITS = 24
 SALTS = 64
 
 
@@ -58,20 +58,6 @@ def pair_key(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return scramble(left * FACTORS[2] + right)
 
 
-def sieve(keys: DataFrame) -> np.ndarray:
-    """A bitmap of 2 MB, whatever the table holds: the bit of every ``key`` in it is set."""
-    low = F.col("key").bitwiseAND(F.lit((1 << SIEVE_BITS) - 1))
-    cells = keys.groupBy(F.shiftright(low, 6).alias("cell")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(key & 63 as int))")).alias("bits"))
-    found = cells.toArrow()
-    out = np.zeros(1 << (SIEVE_BITS - 6), np.int64)
-    out[found["cell"].to_numpy()] = found["bits"].to_numpy()
-    return np.unpackbits(out.view(np.uint8), bitorder="little").view(bool)
-
-
-def caught(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    return bits[(keys & np.uint64((1 << SIEVE_BITS) - 1)).astype(np.int64)]
-
-
 def signed(x: np.ndarray) -> pa.Array:
     return pa.array(x.view(np.int64))
 
@@ -84,7 +70,7 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([signed(hashes), langs, pa.array(spelled, pa.binary()), pa.array(n)], ["key", "lang", "word", "n"])
 
 
-def frequent_pairs(bits: np.ndarray, known: np.ndarray | None = None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def frequent_pairs(frequent: Sieve, known: Sieve | None = None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Pairs of neighbouring words that pass the sieve of frequent words.
 
     Without ``known`` they are counted; with it, a sieve of frequent pairs, their places are listed.
@@ -93,15 +79,15 @@ def frequent_pairs(bits: np.ndarray, known: np.ndarray | None = None) -> Callabl
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = TaskContext.get().partitionId() << 40
         for found in occurrences(batches):
-            frequent = caught(bits, found.hashes)
-            at = found.follows[frequent[found.follows] & frequent[found.follows + 1]]
+            likely = frequent.passes(found.hashes)
+            at = found.follows[likely[found.follows] & likely[found.follows + 1]]
             left, right = found.hashes[at], found.hashes[at + 1]
             keys = pair_key(left, right)
             if known is None:
                 _, first, n = np.unique(keys, return_index=True, return_counts=True)
                 yield pa.RecordBatch.from_arrays([signed(left[first]), signed(right[first]), pa.array(n)], ["w1", "w2", "n"])
             else:
-                keep = caught(known, keys)
+                keep = known.passes(keys)
                 yield pa.RecordBatch.from_arrays([signed(left[keep]), signed(right[keep]), pa.array(at[keep] + place)], ["w1", "w2", "place"])
                 place += len(found.hashes)
 
@@ -141,13 +127,13 @@ def collocations(docs: DataFrame, lang_col: str = "lang", text_col: str = "text"
     seen = work.save(seen.groupBy("key", "lang", "word").agg(F.sum("n").alias("n")), "words")
     totals = seen.groupBy("lang").agg(F.sum("n").alias("n"))
     frequent = work.save(seen.where(F.col("n") >= min_count), "frequent-words")
-    bits = sieve(frequent)
+    words_sieve = Sieve(frequent)
 
-    counted = texts.mapInArrow(frequent_pairs(bits), "w1 long, w2 long, n long").groupBy("w1", "w2").agg(F.sum("n").alias("a"))
+    counted = texts.mapInArrow(frequent_pairs(words_sieve), "w1 long, w2 long, n long").groupBy("w1", "w2").agg(F.sum("n").alias("a"))
     pairs = work.save(counted.where(F.col("a") >= min_count), "frequent-pairs")
 
     # Occurrences of frequent pairs; two at neighbouring places make an occurrence of a triple.
-    placed = texts.mapInArrow(frequent_pairs(bits, sieve(pair_keys(pairs))), "w1 long, w2 long, place long")
+    placed = texts.mapInArrow(frequent_pairs(words_sieve, Sieve(pair_keys(pairs))), "w1 long, w2 long, place long")
     placed = work.save(placed.join(pairs, ["w1", "w2"], "left_semi"), "pair-places")
     after = placed.select((F.col("place") - 1).alias("place"), F.col("w2").alias("w3"))
     triples = placed.join(after.hint("merge"), "place").groupBy("w1", "w2", "w3").agg(F.count("*").alias("a"))

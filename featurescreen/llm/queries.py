@@ -14,6 +14,7 @@ from featurescreen.llm.language_model import score_texts
 from featurescreen.llm.nbest import segment_texts
 from featurescreen.llm.packing import pack
 from featurescreen.llm.repeats import remove_repeats
+from featurescreen.llm.shingle_join import shingle_components
 from featurescreen.llm.simhash import near_duplicates
 from featurescreen.llm.storage import Workspace
 from featurescreen.llm.token_files import read_token_files, write_token_files
@@ -102,3 +103,8 @@ def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """What each of five quality filters takes from the documents of a language, for every order of the filters."""
     return filter_audit(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def shingle_similarity_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of all documents that share at least 80 % of their distinct 5-word shingles."""
+    return shingle_components(table(spark, folder, "documents"))

@@ -196,11 +196,12 @@ def hub_pairs(sets: DataFrame, entries: DataFrame) -> DataFrame:
     return best.select(F.col("name").alias("a"), F.col("best.hub").alias("b"))
 
 
-def other_pairs(sets: DataFrame, entries: DataFrame, joined: DataFrame) -> DataFrame:
+def other_pairs(sets: DataFrame, entries: DataFrame, joined: DataFrame, work: Workspace) -> DataFrame:
     """All pairs that may be alike and aren't joined by other links yet."""
+    entries = entries.drop("near")
     entries = entries.join(joined.select(F.col("node").alias("name"), "component"), "name", "left").withColumn("component", F.coalesce("component", "name"))
     mixed = entries.groupBy("key").agg(F.count("*").alias("cost"), F.min("component").alias("a"), F.max("component").alias("b")).where("a != b").select("key", "cost")
-    entries = entries.join(mixed, "key")
+    entries = work.save(entries.join(mixed, "key"), "contested")
     # A set may leave out as many units as it can spare; it leaves out the dearest.
     costs = entries.where("own").groupBy("name", "segment").agg(
         F.first("spare").alias("spare"), F.first("deletions").alias("deletions"), F.coalesce(F.max(F.when(~F.col("deleted"), F.col("cost"))), F.lit(0)).alias("whole"), F.coalesce(F.sum(F.when(F.col("deleted"), F.col("cost"))), F.lit(0)).alias("less")
@@ -238,13 +239,16 @@ def shingle_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     rows = work.save(texts.mapInArrow(name, f"id {texts.schema['id'].dataType.simpleString()}, n long, name binary"), "documents")
     index = texts.mapInArrow(per_set(shingle_words, index_rows), "key long, half long")
     shared = index.groupBy("key").agg(F.min("half").alias("a"), F.max("half").alias("b")).where("a != b").select("key")
-    sets = texts.mapInArrow(per_set(shingle_words, shared_entries(Sieve(shared, 27))), NEAR_DDL)
+    known = Sieve(shared, 27)
+    work.free_shuffles()
+    sets = texts.mapInArrow(per_set(shingle_words, shared_entries(known)), NEAR_DDL)
     sets = work.save(sets.dropDuplicates(["name"]), "sets")
     entries = sets.select("name", "spare", "deletions", "near", F.inline("entries"))
 
     first = work.save(alike(hub_pairs(sets, entries), sets, percent), "first-links")
     joined = connected_components(first, Workspace(docs.sparkSession, "shingle-join-first"))
-    pairs = work.save(other_pairs(sets, entries, joined), "pairs")
+    pairs = work.save(other_pairs(sets, entries, joined, work), "pairs")
+    work.discard("contested")
     links = work.save(first.union(alike(pairs, sets, percent)), "links")
     linked = connected_components(links, Workspace(docs.sparkSession, "shingle-join-all"))
 

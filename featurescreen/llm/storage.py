@@ -26,19 +26,28 @@ class Workspace:
         return f"{self.root}/{name}"
 
     def save(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` as Parquet and return the written table.
-
-        Spark deletes the shuffle files of a finished query once the driver has collected its plan
-        as garbage, which else may take longer than the run; they can exceed the input several times.
-        """
+        """Write ``df`` as Parquet and return the written table."""
         df.write.parquet(self.path(name))
         self.written.add(name)
-        self.spark._jvm.System.gc()
+        self.free_shuffles()
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
+    def free_shuffles(self) -> None:
+        """Have the shuffle files of finished queries deleted.
+
+        Spark deletes them once the driver has collected a query's plan as garbage, which else may
+        take longer than the run; they can exceed the input several times.
+        """
+        self.spark._jvm.System.gc()
+
     def discard(self, name: str) -> None:
         """Remove a table that this workspace has written."""
         if name in self.written:
             path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
             path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
             self.written.discard(name)
+
+    def discard_all(self) -> None:
+        """Remove every table that this workspace has written, once nothing reads them any more."""
+        for name in sorted(self.written):
+            self.discard(name)

@@ -70,15 +70,16 @@ def text_names(work: Workspace, texts: DataFrame, block_bytes: int) -> DataFrame
     return out
 
 
-def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = 8192) -> DataFrame:
+def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = 8192, work: Workspace | None = None) -> DataFrame:
     """Every row's id with ``keep_id``, ``group_size``, ``kept`` and ``text_sha256`` of its text.
 
     Texts are equal if they are identical after A-Z are lower-cased; null counts as empty. Of equal
     texts the largest id stays (if rows share it, each is marked as kept). Null ids lose to others.
     Texts that share neither length nor checksum with another can't be copies, so only the rest is
     moved; whether two of those are equal is settled by their blocks alone, never by a checksum.
+    Intermediate tables go to ``work``, for callers that remove them after use.
     """
-    work = Workspace(docs.sparkSession, "exact-copies")
+    work = work or Workspace(docs.sparkSession, "exact-copies")
     rows = id_and_text(docs, id_col, text_col)
     seen = work.save(digests(rows, with_text=False), "digests")
     keys = ["n_bytes", "checksum"]

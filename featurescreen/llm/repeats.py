@@ -213,6 +213,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     work.discard("contexts")
     part = unlike.join(spans, "content").select("key", (F.col("first") + F.col("from")).alias("first"), (F.col("first") + F.col("to")).alias("last"))
     marks = whole.union(part).groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("marks"))
+    marks = work.save(marks, "marks")
+    work.discard("shared")
+    work.discard("spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

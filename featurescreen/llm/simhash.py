@@ -69,15 +69,16 @@ def close_prints(prints: DataFrame, max_bits: int) -> DataFrame:
     return met.where(F.bit_count(F.col("print").bitwiseXOR(F.col("hub"))) <= max_bits).select(F.col("print").alias("a"), F.col("hub").alias("b"))
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 2, work: Workspace | None = None) -> DataFrame:
     """Every row's id, ``fingerprint`` (16 hex digits) and ``component_id``.
 
     Documents whose fingerprints differ in at most ``max_bits`` bits are linked; the component is
     named after the smallest id that can be reached, the row's own included. Equal texts share a
     fingerprint and so a component. Texts without words have fingerprint zero and are linked like
     any other. A null id counts only if its component has no other. An empty table gives no rows.
+    Intermediate tables go to ``work``, for callers that remove them after use.
     """
-    work = Workspace(docs.sparkSession, "simhash")
+    work = work or Workspace(docs.sparkSession, "simhash")
     rows = work.save(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
     own = rows.groupBy("print").agg(F.min("id").alias("least"))
     linked = connected_components(close_prints(own, max_bits), work)

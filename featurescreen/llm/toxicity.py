@@ -22,6 +22,7 @@ TOGETHER = 12  # best segments judged by the sharper formula, which holds for fe
 BAR = 3.0  # log-odds from which a term counts as toxic, and which is taken off its score
 DRIFT = 0.5  # taken off for every other word, so that a passage ends where toxic words do
 HELD_TERMS = 500_000
+ROWS = 500  # looked at together when whole rows pass through
 
 
 def terms(word: bytes) -> list[bytes]:
@@ -180,3 +181,20 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     """
     out = find_segments(id_and_text(docs, id_col, text_col), model)
     return out.select(F.col("id").alias(id_col), F.col("probability").alias("score"), "passages")
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float, text_col: str = "text") -> DataFrame:
+    """The rows whose text scores under ``threshold``, with all their columns, in one pass."""
+    at = docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        memo: dict[bytes, float] = {}
+        for batch in batches:
+            for k in range(0, batch.num_rows, ROWS):
+                part = batch.slice(k, ROWS)
+                if len(memo) > HELD_TERMS:
+                    memo.clear()
+                found = (model.segments(t or b"", memo) for t in part.column(at).cast(pa.binary()).to_pylist())
+                yield part.filter(pa.array([model.probability(model.surprise(n, [s for _, _, s in f])) < threshold for n, f in found], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

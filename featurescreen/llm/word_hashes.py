@@ -25,18 +25,29 @@ def byte_set(members: bytes) -> np.ndarray:
     return np.isin(np.arange(256), np.frombuffer(members, np.uint8))
 
 
+def hashes_of(letters: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A hash for each run of bytes; ``letters`` holds the runs of the given sizes (at least 1) one after another."""
+    if not len(sizes):
+        return np.empty(0, np.uint64)
+    first = np.cumsum(sizes) - sizes
+    powers = np.cumprod(np.full(int(sizes.max()), FACTORS[2]))
+    place = np.arange(len(letters), dtype=np.int32) - np.repeat(first.astype(np.int32), sizes)
+    values = LETTERS[letters]
+    values *= powers[place]
+    return scramble(np.add.reduceat(values, first))
+
+
+def spans(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every longest run of true values."""
+    edges = np.flatnonzero(np.diff(inside.view(np.int8), prepend=0, append=0))
+    return edges[::2], edges[1::2]
+
+
 def words(data: np.ndarray, apart: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, end and hash of every longest run of bytes that ``apart`` doesn't mark."""
     inside = ~apart[data]
-    edges = np.flatnonzero(np.diff(inside.view(np.int8), prepend=0, append=0))
-    starts, ends = edges[::2], edges[1::2]
-    if not len(starts):
-        return starts, ends, np.empty(0, np.uint64)
-    sizes = ends - starts
-    first = np.cumsum(sizes) - sizes
-    powers = np.cumprod(np.full(int(sizes.max()), FACTORS[2]))
-    place = np.arange(int(sizes.sum())) - np.repeat(first, sizes)
-    return starts, ends, scramble(np.add.reduceat(LETTERS[data[inside]] * powers[place], first))
+    starts, ends = spans(inside)
+    return starts, ends, hashes_of(data[inside], ends - starts)
 
 
 def parts(text: bytes, limit: int, apart: re.Pattern[bytes]) -> Iterator[bytes]:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline as pipeline
 
@@ -18,11 +20,15 @@ def left(table):
     return sorted(((r.doc_id, r.text) for r in table.collect()), key=str)
 
 
+@pytest.mark.parametrize("written", [False, True])
 @pytest.mark.parametrize("stage", [pipeline.distinct, pipeline.unlike])
-def test_one_row_of_equal_ones_stays(spark, documents, stage):
+def test_one_row_of_equal_ones_stays(spark, documents, tmp_path, stage, written):
     same, unnamed, mixed, alone = (words(k) for k in range(4))
     rows = [(1, same), (1, same), (None, unnamed), (None, unnamed), (None, mixed), (5, mixed), (1, alone), (None, None)]
     docs = documents(rows)
+    if written:
+        docs.repartition(3).write.parquet(f"{tmp_path}/docs")
+        docs = spark.read.parquet(f"{tmp_path}/docs")
     out = stage(spark, docs, "")
     assert out.columns == docs.columns
     assert left(out) == sorted([(1, same), (None, unnamed), (5, mixed), (1, alone), (None, None)], key=str)
@@ -59,3 +65,26 @@ def test_toxic_rows_without_id_go(spark, documents, tmp_path):
     unnamed = [(None, words(900) + " vilest grimmest foulest"), (None, words(901))]
     out = pipeline.clean(spark, documents(rows + unnamed), str(tmp_path))
     assert left(out) == sorted([r for r in rows if r[0] % 2 == 0] + unnamed[1:], key=str)
+
+
+def test_all_stages(spark, documents, tmp_path, word_bpe):
+    """Made-up documents: one toxic, two equal, two nearly so, and two that share a passage."""
+    passage = words(9, 40)
+    rows = [(k, words(k, 90) + " vilest grimmest foulest" * (k < 40)) for k in range(80)]
+    extra = [(100, words(70, 90).upper()), (101, words(71, 90) + " end"), (102, f"{words(102)} {passage}"), (103, f"{words(103)} {passage}"), (104, "")]
+    documents(rows + extra).drop("id").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(k, int(k < 40)) for k in range(80)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    pieces = sorted((r.doc_id, r.start, bytes(r.ids)) for r in pipeline.run(spark, str(tmp_path)).collect())
+    ids = {}
+    for i, _, part in pieces:
+        ids[i] = ids.get(i, b"") + part
+    want = {k: t for k, t in rows if 40 <= k and k != 70} | {100: extra[0][1], 102: words(102) + " ", 103: words(103) + " ", 104: ""}
+    encode = Tokenizer.from_file(word_bpe).encode
+    assert ids == {k: np.array([*encode(t, add_special_tokens=False).ids, 2], "<u4").tobytes() for k, t in want.items()}
+    assert pipeline.run(spark, str(empty(spark, tmp_path))).collect() == []
+
+
+def empty(spark, folder):
+    for name in ("documents", "labels"):
+        spark.read.parquet(f"{folder}/{name}.parquet").limit(0).write.parquet(f"{folder}/none/{name}.parquet")
+    return folder / "none"

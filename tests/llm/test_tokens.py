@@ -20,9 +20,7 @@ ROWS = [(3, "Two words, it's ÉTÉ."), (1, None), (2, ""), (9, "a b " * 5000), (
 
 
 def want(path, text, end):
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return [*tokenizer.encode(text or "", add_special_tokens=False).ids, end]
+    return [*Tokenizer.from_file(path).encode(text or "", add_special_tokens=False).ids, end]
 
 
 def test_codec_round_trip():

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,42 +18,52 @@ from featurescreen.llm.queries import TOXIC, table, tokenizer_file
 from featurescreen.llm.repeats import remove_repeats
 from featurescreen.llm.simhash import near_duplicates
 from featurescreen.llm.storage import Workspace
-from featurescreen.llm.toxicity import fit_toxicity, score_toxicity
+from featurescreen.llm.toxicity import drop_toxic, fit_toxicity
 
 
-def keyed(docs: DataFrame, stage: str) -> DataFrame:
-    """Every document as ``doc``, with a written ``row`` key that tells equal rows and null ids apart."""
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"))
-    return Workspace(docs.sparkSession, stage).save(rows, "rows")
+def keyed(docs: DataFrame, work: Workspace) -> DataFrame:
+    """Every document as ``doc``, with a lasting ``row`` key that tells equal rows and null ids apart.
 
+    Rows read from Parquet files have one: their place in their file. Others are written first.
+    """
+    doc = F.struct(*docs.columns).alias("doc")
+    try:
+        return docs.select(F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place")).alias("row"), doc)
+    except AnalysisException:
+        return work.save(docs.select(F.struct(F.monotonically_increasing_id().alias("place")).alias("row"), doc), "rows")
 
-def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose row key isn't among those dropped."""
+
+def without(rows: DataFrame, dropped: DataFrame, work: Workspace, used: Workspace) -> DataFrame:
+    """The documents whose row key isn't among those dropped, once the tables ``used`` to find these are removed.
+
+    The keys are written first: Spark then knows their size, and moves no documents if they are few.
+    """
+    dropped = work.save(dropped, "dropped")
+    used.discard_all()
     return rows.join(dropped, "row", "left_anti").select("doc.*")
 
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without those that the toxicity model rejects; it learns from the labelled ones."""
-    model = fit_toxicity(docs, table(spark, sf_dir, "labels"))
-    rows = keyed(docs, "clean")
-    scored = score_toxicity(rows.select("row", "doc.text"), model, "row")
-    return without(rows, scored.where(F.col("score") >= TOXIC).select("row"))
+    return drop_toxic(docs, fit_toxicity(docs, table(spark, sf_dir, "labels")), TOXIC)
 
 
 def distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts: that with the largest id, a null id only if there is no other."""
-    rows = keyed(docs, "distinct")
+    work, used = Workspace(spark, "distinct"), Workspace(spark, "exact-copies")
+    rows = keyed(docs, work)
     # Nulls are the least in a struct's order; the row key settles equal ids.
-    copies = exact_copies(rows.select(F.struct("doc.doc_id", "row").alias("key"), "doc.text"), "key")
-    return without(rows, copies.where("not kept").select("key.row"))
+    copies = exact_copies(rows.select(F.struct("doc.doc_id", "row").alias("key"), "doc.text"), "key", work=used)
+    return without(rows, copies.where("not kept").select("key.row"), work, used)
 
 
 def unlike(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each component of near-duplicates: that with the smallest id, a null id only if there is no other."""
-    rows = keyed(docs, "unlike")
+    work, used = Workspace(spark, "unlike"), Workspace(spark, "simhash")
+    rows = keyed(docs, work)
     key = F.struct(F.col("doc.doc_id").isNull().alias("no_id"), "doc.doc_id", "row")
-    near = near_duplicates(rows.select(key.alias("key"), "doc.text"), "key")
-    return without(rows, near.where("key.row != component_id.row").select("key.row"))
+    near = near_duplicates(rows.select(key.alias("key"), "doc.text"), "key", work=used)
+    return without(rows, near.where("key.row != component_id.row").select("key.row"), work, used)
 
 
 def unrepeated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

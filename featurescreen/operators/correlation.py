@@ -1,16 +1,17 @@
 """Pearson correlation over pairwise complete rows.
 
-For a wide set of features, one aggregate per pair does not scale: hundreds of pairs make one huge
-aggregation that compiles and runs slowly. Instead each task accumulates, with numpy, the four
-pairwise-complete co-moment matrices of its rows (counts, sums, sums of squares and cross
-products, each masked to rows where both features are present), on values shifted by each
-feature's minimum so the sums stay well conditioned. The per-task matrices (features^2 numbers
-each) are summed by Spark; only that features-sized total reaches the driver, where the
-correlations are solved. NULL marks pairs with fewer than two complete rows or no variance.
+One aggregate for each pair doesn't scale to wide tables. Instead each task keeps, for a block of
+features against another, the count, means, squared deviations and cross products of every pair over
+the rows that have both, always about the pair's own means. Such co-moments merge exactly, however
+far apart the values of two tasks lie. Wide tables are taken block by block, so no task holds more
+than a block's square, and the result stays a distributed table. NULL marks pairs with fewer than two
+complete rows or a feature that is constant on them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -19,77 +20,85 @@ from pyspark.sql import functions as F
 from featurescreen.functions.columns import as_double
 
 CORR_SCHEMA = "feature_1 string, feature_2 string, corr double"
+BLOCK = 400  # features of one block
+MOMENTS = ["n", "mean_x", "mean_y", "sq_x", "sq_y", "cross"]
 
-# A variance below this share of the raw sum of squares is rounding noise: the column is constant.
-ZERO_VARIANCE = 1e-10
+# Squared deviations below this share of the raw sum of squares have lost too many digits to rounding.
+CANCELLED = 1e-6
 
 
-def _moments_of_batches(k: int):
-    def run(batches):
-        n = np.zeros((k, k))
-        a = np.zeros((k, k))
-        q = np.zeros((k, k))
-        p = np.zeros((k, k))
+def comoments(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """`MOMENTS` of each column of ``x`` with each of ``y`` over rows where neither is NaN."""
+    has_x, has_y = ~np.isnan(x), ~np.isnan(y)
+    x0, y0, mx, my = np.where(has_x, x, 0.0), np.where(has_y, y, 0.0), has_x.astype(float), has_y.astype(float)
+    n, sum_x, sum_y = mx.T @ my, x0.T @ my, mx.T @ y0
+    raw_x, raw_y = (x0 * x0).T @ my, mx.T @ (y0 * y0)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        mean_x, mean_y = sum_x / n, sum_y / n
+    out = np.nan_to_num(np.stack([n, mean_x, mean_y, raw_x - sum_x * mean_x, raw_y - sum_y * mean_y, x0.T @ y0 - sum_x * mean_y]))
+    for i, j in zip(*np.nonzero((n > 0) & ((out[3] <= CANCELLED * raw_x) | (out[4] <= CANCELLED * raw_y)))):
+        both = has_x[:, i] & has_y[:, j]
+        u, v = x[both, i], y[both, j]
+        du, dv = u - u[0], v - v[0]  # all zero for a constant
+        mu, mv = du.mean(), dv.mean()
+        out[1:, i, j] = u[0] + mu, v[0] + mv, ((du - mu) ** 2).sum(), ((dv - mv) ** 2).sum(), ((du - mu) * (dv - mv)).sum()
+    return out
+
+
+def merged(parts: np.ndarray) -> np.ndarray:
+    """Co-moments of all rows from those of disjoint sets of rows, stacked along the first axis."""
+    n, mean_x, mean_y, sq_x, sq_y, cross = np.moveaxis(parts, 1, 0)
+    total = n.sum(axis=0)
+    weight = n / np.maximum(total, 1)
+    first = np.argmax(n > 0, axis=0)[None]
+    ref_x, ref_y = (np.take_along_axis(m, first, 0)[0] for m in (mean_x, mean_y))
+    dx, dy = np.where(n > 0, mean_x - ref_x, 0.0), np.where(n > 0, mean_y - ref_y, 0.0)
+    mx, my = (weight * dx).sum(axis=0), (weight * dy).sum(axis=0)
+    dx, dy = dx - mx, dy - my
+    return np.stack([total, ref_x + mx, ref_y + my, (sq_x + n * dx * dx).sum(axis=0), (sq_y + n * dy * dy).sum(axis=0), (cross + n * dx * dy).sum(axis=0)])
+
+
+def block_moments(left: list[str], width: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """One row for each of the ``left`` features, with its co-moments over a task's rows."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((6, len(left), width))
         for pdf in batches:
-            x = pdf.to_numpy(dtype=float)
-            m = ~np.isnan(x)
-            x0 = np.where(m, x, 0.0)
-            mf = m.astype(float)
-            n += mf.T @ mf
-            a += x0.T @ mf
-            q += (x0 * x0).T @ mf
-            p += x0.T @ x0
-        yield pd.DataFrame({"m": [np.concatenate([n.ravel(), a.ravel(), q.ravel(), p.ravel()])]})
+            values = pdf.to_numpy(dtype=float)
+            total = merged(np.stack([total, comoments(values[:, : len(left)], values[:, len(left) :])]))
+        yield pd.DataFrame({"feature_1": left, **{m: list(total[k]) for k, m in enumerate(MOMENTS)}})
 
     return run
 
 
-def comoments(df: DataFrame, features: list[str]) -> tuple[np.ndarray, ...]:
-    """(n, a, q, p) with n[i,j] complete rows, a[i,j] the sum of x_i, q[i,j] of x_i^2 and p[i,j] of
-    x_i x_j over rows where both i and j are present (x shifted by about its median)."""
-    k = len(features)
-    vals = [as_double(df, f) for f in features]
-    # Near the middle of its values a column's sums stay exact, however far an outlier lies.
-    middles = df.agg(*[F.percentile_approx(v, 0.5, 100).alias(f"_m{i}") for i, v in enumerate(vals)]).first()
-    shifted = df.select(
-        *[(v - F.lit(float(middles[f"_m{i}"] or 0.0))).alias(f"_v{i}") for i, v in enumerate(vals)]
-    )
-    parts = shifted.mapInPandas(_moments_of_batches(k), "m array<double>")
-    total = parts.select(F.posexplode("m")).groupBy("pos").agg(F.sum("col").alias("s")).collect()
-    flat = np.zeros(4 * k * k)
-    for r in total:
-        flat[r["pos"]] = r["s"]
-    n, a, q, p = (flat[i * k * k : (i + 1) * k * k].reshape(k, k) for i in range(4))
-    return n, a, q, p
-
-
-def solve_correlation(n: np.ndarray, a: np.ndarray, q: np.ndarray, p: np.ndarray) -> np.ndarray:
-    """Correlation matrix from co-moments; NaN where undefined."""
-    with np.errstate(divide="ignore", invalid="ignore"):
-        cov = p - a * a.T / n
-        var_i = q - a * a / n
-        var_j = var_i.T
-        bad = (n < 2) | (var_i <= ZERO_VARIANCE * q) | (var_j <= ZERO_VARIANCE * q.T)
-        r = cov / np.sqrt(var_i * var_j)
-    r = np.clip(r, -1.0, 1.0)
-    r[bad] = np.nan
-    return r
-
-
-def correlation_pairs(df: DataFrame, features: list[str], ordered: bool = True) -> DataFrame:
-    """(feature_1, feature_2, corr) for every pair; both orders when ``ordered``, else i < j only."""
-    spark = df.sparkSession
-    if len(features) < 2:
-        return spark.createDataFrame([], CORR_SCHEMA)
-    r = solve_correlation(*comoments(df, features))
-    rows = []
-    for i, fi in enumerate(features):
-        for j, fj in enumerate(features):
-            if i == j or (not ordered and j < i):
-                continue
-            v = r[i, j]
-            rows.append((fi, fj, None if np.isnan(v) else float(v)))
-    return spark.createDataFrame(rows, CORR_SCHEMA)
+def solver(right: list[str]) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Correlations of one feature with those on the ``right``, from the co-moments of all tasks."""
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        parts = np.stack([np.stack(pdf[m].to_list()) for m in MOMENTS], axis=1)
+        n, _, _, sq_x, sq_y, cross = merged(parts)
+        defined = (n > 1) & (sq_x > 0) & (sq_y > 0)
+        r = np.clip(cross / np.where(defined, np.sqrt(sq_x) * np.sqrt(sq_y), 1.0), -1.0, 1.0)
+        return pd.DataFrame({"feature_1": pdf["feature_1"].iloc[0], "feature_2": right, "corr": pd.Series(np.where(defined, r, None), dtype=object)})
+
+    return run
+
+
+def correlation_pairs(df: DataFrame, features: list[str], block: int = BLOCK) -> DataFrame:
+    """(feature_1, feature_2, corr) for every ordered pair of different features."""
+    out = df.sparkSession.createDataFrame([], CORR_SCHEMA)
+    blocks = [features[k : k + block] for k in range(0, len(features), block)]
+    for k, left in enumerate(blocks):
+        for right in blocks[k:]:
+            # Only the columns of two blocks are read.
+            values = df.select(*(as_double(df, f).alias(f"_{i}") for i, f in enumerate([*left, *right])))
+            schema = "feature_1 string, " + ", ".join(f"{m} array<double>" for m in MOMENTS)
+            parts = values.mapInPandas(block_moments(left, len(right)), schema)
+            found = parts.groupBy("feature_1").applyInPandas(solver(right), CORR_SCHEMA)
+            out = out.union(found.where("feature_1 < feature_2") if left is right else found)
+    # Both orders of a pair carry the same number.
+    orders = [F.struct(F.col(a).alias("feature_1"), F.col(b).alias("feature_2"), "corr") for a, b in (("feature_1", "feature_2"), ("feature_2", "feature_1"))]
+    return out.select(F.inline(F.array(*orders)))
 
 
 def correlation_with(df: DataFrame, features: list[str], other: str) -> DataFrame:

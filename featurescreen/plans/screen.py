@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +26,7 @@ from featurescreen.operators import binning, correlation, density, evaluation, p
 from featurescreen.operators.counts import value_counts
 from featurescreen.operators.split import split_membership, split_without_id
 from featurescreen.operators.validate import check_labels
+from featurescreen.sources.sinks import shared_root
 from featurescreen.sources.tables import InputError, check_named
 
 
@@ -74,13 +74,11 @@ class Screen:
     # ----- shared inputs -------------------------------------------------------------------
 
     def keep(self, df: DataFrame, always: bool = False) -> DataFrame:
-        """Materialise a shared table once: into the checkpoint folder when the session has one
-        (reliable, and it cuts the lineage), else in executor memory and disk."""
+        """Materialise a shared table once in the checkpoint folder, which also cuts its lineage."""
         if not (self.reuse or always):
             return df
-        if self.spark.sparkContext.getCheckpointDir():
-            return df.checkpoint(eager=True)
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
+        shared_root(self.spark)
+        return df.checkpoint(eager=True)
 
     def local(self, df: DataFrame) -> DataFrame:
         """A result bounded by the schema (a row per column, feature or bin) as a small local table,
@@ -302,7 +300,7 @@ class Screen:
     def corr_all(self) -> DataFrame:
         """Pairwise-complete correlation of every pair of features over labelled train rows, computed
         once; a pair's value does not depend on which other features are considered."""
-        return correlation.correlation_pairs(self.labelled_train, self.features)
+        return self.keep(correlation.correlation_pairs(self.labelled_train, self.features), always=True)
 
     def pairs_among(self, names: list[str]) -> DataFrame:
         return self.corr_all.where(F.col("feature_1").isin(names) & F.col("feature_2").isin(names))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from featurescreen.functions.stats import woe
@@ -30,5 +31,25 @@ def test_correlation_beside_a_far_outlier(spark):
     x = np.arange(12.0)
     y = x + np.sin(x)
     rows = [(float(a), float(b)) for a, b in zip(x, y)] + [(-1e8, None)]
-    got = correlation_pairs(spark.createDataFrame(rows, "x double, y double"), ["x", "y"], ordered=False).first().corr
+    got = correlation_pairs(spark.createDataFrame(rows, "x double, y double"), ["x", "y"]).first().corr
     assert abs(got - np.corrcoef(x, y)[0, 1]) < 1e-9
+
+
+def test_correlations_match_pandas_in_blocks(spark):
+    """Columns whose values lie far from zero, or far from their other values only where a partner is missing."""
+    rng = np.random.default_rng(3)
+    z, n = rng.normal(size=400), 400
+    far = np.where(np.arange(n) % 5 < 3, 0.0, 2e9 + 1000 * z)
+    table = pd.DataFrame({"far": far, "near": np.where(far == 0, np.nan, 1000 * z + rng.normal(size=n)), "big": 1e9 + z, "flat": np.full(n, 0.1), "rare": np.where(np.arange(n) == 7, 1.0, np.nan)})
+    table["half"] = np.where(np.arange(n) % 2 == 0, rng.normal(size=n) - z, np.nan)
+    df = spark.createDataFrame([tuple(None if np.isnan(v) else float(v) for v in r) for r in table.to_numpy()], ", ".join(f"{c} double" for c in table)).repartition(5)
+    for block in (2, 400):
+        got = {(r.feature_1, r.feature_2): r.corr for r in correlation_pairs(df, list(table), block=block).collect()}
+        assert len(got) == 30
+        for (a, b), r in got.items():
+            both = table[[a, b]].dropna()
+            centred = both - both.head(1).to_numpy().sum(axis=0)
+            want = None if len(both) < 2 or (centred.std() == 0).any() else centred[a].corr(centred[b])
+            assert (r is None) == (want is None) and (r is None or abs(r - want) < 1e-7), (a, b, r, want)
+            assert r == got[b, a]
+    assert got["far", "near"] > 0.99

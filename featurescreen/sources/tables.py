@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurescreen.functions.columns import as_double, col, is_numeric, numeric_columns
+from featurescreen.sources.csv_file import read_csv
 
 MAX_DATASETS = 3
 
@@ -52,7 +53,7 @@ def load_table(spark: SparkSession, source, fmt: str | None = None) -> DataFrame
     if "://" not in path and not os.path.exists(path):
         raise InputError(f"no such input: {path}")
     if kind == "csv":
-        return spark.read.csv(path, header=True, inferSchema=True, encoding="UTF-8")
+        return read_csv(spark, path)
     return spark.read.format(kind).load(path)
 
 

@@ -39,6 +39,7 @@ PARAM_MAP = {
     "min_child_weight": None,
     "eval_metric": None,
     "random_state": "seed",
+    "min_leaf": "minInstancesPerNode",
 }
 
 
@@ -69,7 +70,7 @@ def gbt_estimator(params: dict[str, object]) -> GBTClassifier:
             continue
         if target == "featureSubsetStrategy":
             kw[target] = str(float(value)) if float(value) < 1 else "all"
-        elif target in ("maxDepth", "maxIter", "seed"):
+        elif target in ("maxDepth", "maxIter", "seed", "minInstancesPerNode"):
             kw[target] = int(value)
         else:
             kw[target] = float(value)
@@ -171,7 +172,7 @@ def trial_params(base: dict[str, object], t: dict[str, object]) -> dict[str, obj
     p = dict(base)
     p.update(
         max_depth=t["max_depth"], n_estimators=t["n_trees"], learning_rate=t["step_size"],
-        subsample=t["row_rate"], colsample_bytree=t["col_rate"],
+        subsample=t["row_rate"], colsample_bytree=t["col_rate"], min_leaf=t["min_leaf"],
     )
     return p
 
@@ -195,7 +196,7 @@ def tune(
     def run(i_t):
         i, t = i_t
         params = trial_params(base_params, t)
-        est = gbt_estimator(params).setMinInstancesPerNode(int(t["min_leaf"]))
+        est = gbt_estimator(params)
         rows = training_rows(train, features, target, fill_value)
         pipe = Pipeline(stages=[VectorAssembler(inputCols=features, outputCol=FEATURES_VECTOR), est]).fit(rows)
         fm = FittedModel(pipe, features, params, 0)

@@ -14,20 +14,21 @@ from pyspark.sql import functions as F
 
 from featurescreen.config import ScreenConfig
 from featurescreen.functions.columns import as_double, col, numeric_columns
-from featurescreen.operators import binning, evaluation, model
+from featurescreen.operators import binning, evaluation, model, scorecard
 from featurescreen.operators.categories import category_woe
 from featurescreen.operators.counts import value_counts
 from featurescreen.operators.segments import partner_segment_summary as segment_summary
+from featurescreen.operators.split import split_membership
 from featurescreen.operators.split import split_without_id as split_by_values
 from featurescreen.operators.split import stratified_split as split_rows
 from featurescreen.operators.validate import validate_inputs as run_checks
 from featurescreen.functions.columns import to_long
-from featurescreen.plans.report import ModelRun, Report, fit_model, run_report
+from featurescreen.plans.report import ModelRun, Report, best_settings, fit_model, run_report, search_settings
 from featurescreen.plans.report import shap_importance as report_shap_importance
 from featurescreen.plans.report import shap_values as report_shap_values
 from featurescreen.plans.screen import Screen
 from featurescreen.sources import sinks
-from featurescreen.sources.tables import read_table, stream_table
+from featurescreen.sources.tables import load_table, read_table, stream_table
 
 ID = "app_id"
 LABEL = "target"
@@ -381,6 +382,27 @@ def screening_report_oot(spark: SparkSession, data_dir: str) -> DataFrame:
     return _named(spark, data_dir).iv_per_dataset()
 
 
+def three_dataset_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A run with train and test from one split of loan_apps and oot; compares every bin across all three.
+
+    Drop reasons, the model trained on train's rows, and its metrics, bands and lifts are written.
+    """
+    run_dir = sinks.new_run_dir(sinks.shared_root(spark), "three_dataset_report")
+    split_membership(_apps(spark, data_dir), ID, LABEL, BASE.test_size, BASE.seed).write.partitionBy("dataset").parquet(f"{run_dir}/split")
+    sides = spark.read.parquet(f"{run_dir}/split")
+    datasets = {side: sides.where(F.col("dataset") == side).drop("dataset") for side in ("train", "test")}
+    screen = Screen(spark, datasets={**datasets, "oot": _oot(spark, data_dir)}, cfg=BASE.with_(sections=("selection", "model")), reuse=True)
+    run_report(screen, run_dir)
+    return screen.bin_comparison()
+
+
+def screen_file(spark: SparkSession, path: str, cfg: ScreenConfig = BASE) -> Report:
+    """The default report on a sample given as the path of a CSV or Parquet file; the rows read are written once."""
+    run_dir = sinks.new_run_dir(sinks.shared_root(spark), "screen_file")
+    load_table(spark, path).write.parquet(f"{run_dir}/sample")
+    return run_report(Screen(spark, table=spark.read.parquet(f"{run_dir}/sample"), cfg=cfg, reuse=True), run_dir)
+
+
 # ----- uploads -------------------------------------------------------------------------------
 
 
@@ -452,7 +474,7 @@ def export_selected_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ----- model ---------------------------------------------------------------------------------
 
-_MODELS: dict[tuple, ModelRun] = {}
+_MODELS: dict[tuple, ModelRun | DataFrame] = {}
 
 
 def _version(spark: SparkSession, data_dir: str, name: str) -> object:
@@ -522,26 +544,67 @@ def model_evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.auc_ks(evaluation.ranked_scores(counts))
 
 
-def tune_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seeded random search of 10 settings; validation rows are a stratified 20% of training rows."""
-    from featurescreen.operators.split import split_membership
+def _trials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trials on loan_apps' labelled rows; one search serves a session until the table changes."""
+    key = ("trials", spark.sparkContext.applicationId, _version(spark, data_dir, "loan_apps"), BASE.model_params)
+    if key not in _MODELS:
+        _MODELS[key] = search_settings(_single(spark, data_dir), sinks.new_run_dir(sinks.shared_root(spark), "tune_model"))
+    return _MODELS[key]
 
-    screen = _single(spark, data_dir)
+
+def tune_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded random search of 10 settings, judged on a stratified 20% of training rows; the best is written for training."""
+    return _trials(spark, data_dir)
+
+
+def tuned_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AUC and KS of the default model and of one with the best settings found, on the same rows.
+
+    Both are fitted on all training rows. Their scores, the tuned model and its settings are written.
+    """
+    trials = _trials(spark, data_dir)
+    screen, default = _model_run(spark, data_dir)
+    run_dir = sinks.new_run_dir(sinks.shared_root(spark), "tuned_model_report")
+    tuned = fit_model(screen, f"{run_dir}/model", best_settings(trials, BASE.params))
+    tuned.params.write.parquet(f"{run_dir}/params")
+    both = default.scores.withColumn("model", F.lit("default")).unionByName(tuned.scores.withColumn("model", F.lit("tuned")))
+    both.write.partitionBy("model").parquet(f"{run_dir}/scores")
+    out = []
+    for name, run in (("default", default), ("tuned", tuned)):
+        scores = spark.read.parquet(f"{run_dir}/scores").where(F.col("model") == name)
+        trees = run.fitted.gbt
+        rate = trees.getFeatureSubsetStrategy()
+        used = {
+            "max_depth": F.lit(trees.getMaxDepth()), "n_trees": F.lit(trees.getMaxIter()), "step_size": F.lit(trees.getStepSize()), "row_rate": F.lit(trees.getSubsamplingRate()),
+            "col_rate": F.lit(1.0 if rate == "all" else float(rate)), "min_leaf": F.lit(float(trees.getMinInstancesPerNode())),
+        }
+        metrics = evaluation.auc_ks(evaluation.ranked_scores(evaluation.score_counts(scores, "score", LABEL)))
+        out.append(metrics.select(F.lit(name).alias("model"), "dataset", "n", "n_pos", "auc", "ks", *(v.alias(c) for c, v in used.items())))
+    return out[0].unionByName(out[1])
+
+
+def woe_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logistic scorecard on the weight of evidence of the selected features, with points for every bin.
+
+    The scorecard, every row's score on train (loan_apps) and oot, and AUC and KS are written.
+    """
+    screen = _single(spark, data_dir, BASE.with_(iv_upper=1.0))
     feats = screen.selected
-    labelled = _apps(spark, data_dir).where(F.col(LABEL).isin(0, 1))
-    parts = split_membership(labelled, ID, LABEL, 0.2, "tune").persist()
-    train = parts.where(F.col("dataset") == "train")
-    valid = parts.where(F.col("dataset") == "test")
-    rows = model.tune(train, valid, feats, LABEL, BASE.params, BASE.fill_value, BASE.n_trials, seed=42)
-    parts.unpersist()
-    out = spark.createDataFrame(
-        rows,
-        "trial int, max_depth int, n_trees int, step_size double, row_rate double, col_rate double, "
-        "min_leaf double, val_auc double, is_best boolean",
-    )
-    run_dir = sinks.new_run_dir(sinks.shared_root(spark), "tune_model")
-    out.where("is_best").write.parquet(f"{run_dir}/best")
-    return out
+    rows = screen.woe.where(F.col("dataset") == "train").select("feature", "bin", "woe").where(F.col("feature").isin(feats)).collect()
+    woe, cuts = {(r.feature, r.bin): r.woe for r in rows}, {r.feature: r.cuts for r in screen.cuts.collect()}
+    run_dir = sinks.new_run_dir(sinks.shared_root(spark), "woe_scorecard")
+    tables = {"train": _apps(spark, data_dir), "oot": _oot(spark, data_dir)}
+    parts = [df.select(F.lit(name).alias("dataset"), ID, LABEL, scorecard.woe_values(df, feats, cuts, woe, BASE.fill_value).alias("x")) for name, df in tables.items()]
+    patterns = parts[0].where(F.col(LABEL).isin(0, 1)).groupBy("x").agg(F.count("*").alias("n"), F.count_if(F.col(LABEL) == 1).alias("n_pos"))
+    patterns.write.parquet(f"{run_dir}/patterns")
+    weights = scorecard.fit_logistic(spark.read.parquet(f"{run_dir}/patterns"), len(feats))
+    own = dict(zip(feats, map(float, weights[1:])))
+    points = [(f, b, w, own[f], own[f] * w, float(weights[0])) for (f, b), w in sorted(woe.items())]
+    spark.createDataFrame(points, "feature string, bin int, woe double, coefficient double, points double, intercept double").write.parquet(f"{run_dir}/scorecard")
+    parts[0].unionByName(parts[1]).select("dataset", ID, LABEL, scorecard.probability(F.col("x"), weights).alias("score")).write.parquet(f"{run_dir}/scores")
+    counts = evaluation.score_counts(spark.read.parquet(f"{run_dir}/scores"), "score", LABEL)
+    evaluation.auc_ks(evaluation.ranked_scores(counts)).write.parquet(f"{run_dir}/metrics")
+    return spark.read.parquet(f"{run_dir}/scorecard")
 
 
 # ----- streams -------------------------------------------------------------------------------

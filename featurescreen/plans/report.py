@@ -13,7 +13,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from featurescreen.functions.columns import col
 from featurescreen.operators import binning, evaluation, model, shap
+from featurescreen.operators.split import split_membership, split_without_id
 from featurescreen.plans.screen import Screen
 from featurescreen.sources import sinks
 
@@ -35,19 +37,49 @@ class Report:
     notes: list[str] = field(default_factory=list)
 
 
-def fit_model(screen: Screen, model_dir: str | None) -> ModelRun | None:
-    """Fit the boosted trees on train's labelled rows and the selected features; None if none survive."""
+TRIALS = "trial int, max_depth int, n_trees int, step_size double, row_rate double, col_rate double, min_leaf double, val_auc double, is_best boolean"
+
+
+def search_settings(screen: Screen, out_dir: str) -> DataFrame:
+    """Try ``cfg.n_trials`` seeded settings of the trees on train alone and write one row for each.
+
+    A fifth of train's labelled rows, written like the rest before any fit, judges the others.
+    """
+    cfg = screen.cfg
+    rows = screen.stacked.where((F.col("dataset") == "train") & F.col(cfg.target).isin(0, 1)).drop("dataset")
+    parts = split_membership(rows, cfg.id_col, cfg.target, 0.2, "tune") if cfg.id_col else split_without_id(rows, cfg.target, 0.2, "tune")
+    parts.select("dataset", cfg.target, *map(col, screen.selected)).write.parquet(f"{out_dir}/rows")
+    parts = screen.spark.read.parquet(f"{out_dir}/rows")
+    train, valid = (parts.where(F.col("dataset") == side) for side in ("train", "test"))
+    found = model.tune(train, valid, screen.selected, cfg.target, cfg.params, cfg.fill_value, cfg.n_trials, seed=42)
+    screen.spark.createDataFrame(found, TRIALS).coalesce(1).write.parquet(f"{out_dir}/trials")
+    return screen.spark.read.parquet(f"{out_dir}/trials")
+
+
+def best_settings(trials: DataFrame, params: dict[str, object]) -> dict[str, object]:
+    """``params`` with the settings of the best trial."""
+    return model.trial_params(params, trials.where("is_best").first().asDict())
+
+
+def fit_model(screen: Screen, model_dir: str | None, params: dict[str, object] | None = None) -> ModelRun | None:
+    """Fit the boosted trees on train's labelled rows and the selected features; None if none survive.
+
+    The settings are ``params`` or the configured ones; with ``cfg.tune``, those of the best trial.
+    """
     cfg = screen.cfg
     feats = screen.selected
     if not feats:
         return None
+    params = params or cfg.params
+    if cfg.tune:
+        params = best_settings(search_settings(screen, sinks.new_run_dir(sinks.shared_root(screen.spark), "tuning")), params)
     train = screen.stacked.where(F.col("dataset") == "train")
-    fitted = model.fit(train, feats, cfg.target, cfg.params, cfg.fill_value)
+    fitted = model.fit(train, feats, cfg.target, params, cfg.fill_value)
     if model_dir:
         model.save(fitted, model_dir)
     keep = ["dataset"] + ([cfg.id_col] if cfg.id_col else []) + [cfg.target]
     scores = model.score(fitted, screen.stacked, keep, cfg.fill_value)
-    params = model.param_table(screen.spark, fitted, cfg.params, len(feats), fitted.n_train_rows)
+    params = model.param_table(screen.spark, fitted, params, len(feats), fitted.n_train_rows)
     return ModelRun(fitted, scores, params)
 
 

@@ -278,6 +278,18 @@ class Screen:
             "dataset", "feature", F.col("n").cast("long"), F.col("n_pos").cast("long"), "iv", "train_rank"
         )
 
+    def bin_comparison(self) -> DataFrame:
+        """Rows, share and positive rate of every bin in every dataset, empty ones included, with train's rank."""
+        binned = self.woe.select("dataset", "feature", "bin", "n", "n_pos")
+        ranks = binning.rank_binned_features(self.woe, self.dataset_names).select("feature", "rank")
+        # Every feature covers all labelled rows of a dataset, so any one has its totals.
+        totals = binned.where(F.col("feature") == self.features[0]).groupBy("dataset").agg(F.sum("n").alias("rows"), F.sum("n_pos").alias("positives"))
+        names = F.explode(F.array(*map(F.lit, self.dataset_names))).alias("dataset")
+        grid = binned.select("feature", "bin").distinct().select("feature", "bin", names)
+        out = grid.join(binned, ["dataset", "feature", "bin"], "left").na.fill(0, ["n", "n_pos"]).join(totals, "dataset").join(ranks, "feature")
+        rate = lambda a, b: F.try_divide(F.col(a).cast("double"), F.col(b).cast("double"))
+        return out.select("feature", "bin", "dataset", "rank", "n", "n_pos", rate("n", "rows").alias("share"), rate("n_pos", "n").alias("pos_rate"), rate("positives", "rows").alias("base_rate"))
+
     # ----- correlation and selection -------------------------------------------------------
 
     @cached_property

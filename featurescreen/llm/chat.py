@@ -24,8 +24,13 @@ def kind_of(value: Column) -> Column:
 
 
 def canonical(entries: Column) -> Column:
-    """A JSON object from (key, value) entries, keys in order and without spaces between; values are JSON texts."""
-    parts = F.transform(F.array_sort(entries), lambda e: F.concat(quoted(e["key"]), F.lit(":"), F.trim(e["value"])))
+    """A JSON object from (key, value) entries, keys in order and without spaces between; values are JSON texts.
+
+    That holds at every depth, as a variant keeps the fields of an object in order. A value that isn't
+    proper JSON is only trimmed.
+    """
+    plain = lambda v: F.coalesce(F.to_json(F.try_parse_json(v)), F.trim(v))
+    parts = F.transform(F.array_sort(entries), lambda e: F.concat(quoted(e["key"]), F.lit(":"), plain(e["value"])))
     return F.concat(F.lit("{"), F.concat_ws(",", parts), F.lit("}"))
 
 

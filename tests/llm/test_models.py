@@ -8,8 +8,9 @@ import random
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from featurescreen.llm.chat import format_chats
+from featurescreen.llm.chat import canonical, format_chats
 from featurescreen.llm.language_model import score_texts
 from featurescreen.llm.top_k import top_k
 from featurescreen.llm.toxicity import ToxicityModel, fit_toxicity, maximal_segments, score_toxicity
@@ -85,3 +86,11 @@ def test_chat_records(spark):
     assert said[3]["result"] == "3.5" and said[3]["arguments"] == {"x": 1, "y": 2.5}
     assert json.loads(got[2].messages) == [{"content": "x", "role": None}]
     assert set(got) == {1, 2}
+
+
+def test_arguments_are_canonical_at_every_depth(spark):
+    # Made-up arguments; the last isn't proper JSON.
+    given = [("b", ' {"z": [1, {"y":2 , "a": "x \\"q"}], "c": null} '), ("a", " 7 "), ("é", '"t  u"'), ("x", " {oops ")]
+    df = spark.createDataFrame([(given,)], "entries array<struct<key: string, value: string>>")
+    got = df.select(canonical(F.col("entries")).alias("json")).first().json
+    assert got == '{"a":7,"b":{"c":null,"z":[1,{"a":"x \\"q","y":2}]},"x":{oops,"é":"t  u"}'

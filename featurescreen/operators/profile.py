@@ -212,15 +212,25 @@ def approx_column_profile(df: DataFrame, columns: list[str], accuracy: int = 100
     return out
 
 
-def constant_columns(vc: DataFrame, features: list[str]) -> DataFrame:
-    """Numeric features holding exactly one distinct non-missing value, with that value."""
-    return (
-        vc.where(F.col("feature").isin(features) & F.col("value").isNotNull() & (F.col("n") > 0))
-        .groupBy("feature")
-        .agg(F.count(F.lit(1)).alias("_k"), F.min("value").alias("value"))
-        .where(F.col("_k") == 1)
-        .select("feature", "value")
-    )
+def column_facts(df: DataFrame, columns: list[str]) -> DataFrame:
+    """(feature, is_numeric, position, missing_rate, low, high, n_unique) from one wide aggregation.
+
+    Only a row for each task is shuffled. ``n_unique`` is 0 or 1 where that is certain from the least and
+    greatest value, else NULL; text columns have neither.
+    """
+    aggs, facts = [F.count("*").alias("rows")], []
+    for k, c in enumerate(columns):
+        numeric = is_numeric(df.schema[c].dataType)
+        v = as_double(df, c) if numeric else col(c)
+        aggs.append(F.count(v).alias(f"n{k}"))
+        low = high = F.lit(None).cast("double")
+        if numeric:
+            aggs += [F.min(v).alias(f"low{k}"), F.max(v).alias(f"high{k}")]
+            low, high = F.col(f"low{k}"), F.col(f"high{k}")
+        rate = F.try_divide((F.col("rows") - F.col(f"n{k}")).cast("double"), F.col("rows").cast("double"))
+        unique = F.when(F.col(f"n{k}") == 0, 0).when(low == high, 1)
+        facts.append(F.struct(F.lit(c).alias("feature"), F.lit(numeric).alias("is_numeric"), F.lit(k + 1).alias("position"), rate.alias("missing_rate"), low.alias("low"), high.alias("high"), unique.alias("n_unique")))
+    return df.agg(*aggs).select(F.inline(F.array(*facts)))
 
 
 def target_distribution(df: DataFrame, target: str) -> DataFrame:

@@ -23,7 +23,7 @@ def candidate_features(profile: DataFrame, exclude: list[str], empty_threshold:
     keep = profile.where(
         F.col("is_numeric")
         & ~F.col("feature").isin(exclude)
-        & (F.col("n_unique") != 1)
+        & ~F.col("n_unique").eqNullSafe(1)
         & (F.col("missing_rate") < F.lit(empty_threshold))
     )
     # One row per column: the window orders a schema-sized table.

@@ -175,6 +175,11 @@ class Screen:
         )
         return self.local(p)
 
+    @cached_property
+    def facts(self) -> DataFrame:
+        """What selection asks of each column, without counting values: numeric, constant, share missing."""
+        return self.local(profile.column_facts(self.base, self.columns))
+
     def column_profile(self) -> DataFrame:
         """The full profile, exact quartiles included."""
         base = self.base if not self.named else self.raw["train"]
@@ -185,10 +190,10 @@ class Screen:
         return self.profile.select("feature", "kind", "n_unique")
 
     def constant_columns(self) -> DataFrame:
-        return profile.constant_columns(self.profile_vc, self.features)
+        return self.facts.where(F.col("feature").isin(self.features) & (F.col("n_unique") == 1)).select("feature", F.col("low").alias("value"))
 
     def high_missing_columns(self) -> DataFrame:
-        return self.profile.where(F.col("missing_rate") >= F.lit(self.cfg.empty_threshold)).select(
+        return self.facts.where(F.col("missing_rate") >= F.lit(self.cfg.empty_threshold)).select(
             "feature", "missing_rate"
         )
 
@@ -325,11 +330,11 @@ class Screen:
 
     @cached_property
     def candidates(self) -> list[str]:
-        rows = selection.candidate_features(self.profile, [self.cfg.target], self.cfg.empty_threshold).collect()
+        rows = selection.candidate_features(self.facts, [self.cfg.target], self.cfg.empty_threshold).collect()
         return [r["feature"] for r in sorted(rows, key=lambda r: r["position"])]
 
     def candidate_features(self) -> DataFrame:
-        return selection.candidate_features(self.profile, [self.cfg.target], self.cfg.empty_threshold)
+        return selection.candidate_features(self.facts, [self.cfg.target], self.cfg.empty_threshold)
 
     @cached_property
     def iv_map(self) -> dict[str, float]:

@@ -1,8 +1,9 @@
 """What each quality filter removes, loses and repeats, for every order of applying them.
 
 Each filter has a stored table of the documents that fail it. Anti-joins with those tables leave the
-survivors of a set of filters; what one more filter removes, which of its failures are already gone
-and which labelled documents go with them follow from the survivors before and after it.
+survivors of a set of filters; what one more filter removes, and which labelled documents go with
+that, follows from the survivors before and after it. Semi-joins count all that fail a filter, and so
+those of its failures that are gone already.
 """
 
 from __future__ import annotations
@@ -71,6 +72,13 @@ def survivor_counts(rows: DataFrame, failed: DataFrame, work: Workspace) -> Data
     return work.save(out, "counts")
 
 
+def failure_counts(rows: DataFrame, failed: DataFrame) -> DataFrame:
+    """(part, bit, fails): documents in the failing table of each filter, whichever others they fail."""
+    each = rows.select("row", "part", F.explode(F.sequence(F.lit(0), F.lit(len(FILTERS) - 1))).alias("next"))
+    found = each.join(failed, (each["row"] == failed["row"]) & (each["next"] == failed["filter"]), "left_semi")
+    return found.groupBy("part", F.expr("shiftleft(1, next)").alias("bit")).agg(F.count("*").alias("fails"))
+
+
 def filter_audit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", part_col: str = "lang") -> DataFrame:
     """Counts for each part, order of the filters in `FILTERS`, and step of that order.
 
@@ -97,6 +105,7 @@ def filter_audit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     marks = labels.groupBy(F.col("doc_id").alias("id")).agg(F.bool_or(F.col("quality") == 1).alias("good"), F.bool_or(F.col("toxic") == 1).alias("toxic"))
     labelled = work.save(rows.select("row", "id", "part").join(marks, "id", "left").select("row", "part", "good", "toxic"), "labelled")
     counts = survivor_counts(labelled, failed, work)
+    fails = work.save(failure_counts(labelled, failed), "failures")
 
     steps = []
     for order in permutations(FILTERS):
@@ -118,7 +127,7 @@ def filter_audit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     alone = found.where(F.col("after") == everything).select("part", "bit", F.col("removed").alias("unique_fails"))
     fails = found.where("before = 0").select("part", "bit", F.col("removed").alias("fails"))
     orders = docs.sparkSession.createDataFrame(steps, "filter_order string, step int, before int, after int, bit int")
-    result = orders.join(found, ["before", "after", "bit"]).join(alone, ["part", "bit"]).join(fails, ["part", "bit"])
+    result = orders.join(found, ["before", "after", "bit"]).join(alone, ["part", "bit"]).join(fails, ["part", "bit"], "left").na.fill(0, ["fails"])
     total = result.groupBy("part", "bit").agg(F.sum("removed").alias("shapley"))
     return result.join(total, ["part", "bit"]).select(
         "part", "filter_order", "step", "kept", "removed", (F.col("fails") - F.col("removed")).alias("redundant"), "unique_fails", "good_lost", "toxic_lost", "shapley"

@@ -1,12 +1,11 @@
 """Path-dependent tree Shapley values for the boosted-tree model, computed on the executors.
 
-The algorithm is the polynomial-time TreeSHAP of Lundberg et al. (2020), with the training rows
+The values are those of path-dependent TreeSHAP (Lundberg et al., 2020), with the training rows
 reaching each node (``rawCount``) as its cover. The trees (trees x nodes, bounded by the tree count
 and depth) travel to the tasks inside the function; rows stream through ``mapInPandas`` in Arrow
-batches. A leaf adds to the Shapley value of each distinct feature on its path an amount that
-depends only on which of those features' path conditions the row meets, so per leaf there are at
-most 2^depth cases. Their weights are solved once per tree with the path algorithm below, and a
-batch is then scored with a few vectorised numpy operations per leaf.
+batches. On the way down a tree, each distinct feature of the path carries its share of the cover
+and which rows meet its conditions. A leaf turns these into weights by a short exact quadrature, so
+a batch costs leaves times depth squared, however deep the trees are.
 
 The model's probability is ``1 / (1 + exp(-2 m))`` with ``m`` the weighted sum of tree outputs, so
 log-odds are ``2 m``: every tree's values are scaled by twice its weight.
@@ -20,6 +19,8 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 
+BLOCK = 4096  # rows scored together, which bounds memory
+
 
 @dataclass
 class Tree:
@@ -31,10 +32,6 @@ class Tree:
     cover: np.ndarray
     scale: float  # 2 x tree weight: converts tree output to log-odds
 
-    @property
-    def internal(self) -> np.ndarray:
-        return np.nonzero(self.left >= 0)[0]
-
     def expected(self) -> float:
         leaves = self.left < 0
         return float(np.sum(self.cover[leaves] * self.value[leaves]) / self.cover[0])
@@ -63,134 +60,50 @@ def trees_from_rows(rows: list[dict]) -> list[Tree]:
     return out
 
 
-def _extend(path: list[list[float]], pz: float, po: float, pi: int) -> list[list[float]]:
-    path = [p[:] for p in path]
-    n = len(path)
-    path.append([pi, pz, po, 1.0 if n == 0 else 0.0])
-    for i in range(n - 1, -1, -1):
-        path[i + 1][3] += po * path[i][3] * (i + 1) / (n + 1)
-        path[i][3] = pz * path[i][3] * (n - i) / (n + 1)
-    return path
-
-
-def _unwind(path: list[list[float]], i: int) -> list[list[float]]:
-    path = [p[:] for p in path]
-    n = len(path) - 1
-    one, zero = path[i][2], path[i][1]
-    carry = path[n][3]
-    for j in range(n - 1, -1, -1):
-        if one != 0:
-            t = path[j][3]
-            path[j][3] = carry * (n + 1) / ((j + 1) * one)
-            carry = t - path[j][3] * zero * (n - j) / (n + 1)
-        else:
-            path[j][3] = path[j][3] * (n + 1) / (zero * (n - j))
-    for j in range(i, n):
-        path[j][0], path[j][1], path[j][2] = path[j + 1][0], path[j + 1][1], path[j + 1][2]
-    return path[:n]
-
-
-def tree_shap(tree: Tree, goes_left: dict[int, bool], n_features: int) -> np.ndarray:
-    """Shapley values of one tree for one branch pattern (node -> goes left), in tree output units."""
-    phi = np.zeros(n_features)
-
-    def recurse(node: int, path, pz: float, po: float, pi: int) -> None:
-        path = _extend(path, pz, po, pi)
-        if tree.left[node] < 0:
-            for i in range(1, len(path)):
-                w = sum(p[3] for p in _unwind(path, i))
-                phi[int(path[i][0])] += w * (path[i][2] - path[i][1]) * tree.value[node]
-            return
-        f = int(tree.feature[node])
-        hot, cold = (tree.left[node], tree.right[node]) if goes_left[node] else (tree.right[node], tree.left[node])
-        iz, io = 1.0, 1.0
-        k = next((idx for idx in range(1, len(path)) if int(path[idx][0]) == f), None)
-        if k is not None:
-            iz, io = path[k][1], path[k][2]
-            path = _unwind(path, k)
-        c = tree.cover[node]
-        recurse(int(hot), path, iz * tree.cover[hot] / c, io, f)
-        recurse(int(cold), path, iz * tree.cover[cold] / c, 0.0, f)
-
-    recurse(0, [], 1.0, 1.0, -1)
-    return phi
-
-
-@dataclass
-class LeafTable:
-    value: float
-    features: list[int]  # distinct features on the path, in first-visit order
-    zero: list[float]  # product of cover ratios of each feature's splits on the path
-    conditions: list[list[tuple[int, bool]]]  # per feature: (internal node, must go left)
-    weights: np.ndarray  # (2^k cases, k): summed unwound path weights per case and feature
-
+def leaf_weights(zero: np.ndarray, met: np.ndarray) -> np.ndarray:
+    """Weight of every path feature at one leaf: (features, rows), for cover ratios ``zero`` and ``met`` conditions.
 
-def _path_weights(zero: list[float], ones: list[float]) -> list[float]:
-    """Summed unwound weights of each path feature, for given zero and one fractions."""
-    path = _extend([], 1.0, 1.0, -1)
-    for k, (z, o) in enumerate(zip(zero, ones)):
-        path = _extend(path, z, o, k)
-    return [sum(p[3] for p in _unwind(path, i)) for i in range(1, len(path))]
+    Subsets of the other features count by their size, s!(k-1-s)!/k!, which is the integral of
+    t^s (1-t)^(k-1-s). Their sum is thus the integral of a product with one factor per other feature,
+    a polynomial that Gauss-Legendre nodes integrate exactly.
+    """
+    k = len(zero)
+    nodes, weights = np.polynomial.legendre.leggauss((k + 1) // 2)
+    t = ((nodes + 1) / 2)[:, None, None]
+    factor = (1 - t) * zero[None, :, None] + t * met[None]
+    others = np.ones_like(factor)
+    others[:, 1:] = np.cumprod(factor[:, :-1], axis=1)
+    others[:, :-1] *= np.cumprod(factor[:, :0:-1], axis=1)[:, ::-1]
+    return np.tensordot(weights / 2, others, 1)
 
 
-def leaf_tables(tree: Tree) -> list[LeafTable]:
-    """Every leaf of a tree with its path features and the weight of each case of met conditions."""
-    out = []
+def add_tree(tree: Tree, x: np.ndarray, total: np.ndarray) -> None:
+    """Add one tree's log-odds Shapley values for the rows of ``x`` to ``total`` (features, rows)."""
 
-    def walk(node: int, feats: dict[int, list], order: list[int]) -> None:
+    def walk(node: int, path: dict[int, tuple[float, np.ndarray]]) -> None:
         if tree.left[node] < 0:
-            zero = [feats[f][0] for f in order]
-            conds = [feats[f][1] for f in order]
-            k = len(order)
-            weights = np.zeros((2**k, k))
-            for case in range(2**k):
-                ones = [float((case >> j) & 1) for j in range(k)]
-                weights[case] = _path_weights(zero, ones) if k else []
-            out.append(LeafTable(float(tree.value[node]), list(order), zero, conds, weights))
+            if path:
+                zero = np.array([z for z, _ in path.values()])
+                met = np.array([m for _, m in path.values()], dtype=float)
+                total[list(path)] += tree.scale * tree.value[node] * (met - zero[:, None]) * leaf_weights(zero, met)
             return
         f = int(tree.feature[node])
-        for child, left in ((int(tree.left[node]), True), (int(tree.right[node]), False)):
-            ratio = tree.cover[child] / tree.cover[node]
-            nf = {g: [v[0], list(v[1])] for g, v in feats.items()}
-            norder = list(order)
-            if f in nf:
-                nf[f][0] *= ratio
-                nf[f][1].append((node, left))
-            else:
-                nf[f] = [ratio, [(node, left)]]
-                norder.append(f)
-            walk(child, nf, norder)
-
-    walk(0, {}, [])
-    return out
+        zero, met = path.get(f, (1.0, np.ones(len(x), dtype=bool)))
+        # Same rule as the learner: a value at or below the threshold goes left.
+        goes_left = x[:, f] <= tree.threshold[node]
+        for child, taken in ((int(tree.left[node]), goes_left), (int(tree.right[node]), ~goes_left)):
+            walk(child, path | {f: (zero * tree.cover[child] / tree.cover[node], met & taken)})
+
+    walk(0, {})
 
 
-def shap_matrix(trees: list[Tree], x: np.ndarray, tables: list[list[LeafTable]] | None = None) -> tuple[np.ndarray, float]:
+def shap_matrix(trees: list[Tree], x: np.ndarray) -> tuple[np.ndarray, float]:
     """(rows x features) log-odds Shapley values and the base value for a batch of filled rows."""
-    n, m = x.shape
-    total = np.zeros((n, m))
-    base = 0.0
-    tables = tables if tables is not None else [leaf_tables(t) for t in trees]
-    for tree, leaves in zip(trees, tables):
-        base += tree.scale * tree.expected()
-        if tree.left[0] < 0:
-            continue
-        # Same rule as the learner: a value at or below the threshold goes left.
-        inner = tree.internal
-        goes_left = {int(j): x[:, tree.feature[j]] <= tree.threshold[j] for j in inner}
-        for leaf in leaves:
-            case = np.zeros(n, dtype=np.int64)
-            met = []
-            for k, conds in enumerate(leaf.conditions):
-                ok = np.ones(n, dtype=bool)
-                for node, left in conds:
-                    ok &= goes_left[node] if left else ~goes_left[node]
-                met.append(ok)
-                case |= ok.astype(np.int64) << k
-            for k, f in enumerate(leaf.features):
-                one = met[k].astype(float)
-                total[:, f] += tree.scale * leaf.value * (one - leaf.zero[k]) * leaf.weights[case, k]
-    return total, base
+    total = np.zeros((x.shape[1], x.shape[0]))
+    for at in range(0, len(x), BLOCK):
+        for tree in trees:
+            add_tree(tree, x[at : at + BLOCK], total[:, at : at + BLOCK])
+    return total.T, sum(tree.scale * tree.expected() for tree in trees)
 
 
 def shap_rows(trees: list[Tree], features: list[str], keep: list[str]):
@@ -198,12 +111,11 @@ def shap_rows(trees: list[Tree], features: list[str], keep: list[str]):
     shap, base_value) rows out."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tables = [leaf_tables(t) for t in trees]
         for pdf in batches:
             if pdf.empty:
                 continue
             x = pdf[features].to_numpy(dtype=float)
-            phi, base = shap_matrix(trees, x, tables)
+            phi, base = shap_matrix(trees, x)
             n, m = x.shape
             out = {k: np.repeat(pdf[k].to_numpy(), m) for k in keep}
             out["feature"] = np.tile(np.array(features, dtype=object), n)
@@ -213,39 +125,3 @@ def shap_rows(trees: list[Tree], features: list[str], keep: list[str]):
             yield pd.DataFrame(out)
 
     return run
-
-
-def brute_force_shap(trees: list[Tree], row: np.ndarray) -> np.ndarray:
-    """Exact Shapley values by enumerating feature subsets with the path-dependent value function.
-
-    Exponential in the feature count: a reference for tests on small models.
-    """
-    from itertools import combinations
-    from math import factorial
-
-    m = len(row)
-
-    def cond_value(tree: Tree, present: set[int]) -> float:
-        def go(node: int) -> float:
-            if tree.left[node] < 0:
-                return tree.value[node]
-            f = int(tree.feature[node])
-            if f in present:
-                nxt = tree.left[node] if row[f] <= tree.threshold[node] else tree.right[node]
-                return go(int(nxt))
-            lc, rc = int(tree.left[node]), int(tree.right[node])
-            return (tree.cover[lc] * go(lc) + tree.cover[rc] * go(rc)) / tree.cover[node]
-
-        return go(0)
-
-    def total(present: set[int]) -> float:
-        return sum(t.scale * cond_value(t, present) for t in trees)
-
-    phi = np.zeros(m)
-    for i in range(m):
-        others = [j for j in range(m) if j != i]
-        for k in range(len(others) + 1):
-            for s in combinations(others, k):
-                w = factorial(k) * factorial(m - k - 1) / factorial(m)
-                phi[i] += w * (total(set(s) | {i}) - total(set(s)))
-    return phi

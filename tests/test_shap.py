@@ -11,6 +11,24 @@ import pytest
 from featurescreen.operators import model, shap
 
 
+def subset_shap(trees, row):
+    """Shapley values by definition: the worth of every subset of features, with the rest averaged by cover."""
+    m = len(row)
+
+    def worth(tree, present, node=0):
+        left, right = int(tree.left[node]), int(tree.right[node])
+        if left < 0:
+            return tree.value[node]
+        f = int(tree.feature[node])
+        if present >> f & 1:
+            return worth(tree, present, left if row[f] <= tree.threshold[node] else right)
+        return (tree.cover[left] * worth(tree, present, left) + tree.cover[right] * worth(tree, present, right)) / tree.cover[node]
+
+    worths = [sum(t.scale * worth(t, s) for t in trees) for s in range(2**m)]
+    share = [math.factorial(k) * math.factorial(m - k - 1) / math.factorial(m) for k in range(m)]
+    return np.array([sum(share[s.bit_count()] * (worths[s | 1 << i] - worths[s]) for s in range(2**m) if not s >> i & 1) for i in range(m)])
+
+
 @pytest.fixture(scope="module")
 def fitted(spark, tmp_path_factory):
     rng = random.Random(3)
@@ -37,7 +55,7 @@ def test_additivity_and_brute_force(spark, fitted):
         logit = math.log(r["score"] / (1 - r["score"]))
         assert base + phi[i].sum() == pytest.approx(logit, abs=1e-6)
     for i in range(5):
-        assert phi[i] == pytest.approx(shap.brute_force_shap(trees, x[i]), abs=1e-9)
+        assert phi[i] == pytest.approx(subset_shap(trees, x[i]), abs=1e-9)
 
 
 def test_unused_feature_gets_zero(spark, fitted):
@@ -51,15 +69,40 @@ def test_unused_feature_gets_zero(spark, fitted):
             assert np.all(phi[:, j] == 0)
 
 
-def test_leaf_tables_agree_with_recursive_algorithm(spark, fitted):
-    fm, df = fitted
-    trees = shap.trees_from_rows([r.asDict() for r in model.tree_table(spark, fm).collect()])
-    rows = df.orderBy("id").limit(25).collect()
-    x = np.array([[r["a"], r["b"], -9999.0 if r["c"] is None else r["c"]] for r in rows])
+def random_tree(rng, depth, n_features):
+    """A full tree of the given depth with random splits; a path may split on a feature more than once."""
+    n, inner = 2 ** (depth + 1) - 1, 2**depth - 1
+    node = np.arange(n)
+    left, right = (np.where(node < inner, 2 * node + k, -1) for k in (1, 2))
+    cover = np.zeros(n)
+    cover[inner:] = rng.integers(1, 50, n - inner)
+    for j in range(inner - 1, -1, -1):
+        cover[j] = cover[left[j]] + cover[right[j]]
+    return shap.Tree(left, right, rng.integers(0, n_features, n), rng.random(n), rng.normal(size=n), cover, 0.7)
+
+
+@pytest.mark.parametrize("depth,n_features", [(0, 2), (1, 1), (4, 3), (10, 9)])
+def test_deep_trees_match_subset_enumeration(depth, n_features):
+    rng = np.random.default_rng(depth)
+    trees = [random_tree(rng, depth, n_features)]
+    x = rng.random((3, n_features))
     phi, _ = shap.shap_matrix(trees, x)
-    for i in range(len(x)):
-        ref = np.zeros(3)
-        for t in trees:
-            pattern = {int(j): bool(x[i, t.feature[j]] <= t.threshold[j]) for j in t.internal}
-            ref += t.scale * shap.tree_shap(t, pattern, 3)
-        assert phi[i] == pytest.approx(ref, abs=1e-9)
+    for row, got in zip(x, phi):
+        assert got == pytest.approx(subset_shap(trees, row), abs=1e-10)
+
+
+def test_cost_does_not_double_with_each_level_of_a_path():
+    """A path of 60 different features has 2^60 cases of met conditions."""
+    depth = 60
+    n = 2 * depth + 1
+    left, right = -np.ones(n, dtype=int), -np.ones(n, dtype=int)
+    left[: 2 * depth : 2], right[: 2 * depth : 2] = np.arange(1, n, 2), np.arange(2, n, 2)
+    cover = np.array([depth + 1 - (j + 1) // 2 if j % 2 == 0 else 1 for j in range(n)], dtype=float)
+    tree = shap.Tree(left, right, np.arange(n) // 2, np.full(n, 0.5), np.arange(n, dtype=float), cover, 1.0)
+    x = np.random.default_rng(1).random((200, depth))
+    phi, base = shap.shap_matrix([tree], x)
+    for row, got in zip(x, phi):
+        node = 0
+        while left[node] >= 0:
+            node = left[node] if row[node // 2] <= 0.5 else right[node]
+        assert base + got.sum() == pytest.approx(tree.value[node])

@@ -16,6 +16,7 @@ from featurescreen.config import ChiMergeConfig
 from featurescreen.functions.columns import is_missing, to_long
 from featurescreen.functions.stats import bin_index, bin_iv, ratio, woe
 from featurescreen.operators.counts import feature_frame
+from featurescreen.operators.order_statistics import exact_quantiles
 from featurescreen.operators.ranks import quantile_hits, running_totals
 
 CUTS_SCHEMA = "feature string, cuts array<double>, n_bins int"
@@ -59,6 +60,22 @@ def equal_freq_cuts(
     return _complete(vc.sparkSession, features, cuts)
 
 
+def refined_equal_freq_cuts(df_long: DataFrame, features: list[str], nbins: int, fill_value: float) -> DataFrame:
+    """The cuts of `equal_freq_cuts` from (feature, value) rows, without counting every distinct value.
+
+    Quantiles come from histogram refinement. Values are listed only for features that have few.
+    """
+    usable = df_long.where(~is_missing(F.col("value"), fill_value)).select("feature", (F.col("value") + 0.0).alias("value"))
+    facts = usable.groupBy("feature").agg(F.approx_count_distinct("value", 0.01).alias("about"), F.max("value").alias("vmax"))
+    # One row per feature; counts this small are all but exact, and twice the limit leaves room.
+    few = facts.where(F.col("about") <= 2 * nbins).select("feature")
+    listed = usable.join(F.broadcast(few), "feature", "left_semi").groupBy("feature").agg(F.collect_set("value").alias("values"))
+    quantiles = exact_quantiles(usable, ["feature"], nbins).groupBy("feature").agg(F.collect_set("value").alias("quantiles"))
+    found = facts.join(quantiles, "feature").join(listed.where(F.size("values") <= nbins), "feature", "left")
+    cuts = F.array_sort(F.filter(F.coalesce("values", "quantiles"), lambda v: v < F.col("vmax")))
+    return _complete(df_long.sparkSession, features, found.select("feature", cuts.alias("cuts")))
+
+
 def approx_equal_freq_cuts(
     df_long: DataFrame, features: list[str], nbins: int, fill_value: float, accuracy: int = 1000
 ) -> DataFrame:

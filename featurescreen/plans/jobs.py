@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurescreen.config import ScreenConfig
-from featurescreen.functions.columns import as_double, col, numeric_columns
-from featurescreen.operators import binning, evaluation, model, scorecard
+from featurescreen.functions.columns import as_double, col, label_ok, numeric_columns
+from featurescreen.operators import binning, evaluation, model, scorecard, sketches
 from featurescreen.operators.categories import category_woe
 from featurescreen.operators.counts import value_counts
 from featurescreen.operators.segments import partner_segment_summary as segment_summary
@@ -176,7 +176,10 @@ def class_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def equal_freq_bins(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _single(spark, data_dir).cuts
+    """Exact cuts alone: nothing else needs value counts here, so none are shuffled."""
+    s = _single(spark, data_dir)
+    labelled = to_long(s.base, s.features, LABEL).where(label_ok(F.col("_label")))
+    return binning.refined_equal_freq_cuts(labelled, s.features, BASE.nbins, BASE.fill_value)
 
 
 def approx_equal_freq_bins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -270,6 +273,22 @@ def monthly_information_value(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def monthly_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distribution of each feature per application month (UTC), from sketches stored per day.
+
+    The later sample is added to the stored days of the first one, whose rows aren't read again.
+    """
+    from featurescreen.streaming.monitors import utc_date
+
+    features, day = _single(spark, data_dir).features, utc_date(F.col("applied_at"))
+    path = sinks.new_run_dir(sinks.shared_root(spark), "feature-sketches")
+    for batch, rows in (("development", _apps(spark, data_dir)), ("later", _oot(spark, data_dir))):
+        sketches.store_sketches(sketches.feature_sketches(rows, features, day), path, batch)
+    merged = sketches.merged_quantiles(sketches.stored_sketches(spark, path), F.trunc("day", "month"), [0.05, 0.25, 0.5, 0.75, 0.95])
+    shares = [F.get("quantiles", F.lit(k)).alias(name) for k, name in enumerate(("p05", "q25", "median", "q75", "p95"))]
+    return merged.select(F.col("period").alias("month"), "feature", "n_rows", "n_missing", "min", *shares, "max")
+
+
 # ----- correlation and selection -------------------------------------------------------------
 
 

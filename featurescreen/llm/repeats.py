@@ -161,8 +161,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     found = work.save(texts.select("key", "text").mapInArrow(find, "key long, first long, more short, gram long, content long"), "runs")
     grams = found.groupBy("gram").agg(F.count("*").alias("n"), F.min("content").alias("a"), F.max("content").alias("b")).where("n > 1")
-    shared = work.save(found.join(grams.select("gram", (F.col("a") != F.col("b")).alias("mixed")), "gram"), "shared")
+    # Written first, so that the join has shuffles of its own and Spark can split a gram that many runs share.
+    grams = work.save(grams.select("gram", (F.col("a") != F.col("b")).alias("mixed")), "grams")
+    shared = work.save(found.join(grams, "gram"), "shared")
     work.discard("runs")
+    work.discard("grams")
     whole = shared.where("not mixed").select("key", "first", (F.col("first") + F.col("more")).alias("last"))
 
     # Runs whose gram also stands in different text: one of each content is refined, at first to

@@ -89,7 +89,8 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     likely = work.save(likely, "likely")
     names = likely.select("row", "id", "text_sha256").join(text_names(work, likely.select("row", "body"), block_bytes), "row")
     names = work.save(names, "identities")
-    groups = names.groupBy("level", "name").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
+    # Written first, so that the join has shuffles of its own and Spark can split a large group of copies.
+    groups = work.save(names.groupBy("level", "name").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size")), "groups")
     copies = names.join(groups, ["level", "name"]).select("id", "keep_id", "group_size", "text_sha256")
     kept = F.col("id").eqNullSafe(F.col("keep_id"))
     return alone.union(copies).select(F.col("id").alias(id_col), "keep_id", "group_size", kept.alias("kept"), "text_sha256")

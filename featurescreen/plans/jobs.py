@@ -639,11 +639,11 @@ def stream_upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(spark, f"{run_dir}/lines", run_dir)
 
 
-def _monitor(spark: SparkSession, data_dir: str, job: str, agg: DataFrame, *settings: object) -> str:
+def _monitor(spark: SparkSession, data_dir: str, job: str, agg: DataFrame, keys: list[str], *settings: object) -> str:
     from featurescreen.streaming import monitors
 
-    run_dir = sinks.stream_dir(sinks.shared_root(spark), job, data_dir, agg.schema.simpleString(), *settings)
-    monitors.run(agg, f"{run_dir}/log", f"{run_dir}/checkpoint", job)
+    run_dir = sinks.stream_dir(sinks.shared_root(spark), job, data_dir, agg.schema.simpleString(), "with snapshots", *settings)
+    monitors.run(agg, f"{run_dir}/log", f"{run_dir}/checkpoint", job, keys)
     return f"{run_dir}/log"
 
 
@@ -652,7 +652,7 @@ def stream_daily_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     from featurescreen.streaming import monitors
 
     stream = stream_table(spark, data_dir, "loan_apps")
-    log = _monitor(spark, data_dir, "stream_daily_label_counts", monitors.daily_label_counts_agg(stream, "applied_at", LABEL))
+    log = _monitor(spark, data_dir, "stream_daily_label_counts", monitors.daily_label_counts_agg(stream, "applied_at", LABEL), ["applied_date"])
     return monitors.daily_label_counts_result(spark, log)
 
 
@@ -662,7 +662,7 @@ def stream_policy_score_monitor(spark: SparkSession, data_dir: str) -> DataFrame
 
     stream = stream_table(spark, data_dir, "loan_apps")
     agg = monitors.policy_score_monitor_agg(stream, "policy_score", "applied_at", LABEL)
-    return monitors.policy_score_monitor_result(spark, _monitor(spark, data_dir, "stream_policy_score_monitor", agg))
+    return monitors.policy_score_monitor_result(spark, _monitor(spark, data_dir, "stream_policy_score_monitor", agg, ["month"]))
 
 
 def stream_tag_effect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -671,7 +671,7 @@ def stream_tag_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
     stream = stream_table(spark, data_dir, "loan_apps")
     feats = numeric_columns(stream, exclude=[ID, LABEL])
-    run_dir = sinks.stream_dir(sinks.shared_root(spark), "stream_tag_effect", data_dir, feats)
+    run_dir = sinks.stream_dir(sinks.shared_root(spark), "stream_tag_effect", data_dir, feats, "with snapshots")
     monitors.run_tag_counts(stream, feats, LABEL, BASE.fill_value, f"{run_dir}/log", f"{run_dir}/checkpoint", BASE.tag_max_values)
     return monitors.tag_effect_result(spark, f"{run_dir}/log", BASE.tag_max_values)
 
@@ -687,4 +687,4 @@ def stream_oot_bin_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     cuts = spark.createDataFrame(fitted, CUTS_SCHEMA)
     stream = stream_table(spark, data_dir, "oot_apps")
     agg = monitors.oot_bin_counts_agg(stream, screen.features, cuts, LABEL, BASE.fill_value)
-    return monitors.oot_bin_counts_result(spark, _monitor(spark, data_dir, "stream_oot_bin_counts", agg, fitted))
+    return monitors.oot_bin_counts_result(spark, _monitor(spark, data_dir, "stream_oot_bin_counts", agg, ["feature", "bin"], fitted))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from featurescreen.functions.columns import col, is_missing, label_ok, to_long
 from featurescreen.functions.stats import bin_index, bin_iv, ratio, woe
-from featurescreen.streaming.sinks import append_once, appended, change_log_writer, latest
+from featurescreen.streaming.sinks import EVERY, append_once, appended, change_log_writer, latest
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -24,8 +24,8 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
-def _start(agg: DataFrame, log_path: str, checkpoint: str, name: str, available_now: bool = True):
-    writer = agg.writeStream.outputMode("update").foreachBatch(change_log_writer(log_path)).option(
+def _start(agg: DataFrame, log_path: str, checkpoint: str, name: str, keys: list[str], every: int, available_now: bool = True):
+    writer = agg.writeStream.outputMode("update").foreachBatch(change_log_writer(log_path, keys, every)).option(
         "checkpointLocation", checkpoint
     ).queryName(name)
     if available_now:
@@ -118,7 +118,7 @@ TAG_COUNTS = "feature string, value double, n long, n_pos long"
 
 
 def run_tag_counts(
-    stream: DataFrame, features: list[str], target: str, fill_value: float, log_path: str, checkpoint: str, max_values: int = 5
+    stream: DataFrame, features: list[str], target: str, fill_value: float, log_path: str, checkpoint: str, max_values: int = 5, every: int = EVERY
 ) -> None:
     """Add each micro-batch's counts per (feature, value) to a log, until every input row is processed.
 
@@ -126,12 +126,15 @@ def run_tag_counts(
     values in a batch can't be a tag; of it just one value more is stored, which rules it out when read.
     """
 
+    def few(counts: DataFrame) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("feature").orderBy("value"))
+        return counts.withColumn("_place", place).where(F.col("_place") <= max_values + 1).drop("_place")
+
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = to_long(batch, features, target).where(label_ok(F.col("_label")))
         value = F.coalesce("value", F.lit(float(fill_value))).alias("value")
         counts = rows.groupBy("feature", value).agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("_label") == 1).alias("n_pos"))
-        place = F.row_number().over(Window.partitionBy("feature").orderBy("value"))
-        append_once(counts.withColumn("_place", place).where(F.col("_place") <= max_values + 1).drop("_place"), log_path, batch_id)
+        append_once(few(counts), log_path, batch_id, ["feature", "value"], few, every)
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).queryName("tag_counts")
     writer.trigger(availableNow=True).start().awaitTermination()
@@ -156,8 +159,8 @@ def tag_effect_result(spark: SparkSession, log_path: str, max_values: int = 5) -
     )
 
 
-def run(agg: DataFrame, log_path: str, checkpoint: str, name: str):
+def run(agg: DataFrame, log_path: str, checkpoint: str, name: str, keys: list[str], every: int = EVERY):
     """Start the query with an available-now trigger and wait until every input row is processed."""
-    q = _start(agg, log_path, checkpoint, name)
+    q = _start(agg, log_path, checkpoint, name, keys, every)
     q.awaitTermination()
     return q

@@ -88,3 +88,9 @@ def probability(x: Column, weights: np.ndarray) -> Column:
     for k, w in enumerate(weights[1:]):
         z = z + F.lit(float(w)) * x[k]
     return 1 / (1 + F.exp(-z))
+
+
+def reasons(values: Column, weights: list[float], features: list[str], most: int = 4) -> Column:
+    """Names of the features that raise the probability, those with most points first, equal ones by name."""
+    points = F.array(*[F.struct((-F.lit(float(w)) * values[k]).alias("less"), F.lit(f).alias("name")) for k, (f, w) in enumerate(zip(features, weights[1:]))])
+    return F.transform(F.slice(F.array_sort(F.filter(points, lambda p: p["less"] < 0)), 1, most), lambda p: p["name"])

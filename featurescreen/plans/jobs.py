@@ -602,24 +602,32 @@ def tuned_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return out[0].unionByName(out[1])
 
 
+def fitted_scorecard(spark: SparkSession, data_dir: str, run_dir: str) -> tuple[dict[str, list[float]], dict[tuple[str, int], float], list[float]]:
+    """Cuts of the selected features, WOE of their bins, and the intercept and coefficients fitted on loan_apps."""
+    screen = _single(spark, data_dir, BASE.with_(iv_upper=1.0))
+    feats = screen.selected
+    rows = screen.woe.where(F.col("dataset") == "train").select("feature", "bin", "woe").where(F.col("feature").isin(feats)).collect()
+    woe, found = {(r.feature, r.bin): r.woe for r in rows}, {r.feature: r.cuts for r in screen.cuts.collect()}
+    cuts = {f: found[f] for f in feats}
+    apps = _apps(spark, data_dir)
+    own = apps.where(F.col(LABEL).isin(0, 1)).groupBy(scorecard.woe_values(apps, feats, cuts, woe, BASE.fill_value).alias("x"))
+    own.agg(F.count("*").alias("n"), F.count_if(F.col(LABEL) == 1).alias("n_pos")).write.parquet(f"{run_dir}/patterns")
+    weights = scorecard.fit_logistic(spark.read.parquet(f"{run_dir}/patterns"), len(feats))
+    return cuts, woe, [float(w) for w in weights]
+
+
 def woe_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic scorecard on the weight of evidence of the selected features, with points for every bin.
 
     The scorecard, every row's score on train (loan_apps) and oot, and AUC and KS are written.
     """
-    screen = _single(spark, data_dir, BASE.with_(iv_upper=1.0))
-    feats = screen.selected
-    rows = screen.woe.where(F.col("dataset") == "train").select("feature", "bin", "woe").where(F.col("feature").isin(feats)).collect()
-    woe, cuts = {(r.feature, r.bin): r.woe for r in rows}, {r.feature: r.cuts for r in screen.cuts.collect()}
     run_dir = sinks.new_run_dir(sinks.shared_root(spark), "woe_scorecard")
-    tables = {"train": _apps(spark, data_dir), "oot": _oot(spark, data_dir)}
-    parts = [df.select(F.lit(name).alias("dataset"), ID, LABEL, scorecard.woe_values(df, feats, cuts, woe, BASE.fill_value).alias("x")) for name, df in tables.items()]
-    patterns = parts[0].where(F.col(LABEL).isin(0, 1)).groupBy("x").agg(F.count("*").alias("n"), F.count_if(F.col(LABEL) == 1).alias("n_pos"))
-    patterns.write.parquet(f"{run_dir}/patterns")
-    weights = scorecard.fit_logistic(spark.read.parquet(f"{run_dir}/patterns"), len(feats))
-    own = dict(zip(feats, map(float, weights[1:])))
-    points = [(f, b, w, own[f], own[f] * w, float(weights[0])) for (f, b), w in sorted(woe.items())]
+    cuts, woe, weights = fitted_scorecard(spark, data_dir, run_dir)
+    own = dict(zip(cuts, weights[1:]))
+    points = [(f, b, w, own[f], own[f] * w, weights[0]) for (f, b), w in sorted(woe.items())]
     spark.createDataFrame(points, "feature string, bin int, woe double, coefficient double, points double, intercept double").write.parquet(f"{run_dir}/scorecard")
+    tables = {"train": _apps(spark, data_dir), "oot": _oot(spark, data_dir)}
+    parts = [df.select(F.lit(name).alias("dataset"), ID, LABEL, scorecard.woe_values(df, list(cuts), cuts, woe, BASE.fill_value).alias("x")) for name, df in tables.items()]
     parts[0].unionByName(parts[1]).select("dataset", ID, LABEL, scorecard.probability(F.col("x"), weights).alias("score")).write.parquet(f"{run_dir}/scores")
     counts = evaluation.score_counts(spark.read.parquet(f"{run_dir}/scores"), "score", LABEL)
     evaluation.auc_ks(evaluation.ranked_scores(counts)).write.parquet(f"{run_dir}/metrics")

@@ -14,7 +14,7 @@ from featurescreen.llm.storage import Workspace
 
 BLOCK = 8192  # candidates whose lists are sorted together
 QUERIES = 512  # queries answered together
-DEPTHS = (0.25, 0.5)  # shares of the lists read before bounds are compared
+FEW = 16  # candidates a query may keep for each wanted one when reading stops
 EXACT = 1 << 53  # doubles hold integers below this exactly
 
 
@@ -24,8 +24,8 @@ def block_top(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids:
     Each dimension is a list of the candidates sorted by their value there, read from the end that
     a query's sign prefers. Read entries count in full. What is unread lies between the list's far
     end and the last value read, which bounds every score from below and above. Candidates whose
-    upper bound is under the k-th lower bound are out, whatever else the lists hold; reading
-    stops once few are left, and only their scores are worked out in full.
+    upper bound is under the k-th lower bound are out, whatever else the lists hold. Each step reads
+    half of what is unread, until few candidates are left; only their scores are worked out in full.
     """
     n, d = rows.shape
     order = np.argsort(rows, axis=0, kind="stable")
@@ -37,10 +37,9 @@ def block_top(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids:
     margin = 1.0 + 1e-12 * d * float(np.abs(real).max(initial=0)) * float(np.abs(plus - minus).max(initial=0)) * d
     own = query_ids[:, None] == ids[None, :]
     alive = ~own
-    for share in DEPTHS:
-        depth = int(share * n)
-        if depth < 4 * k:
-            continue
+    unread = n // 2
+    while unread:
+        depth = n - unread
         high, low = rank >= n - depth, rank < depth
         top, bottom = sorted_rows[n - depth].astype(float), sorted_rows[depth - 1].astype(float)
         most, least = sorted_rows[-1].astype(float), sorted_rows[0].astype(float)
@@ -49,8 +48,7 @@ def block_top(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids:
         lower[~alive] = -np.inf
         if n > k:
             alive &= upper + margin >= np.partition(lower, n - k, axis=1)[:, n - k][:, None]
-        if alive.sum() <= 16 * k * len(queries):
-            break
+        unread = unread // 2 if alive.sum() > FEW * k * len(queries) else 0
     q, c = np.nonzero(alive)
     score = np.empty(len(q), dtype=np.int64)
     for a in range(0, len(q), 100_000):

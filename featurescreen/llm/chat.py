@@ -66,16 +66,18 @@ def checked_calls(calls: DataFrame, schemas: DataFrame) -> DataFrame:
 
 
 def call_depths(calls: DataFrame, work: Workspace) -> DataFrame:
-    """(conv_id, call_id, depth): how many calls must come before, one after another; null in a circle.
+    """(conv_id, call_id, depth): how many calls of its turn must come before, one after another; null in a circle.
 
-    A call follows those whose results it uses (``needs``: ids in the same conversation; others
-    are ignored). Each round settles all calls whose needs are settled, so there are as many
-    rounds as the longest chain has calls.
+    A call follows those whose results it uses (``needs``: call ids in the same conversation). Turns
+    put calls of different turns in order already, so only needs within a turn are followed. Each
+    round settles all calls whose needs are settled: there are as many rounds as the longest
+    chain within one turn has calls, however long conversations are.
     """
     keys = ["conv_id", "call_id"]
-    needs = calls.select(*keys, F.explode("needs").alias("need")).distinct()
-    known = calls.select("conv_id", F.col("call_id").alias("need")).distinct()
-    open_needs = work.save(needs.join(known, ["conv_id", "need"]), "needs-0")
+    needs = calls.select(*keys, "turn", F.explode("needs").alias("need")).distinct()
+    known = calls.select("conv_id", F.col("call_id").alias("need"), F.col("turn").alias("need_turn"))
+    within = needs.join(known, ["conv_id", "need"]).where(F.col("turn").eqNullSafe(F.col("need_turn")))
+    open_needs = work.save(within.select("conv_id", "need", "call_id"), "needs-0")
     depths = [work.save(calls.select(*keys).distinct().join(open_needs, keys, "left_anti").withColumn("depth", F.lit(0)), "depth-0")]
     while not open_needs.isEmpty():
         n = len(depths)
@@ -98,8 +100,8 @@ def format_chats(turns: DataFrame, calls: DataFrame, results: DataFrame, schemas
     ``turns`` has conv_id, turn, role, text; ``calls`` conv_id, turn, call_id, tool, arguments
     (map of JSON texts) and needs (array of call ids); ``results`` conv_id, call_id, content;
     ``schemas`` tool, parameter, type, required. Calls join their results by conversation and
-    call id and follow the text of their turn: those that others need first, circles last,
-    then by call id. A repeated call or result id keeps the least of its rows, results without a
+    call id and follow the text of their turn: those that others of the turn need first, circles
+    last, then by call id. A repeated call or result id keeps the least of its rows, results without a
     call are left out, and calls of turns that don't exist stand at their place all the same.
     Null roles and texts become JSON nulls, null turns come first, rows without a conv_id are
     left out, and extra columns are ignored. Repeated turns are kept, in order of role and text.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from featurescreen.llm.chat import canonical, format_chats
 from featurescreen.llm.language_model import score_texts
-from featurescreen.llm.top_k import top_k
+from featurescreen.llm.top_k import block_top, top_k
 from featurescreen.llm.toxicity import ToxicityModel, fit_toxicity, maximal_segments, score_toxicity
 
 
@@ -66,6 +66,40 @@ def test_nearest_vectors(spark):
     assert {tuple(r) for r in got} == expected
 
 
+def test_blocks_of_any_size_give_the_best(spark):
+    rng = np.random.default_rng(7)
+    for n in (1, 2, 5, 6, 39, 700):
+        rows, queries = rng.integers(-300, 300, (n, 6)), rng.integers(-300, 300, (9, 6))
+        ids, asking = rng.permutation(n), np.arange(9)
+        found = list(zip(*(x.tolist() for x in block_top(queries, asking, rows, ids, 3))))
+        scores = queries @ rows.T
+        want = [(q, i, -s) for q in range(9) for s, i in sorted((-int(scores[q, c]), int(ids[c])) for c in range(n) if ids[c] != q)[:3]]
+        assert found == want
+
+
+def test_calls_follow_what_they_need(spark):
+    # Made-up calls that need each other at random, within turns and across them.
+    rng, calls = random.Random(9), []
+    for conv in range(12):
+        names = [f"c{k:02}" for k in range(14)]
+        calls += [(conv, rng.choice([None, 1, 2]), name, "look", None, rng.sample(names, rng.choice([0, 0, 1, 2]))) for name in names]
+    table = spark.createDataFrame(calls, "conv_id long, turn long, call_id string, tool string, arguments map<string, string>, needs array<string>")
+    nothing = lambda schema: spark.createDataFrame([], schema)
+    got = format_chats(nothing("conv_id long, turn long, role string, text string"), table, nothing("conv_id long, call_id string, content string"), nothing("tool string, parameter string, type string, required boolean")).collect()
+    assert len(got) == 12
+    for r in got:
+        own = {c[2]: (c[1], c[5]) for c in calls if c[0] == r.conv_id}
+        depth, changed = {}, True
+        while changed:
+            changed = False
+            for name, (turn, needs) in own.items():
+                near = [n for n in needs if own[n][0] == turn]
+                if name not in depth and all(n in depth for n in near):
+                    depth[name], changed = 1 + max((depth[n] for n in near), default=-1), True
+        order = sorted(own, key=lambda name: (own[name][0] or 0, depth.get(name, 99), name))
+        assert [m["id"] for m in json.loads(r.messages)] == order
+
+
 def test_chat_records(spark):
     # The conversation and its tools are made up.
     turns = spark.createDataFrame([(1, 0, "user", 'Say "hi"\n'), (1, 1, "assistant", None), (2, None, None, "x"), (None, 0, "user", "lost")], "conv_id long, turn long, role string, text string")

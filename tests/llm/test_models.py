@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from featurescreen.llm.chat import canonical, format_chats
 from featurescreen.llm.language_model import score_texts
-from featurescreen.llm.top_k import block_top, top_k
+from featurescreen.llm.top_k import BLOCK, QUERIES, Search, block_top, top_k
 from featurescreen.llm.toxicity import ToxicityModel, fit_toxicity, maximal_segments, score_toxicity
 
 
@@ -77,6 +78,30 @@ def test_blocks_of_any_size_give_the_best(spark):
         assert found == want
 
 
+def test_scores_reached_in_other_blocks_lose_no_neighbour():
+    rng = np.random.default_rng(8)
+    rows, ids = rng.integers(-9, 9, (900, 4)), rng.permutation(900)
+    search, found = Search(3), []
+    for start in range(0, 900, 100):
+        block = ids[start : start + 100], rows[start : start + 100]
+        for asked in (slice(0, 7), slice(7, 20)):
+            data = (np.asarray(x, "<i8").tobytes() for x in (ids[asked], rows[asked], *block))
+            found += zip(*(x.tolist() for x in search.meet(4, *data)))
+    scores = rows[:20] @ rows.T
+    for q in range(20):
+        want = sorted((-int(scores[q, c]), int(ids[c])) for c in range(900) if c != q)[:3]
+        assert sorted((-s, i) for asking, i, s in found if asking == ids[q])[:3] == want
+
+
+def test_a_block_of_copies_needs_little_memory():
+    rows, queries = np.full((BLOCK, 64), 20), np.full((QUERIES, 64), 20)
+    tracemalloc.start()
+    found = block_top(queries, np.arange(QUERIES), rows, np.arange(BLOCK) + QUERIES, 5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found[0]) == 5 * QUERIES and peak < 200e6
+
+
 def test_calls_follow_what_they_need(spark):
     # Made-up calls that need each other at random, within turns and across them.
     rng, calls = random.Random(9), []

@@ -100,3 +100,13 @@ def test_three_datasets(spark, small_dir, run_dir):
         assert abs(r.base_rate - own["target"].mean()) < 1e-12
     ranks = rows.drop_duplicates("feature")["rank"]
     assert sorted(ranks) == list(range(1, len(ranks) + 1))
+
+
+def test_evaluation_reads_counted_scores_only(spark, small_dir):
+    assert all("/score_counts/" in f for f in jobs.model_evaluation_report(spark, small_dir).inputFiles())
+    _, run = jobs._model_run(spark, small_dir)
+    counted = {(r.dataset, r.score): (r.n, r.n_pos) for r in run.counts.collect()}
+    for name, (scores, labels) in labelled(run.scores).items():
+        for s in np.unique(scores):
+            assert counted.pop((name, s)) == ((scores == s).sum(), labels[scores == s].sum())
+    assert not counted

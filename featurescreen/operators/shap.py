@@ -77,6 +77,21 @@ def leaf_weights(zero: np.ndarray, met: np.ndarray) -> np.ndarray:
     return np.tensordot(weights / 2, others, 1)
 
 
+def leaf_shares(zero: np.ndarray, met: np.ndarray) -> np.ndarray:
+    """Share of one leaf's value for every path feature and row; ``met`` holds which conditions a row meets.
+
+    Rows that meet the same conditions have the same shares, so where there are fewer such sets than
+    rows, each set is worked out once and looked up.
+    """
+    k, n = met.shape
+    if k >= 16 or 1 << k >= n:
+        return (met - zero[:, None]) * leaf_weights(zero, met.astype(float))
+    bits = np.arange(k, dtype=np.uint16)[:, None]
+    sets = (np.arange(1 << k) >> bits & 1).astype(float)
+    number = np.bitwise_or.reduce(met.astype(np.uint16) << bits, axis=0)
+    return ((sets - zero[:, None]) * leaf_weights(zero, sets))[:, number]
+
+
 def add_tree(tree: Tree, x: np.ndarray, total: np.ndarray) -> None:
     """Add one tree's log-odds Shapley values for the rows of ``x`` to ``total`` (features, rows)."""
 
@@ -84,8 +99,8 @@ def add_tree(tree: Tree, x: np.ndarray, total: np.ndarray) -> None:
         if tree.left[node] < 0:
             if path:
                 zero = np.array([z for z, _ in path.values()])
-                met = np.array([m for _, m in path.values()], dtype=float)
-                total[list(path)] += tree.scale * tree.value[node] * (met - zero[:, None]) * leaf_weights(zero, met)
+                met = np.array([m for _, m in path.values()])
+                total[list(path)] += tree.scale * tree.value[node] * leaf_shares(zero, met)
             return
         f = int(tree.feature[node])
         zero, met = path.get(f, (1.0, np.ones(len(x), dtype=bool)))

@@ -106,3 +106,13 @@ def test_cost_does_not_double_with_each_level_of_a_path():
         while left[node] >= 0:
             node = left[node] if row[node // 2] <= 0.5 else right[node]
         assert base + got.sum() == pytest.approx(tree.value[node])
+
+
+def test_rows_that_meet_the_same_conditions_are_worked_out_once(monkeypatch):
+    widths, plain = [], shap.leaf_weights
+    monkeypatch.setattr(shap, "leaf_weights", lambda zero, met: widths.append(met.shape[1]) or plain(zero, met))
+    rng = np.random.default_rng(5)
+    zero, met = rng.random(4), rng.random((4, 1000)) < 0.5
+    found = shap.leaf_shares(zero, met)
+    assert widths == [16]
+    assert np.allclose(found, (met - zero[:, None]) * plain(zero, met.astype(float)), rtol=0, atol=1e-12)

@@ -4,8 +4,9 @@ The values are those of path-dependent TreeSHAP (Lundberg et al., 2020), with th
 reaching each node (``rawCount``) as its cover. The trees (trees x nodes, bounded by the tree count
 and depth) travel to the tasks inside the function; rows stream through ``mapInPandas`` in Arrow
 batches. On the way down a tree, each distinct feature of the path carries its share of the cover
-and which rows meet its conditions. A leaf turns these into weights by a short exact quadrature, so
-a batch costs leaves times depth squared, however deep the trees are.
+and which rows meet its conditions. A leaf turns these into weights by a short exact quadrature, whose
+cost grows with depth squared, however deep the trees are. In shallow trees that is done once for each
+outcome of the splits, and rows look their values up.
 
 The model's probability is ``1 / (1 + exp(-2 m))`` with ``m`` the weighted sum of tree outputs, so
 log-odds are ``2 m``: every tree's values are scaled by twice its weight.
@@ -13,13 +14,15 @@ log-odds are ``2 m``: every tree's values are scaled by twice its weight.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache, cached_property
 
 import numpy as np
 import pandas as pd
 
 BLOCK = 4096  # rows scored together, which bounds memory
+SPLITS = 9  # outcomes of so many splits are tabulated together
 
 
 @dataclass
@@ -32,6 +35,10 @@ class Tree:
     cover: np.ndarray
     scale: float  # 2 x tree weight: converts tree output to log-odds
 
+    @cached_property
+    def tables(self) -> tuple[list[tuple[list[int], np.ndarray, np.ndarray]], set[int]]:
+        return tabulate(self)
+
     def expected(self) -> float:
         leaves = self.left < 0
         return float(np.sum(self.cover[leaves] * self.value[leaves]) / self.cover[0])
@@ -92,8 +99,11 @@ def leaf_shares(zero: np.ndarray, met: np.ndarray) -> np.ndarray:
     return ((sets - zero[:, None]) * leaf_weights(zero, sets))[:, number]
 
 
-def add_tree(tree: Tree, x: np.ndarray, total: np.ndarray) -> None:
-    """Add one tree's log-odds Shapley values for the rows of ``x`` to ``total`` (features, rows)."""
+def add_leaves(tree: Tree, goes_left: Callable[[int], np.ndarray], total: np.ndarray, into: set[int]) -> None:
+    """Add the Shapley values of the leaves among the nodes ``into`` to ``total`` (features, rows).
+
+    ``goes_left`` says for a split which rows go left; ``into`` also holds all nodes above these leaves.
+    """
 
     def walk(node: int, path: dict[int, tuple[float, np.ndarray]]) -> None:
         if tree.left[node] < 0:
@@ -103,21 +113,69 @@ def add_tree(tree: Tree, x: np.ndarray, total: np.ndarray) -> None:
                 total[list(path)] += tree.scale * tree.value[node] * leaf_shares(zero, met)
             return
         f = int(tree.feature[node])
-        zero, met = path.get(f, (1.0, np.ones(len(x), dtype=bool)))
-        # Same rule as the learner: a value at or below the threshold goes left.
-        goes_left = x[:, f] <= tree.threshold[node]
-        for child, taken in ((int(tree.left[node]), goes_left), (int(tree.right[node]), ~goes_left)):
-            walk(child, path | {f: (zero * tree.cover[child] / tree.cover[node], met & taken)})
+        zero, met = path.get(f, (1.0, np.ones(total.shape[1], dtype=bool)))
+        left = goes_left(node)
+        for child, taken in ((int(tree.left[node]), left), (int(tree.right[node]), ~left)):
+            if child in into:
+                walk(child, path | {f: (zero * tree.cover[child] / tree.cover[node], met & taken)})
 
     walk(0, {})
 
 
+def tabulate(tree: Tree) -> tuple[list[tuple[list[int], np.ndarray, np.ndarray]], set[int]]:
+    """Tables of (splits, features, values) for every outcome of a few splits, and the nodes that have none.
+
+    A row's values depend on the outcomes of a tree's splits alone. Leaves with at most `SPLITS` splits
+    above and between them share a table; the rest lie too deep and are worked out for each row.
+    """
+    tables, deep = [], set()
+    stack: list[tuple[int, list[int]]] = [(0, [])]
+    while stack:
+        node, above = stack.pop()
+        below = [node]
+        for n in below:  # grows while it is read; a large subtree needn't be listed whole
+            if tree.left[n] >= 0 and len(below) <= 2 * SPLITS:
+                below += [int(tree.left[n]), int(tree.right[n])]
+        splits = above + [n for n in below if tree.left[n] >= 0]
+        if len(splits) <= SPLITS:
+            if splits:
+                case, bit = np.arange(1 << len(splits)), {n: k for k, n in enumerate(splits)}
+                values = np.zeros((int(tree.feature.max()) + 1, len(case)))
+                add_leaves(tree, lambda n: (case >> bit[n] & 1).astype(bool), values, {*above, *below})
+                features = np.unique(tree.feature[splits])
+                tables.append((splits, features, values[features]))
+        elif tree.left[node] < 0:
+            deep |= {node, *above}
+        else:
+            stack += [(int(child), [*above, node]) for child in (tree.left[node], tree.right[node])]
+    return tables, deep
+
+
+def add_tree(tree: Tree, x: np.ndarray, total: np.ndarray) -> None:
+    """Add one tree's log-odds Shapley values for the columns of ``x`` (features, rows) to ``total``."""
+    tables, deep = tree.tables
+
+    @cache
+    def goes_left(node: int) -> np.ndarray:
+        # Same rule as the learner: a value at or below the threshold goes left.
+        return x[tree.feature[node]] <= tree.threshold[node]
+
+    for splits, features, values in tables:
+        case = np.zeros(x.shape[1], dtype=np.int64)
+        for k, node in enumerate(splits):
+            case += goes_left(node).astype(np.int64) << k
+        total[features] += values.take(case, axis=1)
+    if deep:
+        add_leaves(tree, goes_left, total, deep)
+
+
 def shap_matrix(trees: list[Tree], x: np.ndarray) -> tuple[np.ndarray, float]:
     """(rows x features) log-odds Shapley values and the base value for a batch of filled rows."""
     total = np.zeros((x.shape[1], x.shape[0]))
     for at in range(0, len(x), BLOCK):
+        block = np.ascontiguousarray(x[at : at + BLOCK].T)
         for tree in trees:
-            add_tree(tree, x[at : at + BLOCK], total[:, at : at + BLOCK])
+            add_tree(tree, block, total[:, at : at + BLOCK])
     return total.T, sum(tree.scale * tree.expected() for tree in trees)
 
 
@@ -140,3 +198,17 @@ def shap_rows(trees: list[Tree], features: list[str], keep: list[str]):
             yield pd.DataFrame(out)
 
     return run
+
+
+def shap_sizes(trees: list[Tree], features: list[str]):
+    """A ``mapInPandas`` function: rows of features in, each feature's number of rows and sum of absolute values out."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        n, total = 0, np.zeros(len(features))
+        for pdf in batches:
+            n += len(pdf)
+            total += np.abs(shap_matrix(trees, pdf[features].to_numpy(dtype=float))[0]).sum(axis=0)
+        if n:
+            yield pd.DataFrame({"feature": features, "n": n, "total": total})
+
+    return run

@@ -6,6 +6,7 @@ import math
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from featurescreen.operators import model, shap
@@ -116,3 +117,25 @@ def test_rows_that_meet_the_same_conditions_are_worked_out_once(monkeypatch):
     found = shap.leaf_shares(zero, met)
     assert widths == [16]
     assert np.allclose(found, (met - zero[:, None]) * plain(zero, met.astype(float)), rtol=0, atol=1e-12)
+
+
+def test_shallow_trees_are_worked_out_once_for_all_rows(monkeypatch):
+    calls, plain = [], shap.leaf_shares
+    monkeypatch.setattr(shap, "leaf_shares", lambda zero, met: calls.append(met.shape[1]) or plain(zero, met))
+    rng = np.random.default_rng(6)
+    trees = [random_tree(rng, depth, 6) for depth in (2, 4, 5)]
+    x = rng.random((3 * shap.BLOCK, 6))
+    phi, _ = shap.shap_matrix(trees, x)
+    assert len(calls) == 4 + 16 + 32  # once a leaf, not once a leaf and block
+    for k in (0, shap.BLOCK, len(x) - 1):
+        assert phi[k] == pytest.approx(subset_shap(trees, x[k]), abs=1e-10)
+
+
+def test_importance_is_summed_by_task():
+    rng = np.random.default_rng(8)
+    trees, names = [random_tree(rng, 3, 4)], list("abcd")
+    rows = pd.DataFrame(rng.random((50, 4)), columns=names)
+    (found,) = shap.shap_sizes(trees, names)(iter([rows[:20], rows[20:]]))
+    assert found["n"].tolist() == [50] * 4
+    assert found["total"].to_numpy() == pytest.approx(sum(abs(subset_shap(trees, r)) for r in rows.to_numpy()), abs=1e-9)
+    assert not list(shap.shap_sizes(trees, names)(iter([rows[:0]])))

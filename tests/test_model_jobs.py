@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from featurescreen.operators import model
 from featurescreen.operators.scorecard import fit_logistic
 from featurescreen.plans import jobs
 from featurescreen.sources import sinks
@@ -110,3 +111,26 @@ def test_evaluation_reads_counted_scores_only(spark, small_dir):
         for s in np.unique(scores):
             assert counted.pop((name, s)) == ((scores == s).sum(), labels[scores == s].sum())
     assert not counted
+
+
+def test_fits_on_large_tables_run_one_at_a_time(spark, monkeypatch):
+    rng = np.random.default_rng(9)
+    rows = spark.createDataFrame([(float(x), int(x + rng.normal() > 0)) for x in rng.normal(size=200)], "x double, target int")
+    running, most, plain = [], [], model.gbt_estimator
+
+    def counted(params):
+        running.append(1)
+        most.append(len(running))
+        return plain(params)
+
+    def scored(*args):
+        running.pop()
+        return plain_score(*args)
+
+    plain_score = model.score
+    monkeypatch.setattr(model, "gbt_estimator", counted)
+    monkeypatch.setattr(model, "score", scored)
+    monkeypatch.setattr(model, "ROWS_IN_MEMORY", 300)
+    assert len(model.tune(rows, rows, ["x"], "target", {"random_state": 1}, -9999.0, n_trials=2)) == 2
+    assert max(most) == 1
+    assert [model.fits_at_once(n, 5) for n in (0, 60, 100, 301)] == [5, 5, 3, 1]

@@ -73,7 +73,9 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def frequent_pairs(frequent: Sieve, known: Sieve | None = None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Pairs of neighbouring words that pass the sieve of frequent words.
 
-    Without ``known`` they are counted; with it, a sieve of frequent pairs, their places are listed.
+    Without ``known`` they are counted. With it, a sieve of frequent pairs, their places are listed,
+    and whether such a pair also stands at the next place (``leads``) and at the one before (``ends``).
+    Pairs with neither are left out, as no triple holds them.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,7 +90,12 @@ def frequent_pairs(frequent: Sieve, known: Sieve | None = None) -> Callable[[Ite
                 yield pa.RecordBatch.from_arrays([signed(left[first]), signed(right[first]), pa.array(n)], ["w1", "w2", "n"])
             else:
                 keep = known.passes(keys)
-                yield pa.RecordBatch.from_arrays([signed(left[keep]), signed(right[keep]), pa.array(at[keep] + place)], ["w1", "w2", "place"])
+                at, left, right = at[keep], left[keep], right[keep]
+                next_to = np.concatenate([[False], np.diff(at) == 1, [False]])
+                leads, ends = next_to[1 : len(at) + 1], next_to[: len(at)]
+                keep = leads | ends
+                columns = [signed(left[keep]), signed(right[keep]), pa.array(at[keep] + place), pa.array(leads[keep]), pa.array(ends[keep])]
+                yield pa.RecordBatch.from_arrays(columns, ["w1", "w2", "place", "leads", "ends"])
                 place += len(found.hashes)
 
     return run
@@ -132,11 +139,12 @@ def collocations(docs: DataFrame, lang_col: str = "lang", text_col: str = "text"
     counted = texts.mapInArrow(frequent_pairs(words_sieve), "w1 long, w2 long, n long").groupBy("w1", "w2").agg(F.sum("n").alias("a"))
     pairs = work.save(counted.where(F.col("a") >= min_count), "frequent-pairs")
 
-    # Occurrences of frequent pairs; two at neighbouring places make an occurrence of a triple.
-    placed = texts.mapInArrow(frequent_pairs(words_sieve, Sieve(pair_keys(pairs))), "w1 long, w2 long, place long")
-    placed = work.save(placed.join(pairs, ["w1", "w2"], "left_semi"), "pair-places")
-    after = placed.select((F.col("place") - 1).alias("place"), F.col("w2").alias("w3"))
-    triples = placed.join(after.hint("merge"), "place").groupBy("w1", "w2", "w3").agg(F.count("*").alias("a"))
+    # Occurrences of frequent pairs; two at neighbouring places make an occurrence of a triple. Rare pairs
+    # that the sieve lets pass do no harm: a triple with one of them is as rare, and goes once counted.
+    placed = texts.mapInArrow(frequent_pairs(words_sieve, Sieve(pair_keys(pairs))), "w1 long, w2 long, place long, leads boolean, ends boolean")
+    placed = work.save(placed, "pair-places")
+    after = placed.where("ends").select((F.col("place") - 1).alias("place"), F.col("w2").alias("w3"))
+    triples = placed.where("leads").select("place", "w1", "w2").join(after.hint("merge"), "place").groupBy("w1", "w2", "w3").agg(F.count("*").alias("a"))
     triples = work.save(triples.where(F.col("a") >= min_count), "frequent-triples")
     work.discard("pair-places")
 

@@ -7,7 +7,9 @@ import re
 from collections import Counter, defaultdict
 from itertools import permutations
 
-from featurescreen.llm.collocations import collocations
+import numpy as np
+
+from featurescreen.llm.collocations import collocations, frequent_pairs
 from featurescreen.llm.filter_audit import filter_audit
 
 SCHEMA = "doc_id long, text string, lang string, n int, word string"
@@ -48,6 +50,17 @@ def test_collocations(spark):
     assert collocations(docs.limit(0)).collect() == []
 
 
+def test_only_pairs_beside_another_are_placed(spark):
+    class Any:
+        def passes(self, keys):
+            return np.ones(len(keys), dtype=bool)
+
+    docs = spark.createDataFrame([("en", "a b. c d e. f"), ("en", "g h"), ("en", "i j k l")], "lang string, text string").coalesce(1)
+    texts = docs.selectExpr("lang", "cast(text as binary) as text")
+    rows = texts.mapInArrow(frequent_pairs(Any(), Any()), "w1 long, w2 long, place long, leads boolean, ends boolean").collect()
+    assert [(r.place, r.leads, r.ends) for r in rows] == [(2, True, False), (3, False, True), (8, True, False), (9, True, True), (10, False, True)]
+
+
 def plain_audit(rows, labels):
     fails, first = [], {}
     for i, text, _ in rows:

@@ -22,6 +22,7 @@ from featurescreen.llm.batches import slices, utf8
 from featurescreen.llm.storage import Workspace
 
 GRAM = 50
+SLICE = 1 << 18  # bytes of text whose names are held at a time, several numbers for each byte
 SEGMENT = 1 << 22  # windows of a text that are looked at together; places in it fit PLACE bits
 PLACE = np.uint64((1 << 24) - 1)
 PART = 16  # neighbouring windows that are refined together
@@ -151,7 +152,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = docs.select(col(id_col).alias("id"), utf8(text_col).alias("text")).select(F.xxhash64("id", "text").alias("key"), "text", "id")
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 1 << 20):
+        for batch in slices(batches, SLICE):
             keys = batch.column(0).to_numpy()
             for rows, offsets, parts in segments(batch.column(1).to_pylist(), window):
                 row, first, last, gram, content = runs(parts, window)
@@ -175,7 +176,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     asked = one.groupBy("at.key").agg(F.collect_list(F.struct("at.first", "at.more", "content", "n")).alias("asked"))
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 1 << 20):
+        for batch in slices(batches, SLICE):
             rows = []
             for text, wanted in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
                 for w in wanted:
@@ -193,7 +194,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     parts = cores.join(met, "core").groupBy("content").agg(F.collect_set("part").alias("parts"))
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 1 << 20):
+        for batch in slices(batches, SLICE):
             found = []
             for body, lead, wanted in zip(*(batch.column(k).to_pylist() for k in (1, 2, 3))):
                 strings = buckets(body, window)[1]
@@ -221,7 +222,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     work.discard("spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, SLICE):
             texts = batch.column(1).to_pylist()
             out = [removed(t, m, window, whole_characters) if m else (t, []) for t, m in zip(texts, batch.column(2).to_pylist())]
             spans = pa.array([s for _, s in out], pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))

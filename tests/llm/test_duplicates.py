@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import xxhash
 
 from featurescreen.llm.components import connected_components
 from featurescreen.llm.exact_copies import exact_copies
-from featurescreen.llm.repeats import remove_repeats
+from featurescreen.llm.repeats import SLICE, remove_repeats, runs
 from featurescreen.llm.simhash import close_prints, near_duplicates
 from featurescreen.llm.storage import Workspace
 
@@ -112,3 +113,12 @@ def test_remove_repeats(documents):
     have = Counter((r.doc_id, r.n_bytes, r.n_bytes - len(r.kept), len(r.spans), bytes(r.kept)) for r in got)
     assert have == Counter((i, *w) for (i, _), w in zip(rows, want))
     assert remove_repeats(documents([])).collect() == []
+
+
+def test_one_slice_of_text_needs_little_memory():
+    text = random.Random(1).randbytes(SLICE)
+    tracemalloc.start()
+    runs([text], 200)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 16 << 20

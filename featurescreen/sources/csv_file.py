@@ -10,16 +10,16 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from featurescreen.functions.columns import col
-
+FIELDS = ["file", "block", "place", "pieces", "text"]
 RECORD = "file string, block long, place long, pieces int, text string"
-NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
-WHOLE = r"^\s*[+-]?\d{1,18}\s*$"
+NUMBER = r"^[\s\v]*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[\s\v]*$"
+WHOLE = r"^[\s\v]*[+-]?\d{1,18}[\s\v]*$"
 OPTIONS = {"quote": '"', "escape": '"', "multiLine": "true", "maxCharsPerColumn": "-1", "mode": "PERMISSIVE"}
 
 
@@ -38,12 +38,23 @@ def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     part, odd, place, held = None, False, -1, []
 
     def out(rows: list[tuple]) -> pa.RecordBatch:
-        names = ["file", "block", "place", "pieces", "text"]
         kinds = [pa.string(), pa.int64(), pa.int64(), pa.int32(), pa.string()]
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names)
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], FIELDS)
 
     for batch in batches:
         quotes = pc.count_substring(batch.column(2), '"').to_numpy() % 2
+        if batch.num_rows and not quotes.any() and all(len(batch.column(k).unique()) == 1 for k in (0, 1)):
+            now = (batch.column(0)[0].as_py(), batch.column(1)[0].as_py())
+            if not (odd if now == part else batch.column(3)[0].as_py()):
+                # Every line of this batch is a record of its own.
+                if held:
+                    yield out([(*part, place, int(odd), "\n".join(held))])
+                first = place + 1 if now == part else 0
+                part, odd, place, held = now, False, first + batch.num_rows - 1, []
+                places = pa.array(np.arange(first, place + 1))
+                pieces = pa.array(np.zeros(batch.num_rows, dtype=np.int32))
+                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), places, pieces, batch.column(2)], FIELDS)
+                continue
         files, blocks, lines, starts = (batch.column(k).to_pylist() for k in (0, 1, 2, 3))
         rows = []
         for file, block, line, start, n in zip(files, blocks, lines, starts, quotes.tolist()):
@@ -63,14 +74,23 @@ def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield out([(*part, place, int(odd), "\n".join(held))])
 
 
-def csv_records(spark: SparkSession, path: str) -> DataFrame:
-    """Every record of a CSV file or a folder of them: file, block and place (its order there), and text."""
-    lines = text_lines(spark, path)
+def part_starts(lines: DataFrame) -> DataFrame:
+    """(file, block, inside) for each part of a file that a task reads: whether it starts inside quotes."""
     counts = lines.groupBy("file", "block").agg(F.sum(F.length("line") - F.length(F.replace("line", F.lit('"')))).alias("quotes"))
     before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    # A row for each part of a file that a task reads, so this table is as small as the list of tasks.
     starts = counts.select("file", "block", (F.coalesce(F.sum("quotes").over(before), F.lit(0)) % 2 == 1).alias("inside"))
+    # As small as the list of tasks, and read by every pass over the lines.
+    return lines.sparkSession.createDataFrame(starts.collect(), starts.schema)
+
+
+def csv_records(spark: SparkSession, path: str, starts: DataFrame | None = None) -> DataFrame:
+    """Every record of a CSV file or a folder of them: file, block and place (its order there), and text."""
+    lines = text_lines(spark, path)
+    starts = part_starts(lines) if starts is None else starts
     records = lines.join(F.broadcast(starts), ["file", "block"]).select("file", "block", "line", "inside").mapInArrow(join_lines, RECORD)
+    if starts.where("inside").isEmpty():
+        # No record reaches across parts.
+        return records.select("file", "block", "place", "text")
     whole = records.where("place >= 0 and pieces = 0").select("file", "block", "place", "text")
     # Pieces of a record that is open at the end of a part: at most two for each part.
     pieces = records.where("place < 0 or pieces = 1")
@@ -81,19 +101,38 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
     return whole.union(joined)
 
 
-def column_types(rows: DataFrame) -> dict[str, str]:
+def value_kinds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(k, kind) for each kind found among the k-th fields: 1 whole, 2 other number, 4 true or false, 8 text."""
+    found = set()
+    for batch in batches:
+        fields = batch.column(0)
+        sizes = pc.list_value_length(fields).to_numpy()
+        place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        texts = pc.fill_null(fields.flatten(), "")
+        trimmed = pc.utf8_trim(texts, " ")
+        tests = [pc.match_substring_regex(texts, WHOLE), pc.match_substring_regex(texts, NUMBER), pc.is_in(pc.ascii_lower(trimmed), pa.array(["true", "false"], trimmed.type))]
+        kind = np.select([pc.equal(trimmed, "").to_numpy(False), *(t.to_numpy(False) for t in tests)], [0, 1, 2, 4], 8)
+        found.update(np.unique(place * 16 + kind).tolist())
+    pairs = [divmod(x, 16) for x in sorted(found) if x % 16]
+    yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.int32()) for i in (0, 1)], ["k", "kind"])
+
+
+def column_types(fields: DataFrame, names: list[str]) -> dict[str, str]:
     """Type of each text column by all its values: bigint, double, boolean, else string.
 
-    Empty values don't count; a column without any other is double.
+    ``fields`` has an array of a row's texts. Empty values don't count; a column without any other is double.
     """
-    tests = []
-    for k, name in enumerate(rows.columns):
-        v = F.when(F.trim(col(name)) != "", col(name))
-        for kind, test in (("whole", v.rlike(WHOLE)), ("number", v.rlike(NUMBER)), ("flag", F.lower(F.trim(v)).isin("true", "false")), ("any", v.isNotNull())):
-            tests.append((F.bool_or(test) if kind == "any" else F.coalesce(F.bool_and(test), F.lit(True))).alias(f"{kind}{k}"))
-    found = rows.agg(*tests).first()
-    pick = lambda k: "double" if not found[f"any{k}"] else "bigint" if found[f"whole{k}"] else "double" if found[f"number{k}"] else "boolean" if found[f"flag{k}"] else "string"
-    return {name: pick(k) for k, name in enumerate(rows.columns)}
+    found = dict(fields.mapInArrow(value_kinds, "k int, kind int").groupBy("k").agg(F.bit_or("kind")).collect())
+    types = {0: "double", 1: "bigint", 2: "double", 3: "double", 4: "boolean"}
+    return {name: types.get(found.get(k, 0), "string") for k, name in enumerate(names)}
+
+
+def split_fields(text: Column, n: int) -> Column:
+    """The first ``n`` fields of a record. Only one with quotes or carriage returns needs a CSV parser."""
+    parsed = F.from_csv(text, ", ".join(f"c{k} string" for k in range(n)), OPTIONS)
+    # Within the lambda, all fields come from one run of the parser.
+    by_parser = F.transform(F.array(parsed), lambda r: F.array(*(r[f"c{k}"] for k in range(n))))[0]
+    return F.when(text.rlike('["\\r]'), by_parser).otherwise(F.slice(F.split(text, ","), 1, n))
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -103,16 +142,25 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     Carriage returns before a line's end, blank lines and a byte-order mark are ignored. Missing
     fields at the end of a record are NULL, surplus ones are dropped.
     """
-    records = csv_records(spark, path).withColumn("text", F.regexp_replace("text", r"\r$", ""))
-    header = records.where("block = 0 and place = 0").select("file", F.regexp_replace("text", "^\ufeff", "").alias("text")).orderBy("file").first()
-    if header is None:
+    lines = text_lines(spark, path)
+    starts = part_starts(lines)
+    records = csv_records(spark, path, starts).withColumn("text", F.regexp_replace("text", r"\r$", ""))
+    begin = starts.where("block = 0").agg(F.min("file")).first()[0]
+    if begin is None:
         raise ValueError(f"no header in {path}")
-    n = len(header.text.split(","))
-    schema = lambda names: ", ".join(f"c{k} string" for k in range(len(names)))
-    first = spark.createDataFrame([header]).select(F.from_csv("text", schema(range(n)), OPTIONS).alias("r")).select("r.*").first()
-    names = [x for x in first if x is not None]
-    rows = records.where("not (block = 0 and place = 0) and text != ''").select(F.from_csv("text", schema(names), OPTIONS).alias("r"))
-    rows = rows.select(*(F.col(f"r.c{k}").alias(name) for k, name in enumerate(names)))
-    types = column_types(rows)
-    value = lambda c: col(c) if types[c] == "string" else F.when(F.trim(col(c)) != "", F.trim(col(c))).cast(types[c])
-    return rows.select(*(value(c).alias(c) for c in names))
+    first_file = F.col("file") == begin
+    header = lines.where(first_file & (F.col("block") == 0)).first().line
+    if header.count('"') % 2:
+        # A line break in a column's name.
+        header = records.where(first_file & F.expr("block = 0 and place = 0")).first().text
+    header = header.removesuffix("\r").removeprefix("\ufeff")
+    n = len(header.split(","))
+    names = [x for x in spark.range(1).select(F.explode(split_fields(F.lit(header), n))).toPandas()["col"] if x]
+    rows = records.where("not (block = 0 and place = 0) and text != ''").select(split_fields(F.col("text"), len(names)).alias("fields"))
+    types = column_types(rows, names)
+
+    def value(k: int, kind: str) -> Column:
+        v = F.get("fields", F.lit(k))
+        return F.when(v != "", v) if kind == "string" else F.when(F.trim(v) != "", F.trim(v)).cast(kind)
+
+    return rows.select(*(value(k, types[name]).alias(name) for k, name in enumerate(names)))

@@ -41,3 +41,11 @@ def test_records_across_parts(spark, tmp_path, end):
 def test_missing_file_is_an_error(spark, tmp_path):
     with pytest.raises(InputError):
         load_table(spark, str(tmp_path / "absent.csv"))
+
+
+def test_lines_without_quotes_pass_python_once(spark, tmp_path, capsys):
+    write(tmp_path / "plain.csv", [["id", "word"], *([k, "x"] for k in range(50))])
+    records = csv_records(spark, str(tmp_path / "plain.csv"))
+    records.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+    assert [r.text for r in records.orderBy("place").collect()] == ["id,word", *(f"{k},x" for k in range(50))]

@@ -134,3 +134,12 @@ def test_fits_on_large_tables_run_one_at_a_time(spark, monkeypatch):
     assert len(model.tune(rows, rows, ["x"], "target", {"random_state": 1}, -9999.0, n_trials=2)) == 2
     assert max(most) == 1
     assert [model.fits_at_once(n, 5) for n in (0, 60, 100, 301)] == [5, 5, 3, 1]
+
+
+def test_selection_leaves_later_values_uncounted(spark, small_dir, monkeypatch):
+    seen = []
+    monkeypatch.setattr(jobs, "_MODELS", {})
+    monkeypatch.setattr(jobs, "fit_model", lambda screen, path: seen.append(screen))
+    with pytest.raises(RuntimeError):
+        jobs.train_model(spark, small_dir)
+    assert vars(seen[0])["selected"] and "vc" not in vars(seen[0])
